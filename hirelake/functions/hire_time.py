@@ -73,7 +73,7 @@ def iso_to_timestamp(text: Column) -> Column:
     local = F.try_make_timestamp_ntz(
         _int(g(1)), _int(g(2)), _int(g(3)), num(4), num(5), seconds.cast("decimal(8,6)"))
     offset_min = F.when(g(9) == "-", F.lit(-1)).otherwise(F.lit(1)) * (num(10) * 60 + num(11))
-    return F.when(iso_ok(text), F.timestampadd("MINUTE", -offset_min, local))
+    return F.when(iso_ok(text), F.timestamp_add("MINUTE", -offset_min, local))
 
 
 def format_class(text: Column) -> Column:
