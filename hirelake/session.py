@@ -3,7 +3,6 @@ shared folder used for checkpoints and job outputs."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -52,12 +51,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder under the shared checkpoint root for one run."""
+    """A new, unique (not yet existing) path under the shared checkpoint
+    root, for one run's output."""
     root = checkpoint_root(spark)
-    path = f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def new_database(spark: SparkSession, purpose: str) -> tuple[str, str]:
