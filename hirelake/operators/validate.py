@@ -19,22 +19,12 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.hire_time import iso_ok
 from hirelake.functions.json_values import lax_int_typed, strict_text_typed
+from hirelake.operators.evaluation import evaluate_once
 from hirelake.specs import TABLES, TableSpec
 
 ERROR_TYPE = "array<struct<field:string,code:string>>"
 
 
-def evaluate_once(df: DataFrame) -> DataFrame:
-    """Pass the rows through a one-element ``inline`` so that the columns
-    computed so far are evaluated once per row.
-
-    Without it the optimizer pushes later filters on ``ok`` below the
-    projections by substituting the full check expressions into them, which
-    evaluates every field check several times per record.
-    """
-    return df.select(F.inline(F.array(F.struct(*df.columns))))
-
-
 def _fields(specs: dict[str, TableSpec]) -> dict[str, str]:
     kinds: dict[str, str] = {}
     for spec in specs.values():

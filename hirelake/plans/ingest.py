@@ -33,9 +33,8 @@ from hirelake.functions.hire_time import iso_ok, iso_to_timestamp
 from hirelake.operators.validate import validate
 from hirelake.functions.timeutil import (MICROS_PER_DAY, MICROS_PER_HOUR, instant_micros,
                                          utc_date, utc_micros, utc_month)
-from hirelake.sources.payloads import (allow_duplicate_keys, body_is_falsy,
-                                       earliest_deliveries, entity_values, explode_records,
-                                       parsed_body)
+from hirelake.sources.payloads import (body_is_falsy, earliest_deliveries, entity_values,
+                                       explode_records, parse_bodies, parsed_body)
 from hirelake.sources.tables import read_table
 from hirelake.specs import DEPARTMENTS, ENTITY_TABLES, HIRED_EMPLOYEES, JOBS
 
@@ -116,7 +115,8 @@ def summarize(firsts: DataFrame, validated_with_empty: DataFrame) -> DataFrame:
                         .alias("records_processed"),
                         F.sum("accepted").alias("rows_inserted"),
                         F.sum("rejected").alias("rows_rejected")))
-    flags = firsts.select("request_id", body_is_falsy(parsed_body(F.col("body"))).alias("invalid"))
+    flags = firsts.select("request_id",
+                          body_is_falsy(parsed_body(F.col("body")), F.col("body")).alias("invalid"))
     joined = flags.join(per_request, "request_id", "left")
     zero = F.lit(0).cast("bigint")
 
@@ -219,7 +219,8 @@ def rejection_rate_by_caller(requests: DataFrame) -> DataFrame:
                    .agg(F.count("record").alias("records"),
                         F.count_if(F.col("record").isNotNull() & ~F.col("ok")).alias("rejected")))
     flags = firsts.select("request_id", "caller",
-                          body_is_falsy(parsed_body(F.col("body"))).alias("invalid"))
+                          body_is_falsy(parsed_body(F.col("body")), F.col("body"))
+                          .alias("invalid"))
     joined = flags.join(per_request, "request_id", "left")
     out = (joined.groupBy("caller")
            .agg(F.count(F.lit(1)).alias("requests"),
@@ -246,24 +247,23 @@ def reject_reason_summary(requests: DataFrame) -> DataFrame:
 def payload_size_stats(requests: DataFrame) -> DataFrame:
     """Per caller and UTC month of every delivery: calls, body bytes and
     the records the bodies carry."""
-    allow_duplicate_keys(requests)
-    v = parsed_body(F.col("body"))
-    is_object = F.schema_of_variant(v).startswith("OBJECT")
+    parsed = parse_bodies(requests.withColumn("row_caller", F.col("caller"))
+                          .withColumn("row_received_at", F.col("received_at")),
+                          ("row_caller", "row_received_at"))
+    v = F.col("v")
 
     def n_records(entity):
         x = F.try_variant_get(v, f"$.{entity}", "variant")
         arr = F.try_variant_get(x, "$", "array<variant>")
-        return (F.when(x.isNull(), 0)
-                .when(F.schema_of_variant(x).startswith("ARRAY"), F.size(arr))
-                .otherwise(1))
+        return F.when(x.isNull(), 0).when(arr.isNotNull(), F.size(arr)).otherwise(1)
 
     records = n_records(ENTITY_TABLES[0][0])
     for entity, _ in ENTITY_TABLES[1:]:
         records = records + n_records(entity)
-    per_row = requests.select(
-        "caller", utc_month(F.col("received_at")).alias("month"),
-        F.octet_length("body").alias("bytes"),
-        F.when(is_object, records).otherwise(0).alias("records"))
+    per_row = parsed.select(
+        F.col("row_caller").alias("caller"),
+        utc_month(F.col("row_received_at")).alias("month"),
+        F.octet_length("body").alias("bytes"), records.alias("records"))
     return (per_row.groupBy("caller", "month")
             .agg(F.count(F.lit(1)).alias("calls"),
                  F.sum("bytes").cast("bigint").alias("total_bytes"),

@@ -73,7 +73,7 @@ def _bad_integer(schema: Column, fields: Column) -> Column:
     for spec in ROUTING_ORDER:
         bad = F.lit(False)
         for i in spec.int_positions:
-            v = fields[i]
+            v = F.get(fields, i)
             bad = bad | (v.isNotNull() & (~v.rlike(INT_TEXT_RE) | v.try_cast("bigint").isNull()))
         expr = F.when(schema == spec.name, bad).otherwise(expr)
     return expr
@@ -108,7 +108,9 @@ def routed_lines(upload_lines: DataFrame) -> DataFrame:
 def typed_rows(parsed: DataFrame, table: str) -> DataFrame:
     """The 'ok' lines of one schema as typed rows of that table."""
     spec = TABLES[table]
-    cols = [(F.col("fields")[i].cast("bigint") if f.kind == "int" else F.col("fields")[i])
+    # get() rather than [] so that no evaluation order can index a short row.
+    fields = F.col("fields")
+    cols = [(F.get(fields, i).cast("bigint") if f.kind == "int" else F.get(fields, i))
             .alias(f.name) for i, f in enumerate(spec.fields)]
     return parsed.where((F.col("schema") == table) & (F.col("status") == "ok")).select(
         "file_name", "line_no", *cols)

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.operators.evaluation import evaluate_once
 from hirelake.specs import ENTITY_TABLES
 
 DUPLICATE_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
@@ -48,36 +49,49 @@ def parsed_body(body: Column) -> Column:
     return F.try_parse_json(body)
 
 
-def body_is_falsy(v: Column) -> Column:
+FALSY_JSON = ("null", "false", '""', "[]", "{}")
+SHORT_BODY = 64
+
+
+def body_is_falsy(v: Column, body: Column) -> Column:
     """True when the body is missing, not JSON, or a JSON value Python treats
-    as false: null, false, 0, '', [] or {}."""
-    t = variant_type(v)
-    numeric = t.isin("BIGINT", "DOUBLE") | t.startswith("DECIMAL")
+    as false: null, false, 0, '', [] or {}.
+
+    Only short bodies can be such a value, so the canonical text of the
+    value is built for those alone.
+    """
+    text = F.to_json(v)
+    zero = (~text.startswith('"') & ~text.isin("true", "false", "null")
+            & (F.try_variant_get(v, "$", "double") == 0))
+    short_falsy = F.coalesce(text.isin(*FALSY_JSON) | zero, F.lit(False))
     return (v.isNull()
-            | (t == "VOID")
-            | ((t == "BOOLEAN") & ~F.try_variant_get(v, "$", "boolean"))
-            | (numeric & (F.try_variant_get(v, "$", "double") == 0))
-            | ((t == "STRING") & (F.try_variant_get(v, "$", "string") == ""))
-            | (t.startswith("ARRAY") & (F.to_json(v) == "[]"))
-            | (t.startswith("OBJECT") & (F.to_json(v) == "{}")))
+            | F.when(F.length(F.trim(body)) <= SHORT_BODY, short_falsy).otherwise(F.lit(False)))
+
+
+def parse_bodies(requests: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """(request_id, *carry, body, v): each body parsed once into a VARIANT
+    (NULL when it is not JSON)."""
+    allow_duplicate_keys(requests)
+    parsed = requests.select("request_id", *carry, "body", parsed_body(F.col("body")).alias("v"))
+    return evaluate_once(parsed)
 
 
 def entity_values(requests: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """(request_id, entity, table_name, value): one row per known entity key
     present in a body that is a JSON object. ``value`` is a VARIANT.
-    Columns named in ``carry`` are kept alongside."""
-    allow_duplicate_keys(requests)
-    v = parsed_body(F.col("body"))
+    Columns named in ``carry`` are kept alongside.
+
+    A key lookup on anything but a JSON object gives NULL, so bodies that
+    are not objects yield no entity without a separate type test.
+    """
+    parsed = parse_bodies(requests, carry)
+    v = F.col("v")
     present = F.array(*[
         F.struct(F.lit(entity).alias("entity"), F.lit(table).alias("table_name"),
                  F.try_variant_get(v, f"$.{entity}", "variant").alias("value"))
         for entity, table in ENTITY_TABLES])
-    is_object = variant_type(v).startswith("OBJECT")
     kept = F.filter(present, lambda s: s["value"].isNotNull())
-    return (requests
-            .select("request_id", *carry, F.when(is_object, kept).alias("entities"))
-            .select("request_id", *carry, F.explode("entities").alias("e"))
-            .select("request_id", *carry, "e.entity", "e.table_name", "e.value"))
+    return parsed.select("request_id", *carry, F.inline(kept))
 
 
 def explode_records(entities: DataFrame, keep_empty: bool = False,
@@ -90,12 +104,13 @@ def explode_records(entities: DataFrame, keep_empty: bool = False,
     NULL ``pos`` and ``record``, so per-entity counts need no join.
     """
     value = F.col("value")
-    is_array = variant_type(value).startswith("ARRAY")
-    elements = F.when(is_array, F.try_variant_get(value, "$", "array<variant>"))
-    exploded = entities.select(
-        "request_id", *carry, "entity", "table_name", value.alias("value"),
-        is_array.alias("is_array"),
-        F.posexplode_outer(elements).alias("p", "el"))
+    elements = F.try_variant_get(value, "$", "array<variant>")
+    staged = entities.select("request_id", *carry, "entity", "table_name", "value",
+                             elements.alias("elements"))
+    exploded = staged.select(
+        "request_id", *carry, "entity", "table_name", "value",
+        F.col("elements").isNotNull().alias("is_array"),
+        F.posexplode_outer("elements").alias("p", "el"))
     if not keep_empty:
         exploded = exploded.where(~F.col("is_array") | F.col("p").isNotNull())
     return exploded.select(
