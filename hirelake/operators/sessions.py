@@ -24,7 +24,9 @@ def sessionize(events: DataFrame, key: str, ts: str, gap_seconds: int) -> DataFr
     gap = F.lit(gap_seconds * 1_000_000)
     e = events.withColumn("_day", utc_date(F.col(ts))).withColumn("_t", F.unix_micros(ts))
     in_day = Window.partitionBy(key, "_day").orderBy("_t")
-    e = e.withColumn("_prev", F.lag("_t").over(in_day))
+    # Range frames treat events at the same instant alike, so the result does
+    # not depend on how ties happen to be ordered.
+    e = e.withColumn("_prev", F.max("_t").over(in_day.rangeBetween(Window.unboundedPreceding, -1)))
     days = (e.groupBy(key, "_day")
             .agg(F.min("_t").alias("_first"),
                  F.max(F.when(F.col("_t") - F.col("_prev") > gap, F.col("_t")))
@@ -43,7 +45,7 @@ def sessionize(events: DataFrame, key: str, ts: str, gap_seconds: int) -> DataFr
     is_start = F.when(F.col("_prev").isNull(), F.col("_first_starts")) \
         .otherwise(F.col("_t") - F.col("_prev") > gap)
     running = F.max(F.when(is_start, F.col("_t"))).over(
-        in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        in_day.rangeBetween(Window.unboundedPreceding, 0))
     start = F.coalesce(running, F.col("_carried"))
     return (e.withColumn("session_start", F.timestamp_micros(start))
             .drop("_day", "_t", "_prev", "_first_starts", "_carried"))

@@ -129,20 +129,18 @@ def csv_load_replay_hires(load_requests: DataFrame, upload_lines: DataFrame) ->
 
 
 def apply_loads(spark: SparkSession, database: str, outcomes: DataFrame,
-                upload_lines: DataFrame) -> dict[str, int]:
+                upload_lines: DataFrame) -> list[str]:
     """Replace each table that got a 'loaded' request with its last load.
 
-    Returns the number of rows written per replaced table.
+    Returns the names of the replaced tables.
     """
     from hirelake.plans.catalog import create_tables, replace_table
     create_tables(spark, database)
     targets = [r.table_id for r in last_loaded(outcomes).select("table_id").collect()]
-    written = {}
     for table in targets:
         rows = final_table_rows(outcomes, upload_lines, table).drop("source_file", "line_no")
         replace_table(spark, f"{database}.{table}", rows)
-        written[table] = spark.table(f"{database}.{table}").count()
-    return written
+    return targets
 
 
 def csv_truncate_load(spark: SparkSession, load_requests: DataFrame, upload_lines: DataFrame,

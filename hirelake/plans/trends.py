@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.hire_time import with_strict_hire_ts
 from hirelake.functions.timeutil import utc_micros
-from hirelake.plans.reports import DEFAULT_YEAR
+from hirelake.plans.reports import DEFAULT_YEAR, STRICT_HIRES_SQL
 from hirelake.sources.tables import read_table
 
 
@@ -290,9 +290,6 @@ def run_approx_distinct_employees(spark, folder: str) -> DataFrame:
 
 
 # --- Reference SQL (DuckDB) stating what each query returns ----------------
-
-from hirelake.plans.reports import STRICT_HIRES_SQL  # noqa: E402
-
 HIRES_PER_MONTH_BY_DEPARTMENT_SQL = "WITH" + STRICT_HIRES_SQL + r"""
 SELECT department_id, CAST(date_trunc('month', hire_ts) AS DATE) AS month,
        count(*) AS hires, count(DISTINCT id) AS distinct_ids

@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.operators.evaluation import evaluate_once
 from hirelake.specs import ROUTING_ORDER, TABLES
 
 # One field followed by its ';' (the line gets a ';' appended): a quoted
@@ -89,6 +90,8 @@ def parse_lines(lines: DataFrame, schema_col: str = "schema") -> DataFrame:
     raw = F.regexp_extract_all(text, F.lit(FIELD_RE), 1)
     staged = staged.withColumn(
         "fields", F.when(well_formed & (F.col("_clean") != ""), F.transform(raw, _unquote)))
+    # Each line is tokenised once; later checks and filters read the result.
+    staged = evaluate_once(staged)
     schema = F.col(schema_col)
     fields = F.col("fields")
     status = (F.when(F.col("_clean") == "", "blank")
@@ -96,7 +99,7 @@ def parse_lines(lines: DataFrame, schema_col: str = "schema") -> DataFrame:
               .when(F.size(fields) != _expected_fields(schema), "field_count")
               .when(_bad_integer(schema, fields), "bad_integer")
               .otherwise("ok"))
-    return staged.withColumn("status", status).drop("_clean")
+    return evaluate_once(staged.withColumn("status", status).drop("_clean"))
 
 
 def routed_lines(upload_lines: DataFrame) -> DataFrame:

@@ -90,7 +90,6 @@ def test_streaming_counts_equal_batch(spark, tmp_path):
     for _ in range(2):
         report_stream.start_calls_per_minute(ingest_stream.request_stream(spark, landing), root,
                                              str(tmp_path / "ck1")).awaitTermination()
-    from hirelake.plans.traffic import quota_violations  # noqa: F401
     from pyspark.sql import functions as F
     from hirelake.functions.timeutil import utc_minute
     requests = spark.read.parquet(f"{folder}/insert_requests.parquet")

@@ -20,7 +20,8 @@ def test_sessions_across_midnight_and_exact_gap(spark):
     rows = [("a", 1, t), ("a", 2, t + dt.timedelta(minutes=30)),           # exactly 30: same
             ("a", 3, t + dt.timedelta(minutes=60, seconds=1)),             # 30m01s: new
             ("a", 3, t + dt.timedelta(minutes=61)),
-            ("b", 9, t + dt.timedelta(days=3))]
+            ("b", 9, t + dt.timedelta(days=3)), ("b", 9, t + dt.timedelta(days=3)),
+            ("b", 8, t + dt.timedelta(days=90))]
     df = spark.createDataFrame(rows, "caller string, request_id bigint, received_at timestamp")
     got = sorted((r.caller, r.calls, r.requests) for r in traffic.caller_sessions(df).collect())
-    assert got == [("a", 2, 1), ("a", 2, 2), ("b", 1, 1)]
+    assert got == [("a", 2, 1), ("a", 2, 2), ("b", 1, 1), ("b", 2, 1)]
