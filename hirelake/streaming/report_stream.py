@@ -22,7 +22,7 @@ from hirelake.operators.validate import validate
 from hirelake.plans.reports import DEFAULT_YEAR, QUARTERS, _quarters_by_name
 from hirelake.sources.payloads import earliest_deliveries, entity_values, explode_records
 from hirelake.specs import HIRED_EMPLOYEES
-from hirelake.streaming.batches import earlier_batches, read_store, write_batch
+from hirelake.streaming.batches import earlier_ids, read_store, write_batch
 from hirelake.streaming.ingest_stream import request_stream
 
 CALL_PARTIAL_SCHEMA = "caller STRING, window_start TIMESTAMP, calls BIGINT"
@@ -47,8 +47,9 @@ def calls_per_minute(spark: SparkSession, root: str) -> DataFrame:
 def quarter_counts_batch(batch: DataFrame, batch_id: int, root: str, year: int) -> None:
     spark = batch.sparkSession
     firsts = earliest_deliveries(batch)
-    seen = earlier_batches(spark, root, "seen_requests", SEEN_SCHEMA, batch_id)
-    firsts = firsts.join(seen.select("request_id"), "request_id", "left_anti").cache()
+    seen = earlier_ids(spark, root, "seen_requests", SEEN_SCHEMA, batch_id,
+                       batch.select("request_id"))
+    firsts = firsts.join(seen, "request_id", "left_anti").cache()
     try:
         write_batch(firsts.select("request_id"), root, "seen_requests", batch_id)
         hires = (validate(explode_records(entity_values(firsts)))
