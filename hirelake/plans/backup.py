@@ -283,3 +283,63 @@ def run_restore_append_roundtrip(spark, folder: str) -> DataFrame:
 
 def run_restore_replace_roundtrip(spark, folder: str) -> DataFrame:
     return _roundtrip(spark, folder, "replace")
+
+
+# --- Reference SQL (DuckDB) stating what each listing query returns --------
+
+SHARDS_SQL = r"""
+shards AS (
+  SELECT path, created, size_bytes, t AS table_name,
+         CAST(strptime(stamp_text, '%Y%m%d') AS DATE) AS stamp, CAST(shard_text AS BIGINT) AS shard
+  FROM (SELECT *, regexp_extract(path, '^backups/([a-z_]+)/', 1) AS t,
+               regexp_extract(path, '_(\d{8})_(\d{12})\.avro$', 1) AS stamp_text,
+               regexp_extract(path, '_(\d{8})_(\d{12})\.avro$', 2) AS shard_text
+        FROM backup_objects)
+  WHERE t IN ('departments', 'hired_employees', 'jobs')
+    AND path = 'backups/' || t || '/' || t || '_' || stamp_text || '_' || shard_text || '.avro'
+    AND stamp_text <> '' AND try_strptime(stamp_text, '%Y%m%d') IS NOT NULL
+    AND strftime(try_strptime(stamp_text, '%Y%m%d'), '%Y%m%d') = stamp_text),
+backups AS (
+  SELECT table_name, stamp, max(created) AS backup_time, count(*) AS shards,
+         sum(size_bytes)::BIGINT AS total_bytes
+  FROM shards GROUP BY 1, 2)"""
+
+LIST_BACKUPS_SQL = "WITH" + SHARDS_SQL + r"""
+SELECT regexp_extract(o.path, '^backups/(departments|hired_employees|jobs)/', 1) AS table_name,
+       o.path, o.created, o.size_bytes, s.path IS NOT NULL AS is_shard, s.stamp, s.shard
+FROM backup_objects o LEFT JOIN shards s USING (path)
+WHERE regexp_matches(o.path, '^backups/(departments|hired_employees|jobs)/')"""
+
+LATEST_BACKUP_SQL = "WITH" + SHARDS_SQL + r""",
+chosen AS (SELECT table_name, stamp, backup_time FROM (
+  SELECT *, row_number() OVER (PARTITION BY table_name ORDER BY backup_time DESC, stamp DESC) AS rn
+  FROM backups) WHERE rn = 1)
+SELECT s.table_name, s.stamp, s.path, s.created, c.backup_time
+FROM shards s JOIN chosen c USING (table_name, stamp)"""
+
+BACKUP_INTEGRITY_CHECK_SQL = "WITH" + SHARDS_SQL + r"""
+SELECT table_name, stamp, count(*) AS shards, max(shard) AS max_shard,
+       min(shard) = 0 AND max(shard) = count(*) - 1 AND count(DISTINCT shard) = count(*)
+         AS contiguous,
+       count(*) FILTER (WHERE size_bytes = 0) AS empty_shards, sum(size_bytes)::BIGINT AS total_bytes,
+       min(created) AS first_created, max(created) AS last_created,
+       CAST(epoch(max(created)) - epoch(min(created)) AS BIGINT) AS span_seconds,
+       max(created) > CAST(stamp AS TIMESTAMP) + INTERVAL 2 DAY AS late_copy
+FROM shards GROUP BY table_name, stamp"""
+
+BACKUP_GAPS_SQL = "WITH" + SHARDS_SQL + r""",
+span AS (SELECT table_name, min(stamp) AS lo, max(stamp) AS hi FROM backups GROUP BY 1),
+days AS (SELECT table_name, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day
+         FROM span)
+SELECT d.table_name, d.day FROM days d
+WHERE NOT EXISTS (SELECT 1 FROM backups b WHERE b.table_name = d.table_name AND b.stamp = d.day)"""
+
+BACKUP_STORAGE_BY_MONTH_SQL = "WITH" + SHARDS_SQL + r"""
+SELECT table_name, CAST(date_trunc('month', created) AS DATE) AS month, count(*) AS objects,
+       count(DISTINCT stamp) AS backups, sum(size_bytes)::BIGINT AS total_bytes
+FROM shards GROUP BY 1, 2"""
+
+RESTORE_POINT_AS_OF_SQL = "WITH" + SHARDS_SQL + r"""
+SELECT table_name, stamp, shards, total_bytes, backup_time FROM (
+  SELECT *, row_number() OVER (PARTITION BY table_name ORDER BY backup_time DESC, stamp DESC) AS rn
+  FROM backups WHERE backup_time <= TIMESTAMPTZ '2022-06-30 12:00:00+00') WHERE rn = 1"""

@@ -338,3 +338,16 @@ def run_replayed_hires_per_quarter(spark, folder: str) -> DataFrame:
     rows = csv_load_replay_hires(*_inputs(spark, folder))
     return hires_per_quarter(rows, read_table(spark, folder, "departments"),
                              read_table(spark, folder, "jobs"))
+
+
+# --- Reference SQL (DuckDB) ------------------------------------------------
+
+CSV_ROUTE_FILES_SQL = r"""
+SELECT file_name,
+       CASE WHEN contains(file_name, 'hired_employees') THEN 'hired_employees'
+            WHEN contains(file_name, 'departments') THEN 'departments'
+            WHEN contains(file_name, 'jobs') THEN 'jobs' END AS schema,
+       contains(file_name, 'hired_employees') OR contains(file_name, 'departments')
+         OR contains(file_name, 'jobs') AS routable,
+       count(*) AS n_requests
+FROM load_requests GROUP BY file_name"""

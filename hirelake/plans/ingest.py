@@ -384,3 +384,12 @@ def run_late_api_hires(spark, folder: str) -> DataFrame:
 
 def run_approx_hire_lag_quantiles(spark, folder: str) -> DataFrame:
     return approx_hire_lag_quantiles(_requests(spark, folder))
+
+
+# --- Reference SQL (DuckDB) ------------------------------------------------
+
+REDELIVERED_REQUESTS_SQL = r"""
+SELECT request_id, count(*) AS deliveries, min(received_at) AS first_received,
+       max(received_at) AS last_received, count(DISTINCT body) = 1 AS same_body,
+       count(DISTINCT caller) = 1 AS same_caller
+FROM insert_requests GROUP BY request_id HAVING count(*) > 1"""

@@ -257,3 +257,34 @@ FROM hired_employees WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1"""
 DEDUP_HIRED_EMPLOYEES_SQL = r"""
 SELECT id, name, datetime, department_id, job_id, count(*) AS copies
 FROM hired_employees GROUP BY ALL"""
+
+STORED_ROWS_VALIDATION_SQL = r"""
+SELECT * FROM (
+  SELECT id, name, datetime, department_id, job_id,
+         list_filter([
+           CASE WHEN id IS NULL THEN {'field': 'id', 'code': 'missing'} END,
+           CASE WHEN name IS NULL THEN {'field': 'name', 'code': 'missing'} END,
+           CASE WHEN datetime IS NULL THEN {'field': 'datetime', 'code': 'missing'}
+                WHEN NOT (regexp_full_match(datetime, '(?s)\d{4}-\d{2}-\d{2}(.([01]\d|2[0-3])(:[0-5]\d(:[0-5]\d(\.\d+)?)?)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?)?')
+                          AND substr(datetime, 1, 4) <> '0000'
+                          AND try_strptime(substr(datetime, 1, 10), '%Y-%m-%d') IS NOT NULL)
+                THEN {'field': 'datetime', 'code': 'iso_8601'} END,
+           CASE WHEN department_id IS NULL THEN {'field': 'department_id', 'code': 'missing'} END,
+           CASE WHEN job_id IS NULL THEN {'field': 'job_id', 'code': 'missing'} END],
+           lambda x: x IS NOT NULL) AS errors
+  FROM hired_employees) WHERE len(errors) > 0"""
+
+HIRE_TIME_FORMATS_SQL = r"""
+WITH c AS (
+  SELECT datetime,
+         CASE WHEN datetime IS NULL THEN 'null'
+              WHEN regexp_full_match(datetime, '\d{4}-\d{2}-\d{2}T([01]\d|2[0-3]):[0-5]\d:[0-5]\dZ')
+                   AND substr(datetime, 1, 4) <> '0000'
+                   AND try_strptime(datetime, '%Y-%m-%dT%H:%M:%SZ') IS NOT NULL THEN 'strict'
+              WHEN regexp_full_match(datetime, '(?s)\d{4}-\d{2}-\d{2}(.([01]\d|2[0-3])(:[0-5]\d(:[0-5]\d(\.\d+)?)?)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?)?')
+                   AND substr(datetime, 1, 4) <> '0000'
+                   AND try_strptime(substr(datetime, 1, 10), '%Y-%m-%d') IS NOT NULL THEN 'iso_other'
+              ELSE 'invalid' END AS format_class
+  FROM hired_employees)
+SELECT format_class, count(*) AS rows, count(DISTINCT datetime) AS distinct_values
+FROM c GROUP BY format_class"""
