@@ -123,3 +123,53 @@ def test_api_ingest_writes_tables(spark, fixture_requests, tmp_path):
     assert spark.table(f"{db}.rejects").count() == 7
     props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {db}.jobs").collect()}
     assert props.get("process") == "migration"
+
+
+def test_outcomes_and_accepted_values_match_brute_force(spark):
+    folder = data_dir("odd")
+    raw = _table_rows(folder, "insert_requests")
+    rows = [(r["request_id"], r["caller"], r["received_at"], r["body"]) for r in raw]
+    requests = spark.read.parquet(f"{folder}/insert_requests.parquet")
+    recs = list(ref.records(rows))
+
+    want_hires = sorted(
+        (rid, ent, pos, v["id"], v["name"], v["datetime"], v["department_id"], v["job_id"])
+        for rid, ent, tbl, pos, rec, errs, v in recs if tbl == "hired_employees" and not errs)
+    got_hires = sorted(tuple(r) for r in ingest.accepted_hires(requests).collect())
+    assert got_hires == want_hires
+
+    want_dims = sorted((rid, tbl, pos, v["id"], v["department" if tbl == "departments" else "job"])
+                       for rid, ent, tbl, pos, rec, errs, v in recs
+                       if tbl != "hired_employees" and not errs)
+    got_dims = sorted(tuple(r) for r in ingest.accepted_dimension_records(requests).collect())
+    assert got_dims == want_dims
+
+    counts = {}
+    for rid, r in ref.earliest(rows).items():
+        body, ok = ref.parse(r[3])
+        if isinstance(body, dict):
+            for ent, _ in ref.ENTITIES:
+                if ent in body:
+                    counts[(rid, ent)] = [0, 0, 0]
+    for rid, ent, tbl, pos, rec, errs, v in recs:
+        c = counts[(rid, ent)]
+        c[0] += 1
+        c[1 if not errs else 2] += 1
+    want_outcomes = {k: (a, b, c, c == 0) for k, (a, b, c) in counts.items()}
+    got_outcomes = {(r.request_id, r.entity): (r.records, r.accepted, r.rejected, r.successful)
+                    for r in ingest.entity_outcomes(requests).collect()}
+    assert got_outcomes == want_outcomes
+
+    per_caller = {}
+    summaries = ref.summaries(rows)
+    for rid, r in ref.earliest(rows).items():
+        p = per_caller.setdefault(r[1], [0, 0, 0, 0])
+        p[0] += 1
+        p[1] += summaries[rid][1] == "Invalid or missing JSON"
+    for rid, ent, tbl, pos, rec, errs, v in recs:
+        p = per_caller[ref.earliest(rows)[rid][1]]
+        p[2] += 1
+        p[3] += bool(errs)
+    got_rate = {r.caller: (r.requests, r.invalid_bodies, r.records, r.rejected)
+                for r in ingest.rejection_rate_by_caller(requests).collect()}
+    assert got_rate == {k: tuple(v) for k, v in per_caller.items()}
