@@ -80,7 +80,7 @@ def validate(records: DataFrame, specs: dict[str, TableSpec] = TABLES) -> DataFr
                                    F.lit("record_type").alias("code")))
     errors = F.when(~F.col("_is_object"), record_type).otherwise(errors).cast(ERROR_TYPE)
     staged = staged.withColumn("errors", errors).withColumn("ok", F.size("errors") == 0)
-    staged = evaluate_once(staged)
+    staged = evaluate_once(staged, keep=records.columns)
 
     typed = []
     label = None

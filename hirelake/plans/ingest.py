@@ -33,8 +33,8 @@ from hirelake.functions.hire_time import iso_ok, iso_to_timestamp
 from hirelake.operators.validate import validate
 from hirelake.functions.timeutil import (MICROS_PER_DAY, MICROS_PER_HOUR, instant_micros,
                                          utc_date, utc_micros, utc_month)
-from hirelake.sources.payloads import (body_is_falsy, earliest_deliveries, entity_values,
-                                       explode_records, parse_bodies, parsed_body)
+from hirelake.sources.payloads import (earliest_deliveries, entity_values, explode_records,
+                                       parse_bodies)
 from hirelake.sources.tables import read_table
 from hirelake.specs import DEPARTMENTS, ENTITY_TABLES, HIRED_EMPLOYEES, JOBS
 
@@ -91,9 +91,21 @@ def accepted_dimension_records(requests: DataFrame) -> DataFrame:
     return accepted_dimension_records_from(validated_records(requests))
 
 
-def _entity_counts(validated_with_empty: DataFrame) -> DataFrame:
+def answer_frame(requests: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Every request's earliest delivery as validated rows: one row per
+    record, one placeholder row (NULL record) per entity with an empty array
+    and per request without entities, each carrying ``invalid`` and the
+    ``carry`` columns. Everything after the one shuffle that picks the
+    earliest delivery keeps its partitioning by request_id, so the answers
+    are computed without another exchange or join."""
+    firsts = earliest_deliveries(requests)
+    entities = entity_values(firsts, carry, every_request=True)
+    return validate(explode_records(entities, keep_empty=True, carry=("invalid", *carry)))
+
+
+def _entity_counts(frame: DataFrame) -> DataFrame:
     is_record = F.col("record").isNotNull()
-    return (validated_with_empty
+    return (frame
             .groupBy("request_id", "entity")
             .agg(F.count_if(is_record).alias("records"),
                  F.count_if(is_record & F.col("ok")).alias("accepted"),
@@ -104,20 +116,25 @@ def _entity_counts(validated_with_empty: DataFrame) -> DataFrame:
 def entity_outcomes(requests: DataFrame) -> DataFrame:
     """(request_id, entity, records, accepted, rejected, successful) per
     known entity key present in a body, empty arrays included."""
-    return _entity_counts(validated_records(requests, keep_empty=True))
+    return _entity_counts(answer_frame(requests).where(F.col("entity").isNotNull()))
 
 
-def summarize(firsts: DataFrame, validated_with_empty: DataFrame) -> DataFrame:
-    """One answer per request from its earliest delivery and its records."""
-    per_entity = _entity_counts(validated_with_empty)
+def summarize(frame: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One answer per request from its :func:`answer_frame` rows."""
+    is_record = F.col("record").isNotNull()
+    per_entity = (frame.groupBy("request_id", "entity")
+                  .agg(F.max("invalid").alias("invalid"),
+                       *[F.first(c).alias(c) for c in carry],
+                       F.count_if(is_record).alias("records"),
+                       F.count_if(is_record & F.col("ok")).alias("accepted"),
+                       F.count_if(is_record & ~F.col("ok")).alias("rejected")))
     per_request = (per_entity.groupBy("request_id")
-                   .agg(F.sum(F.when(F.col("successful"), F.col("records")).otherwise(0))
+                   .agg(F.max("invalid").alias("invalid"),
+                        *[F.first(c).alias(c) for c in carry],
+                        F.sum(F.when(F.col("rejected") == 0, F.col("records")).otherwise(0))
                         .alias("records_processed"),
                         F.sum("accepted").alias("rows_inserted"),
                         F.sum("rejected").alias("rows_rejected")))
-    flags = firsts.select("request_id",
-                          body_is_falsy(parsed_body(F.col("body")), F.col("body")).alias("invalid"))
-    joined = flags.join(per_request, "request_id", "left")
     zero = F.lit(0).cast("bigint")
 
     def count(c: str):
@@ -131,16 +148,19 @@ def summarize(firsts: DataFrame, validated_with_empty: DataFrame) -> DataFrame:
     message = (F.when(F.col("invalid"), INVALID_JSON)
                .when(rejected > 0, F.when(processed > 0, MESSAGES[207]).otherwise(MESSAGES[400]))
                .otherwise(MESSAGES[200]))
-    return joined.select("request_id", status.cast("int").alias("status"),
-                         message.alias("message"), processed.alias("records_processed"),
-                         inserted.alias("rows_inserted"), rejected.alias("rows_rejected"))
+    return per_request.select("request_id", status.cast("int").alias("status"),
+                              message.alias("message"), processed.alias("records_processed"),
+                              inserted.alias("rows_inserted"), rejected.alias("rows_rejected"),
+                              *carry, "invalid")
+
+
+ANSWER_COLUMNS = ["request_id", "status", "message", "records_processed", "rows_inserted",
+                  "rows_rejected"]
 
 
 def ingest_summary(requests: DataFrame) -> DataFrame:
     """The per-request answers, without writing anything."""
-    firsts = earliest_deliveries(requests)
-    validated = validate(explode_records(entity_values(firsts), keep_empty=True))
-    return summarize(firsts, validated)
+    return summarize(answer_frame(requests)).select(*ANSWER_COLUMNS)
 
 
 REJECT_COLUMNS = ["request_id", "entity", "table_name", "pos", "record", "errors"]
@@ -163,9 +183,10 @@ def write_ingest(firsts: DataFrame, database: str) -> DataFrame:
     records to their tables, append rejects and answers; return the answers
     computed for these requests.
 
-    The validated records are persisted once and feed the four writes.
+    The validated records are persisted once and feed the five writes.
     """
-    validated = validate(explode_records(entity_values(firsts), keep_empty=True))
+    entities = entity_values(firsts, every_request=True)
+    validated = validate(explode_records(entities, keep_empty=True, carry=("invalid",)))
     validated = validated.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows = validated.where(F.col("record").isNotNull())
@@ -178,7 +199,7 @@ def write_ingest(firsts: DataFrame, database: str) -> DataFrame:
          .select("request_id", "entity", "table_name", "pos",
                  F.to_json("record").alias("record"), "errors")
          .write.insertInto(f"{database}.rejects"))
-        answers = summarize(firsts, validated)
+        answers = summarize(validated).select(*ANSWER_COLUMNS)
         answers.write.insertInto(f"{database}.ingest_responses")
     finally:
         validated.unpersist()
@@ -193,17 +214,10 @@ def api_ingest(spark: SparkSession, requests: DataFrame, database: str) -> DataF
     return spark.table(f"{database}.ingest_responses")
 
 
-def requests_with_answers(requests: DataFrame) -> DataFrame:
-    """Earliest deliveries with their answer columns."""
-    firsts = earliest_deliveries(requests)
-    validated = validate(explode_records(entity_values(firsts), keep_empty=True))
-    return firsts.join(summarize(firsts, validated), "request_id")
-
-
 def ingest_status_daily(requests: DataFrame) -> DataFrame:
     """(day, status, requests, rows_inserted, rows_rejected) per UTC day of
     each request's earliest delivery."""
-    answered = requests_with_answers(requests)
+    answered = summarize(answer_frame(requests, ("received_at",)), ("received_at",))
     return (answered.groupBy(utc_date(F.col("received_at")).alias("day"), "status")
             .agg(F.count(F.lit(1)).alias("requests"),
                  F.sum("rows_inserted").cast("bigint").alias("rows_inserted"),
@@ -213,20 +227,15 @@ def ingest_status_daily(requests: DataFrame) -> DataFrame:
 def rejection_rate_by_caller(requests: DataFrame) -> DataFrame:
     """Per caller of the earliest deliveries: requests, invalid bodies,
     records, rejected records and the reject rate."""
-    firsts = earliest_deliveries(requests)
-    validated = validate(explode_records(entity_values(firsts), keep_empty=True))
-    per_request = (validated.groupBy("request_id")
-                   .agg(F.count("record").alias("records"),
-                        F.count_if(F.col("record").isNotNull() & ~F.col("ok")).alias("rejected")))
-    flags = firsts.select("request_id", "caller",
-                          body_is_falsy(parsed_body(F.col("body")), F.col("body"))
-                          .alias("invalid"))
-    joined = flags.join(per_request, "request_id", "left")
-    out = (joined.groupBy("caller")
+    answered = summarize(answer_frame(requests, ("caller",)), ("caller",))
+    out = (answered.groupBy("caller")
            .agg(F.count(F.lit(1)).alias("requests"),
-                F.count_if("invalid").alias("invalid_bodies"),
-                F.coalesce(F.sum("records"), F.lit(0)).cast("bigint").alias("records"),
-                F.coalesce(F.sum("rejected"), F.lit(0)).cast("bigint").alias("rejected")))
+                F.count_if(F.col("status").isNotNull()
+                           & (F.col("message") == INVALID_JSON)).alias("invalid_bodies"),
+                F.sum(F.when(F.col("invalid"), 0).otherwise(F.col("rows_inserted")
+                                                           + F.col("rows_rejected")))
+                .cast("bigint").alias("records"),
+                F.sum("rows_rejected").cast("bigint").alias("rejected")))
     return out.withColumn("reject_rate", F.when(F.col("records") > 0,
                                                 F.col("rejected") / F.col("records")))
 

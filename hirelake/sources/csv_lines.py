@@ -91,7 +91,7 @@ def parse_lines(lines: DataFrame, schema_col: str = "schema") -> DataFrame:
     staged = staged.withColumn(
         "fields", F.when(well_formed & (F.col("_clean") != ""), F.transform(raw, _unquote)))
     # Each line is tokenised once; later checks and filters read the result.
-    staged = evaluate_once(staged)
+    staged = evaluate_once(staged, keep=lines.columns)
     schema = F.col(schema_col)
     fields = F.col("fields")
     status = (F.when(F.col("_clean") == "", "blank")
@@ -99,7 +99,8 @@ def parse_lines(lines: DataFrame, schema_col: str = "schema") -> DataFrame:
               .when(F.size(fields) != _expected_fields(schema), "field_count")
               .when(_bad_integer(schema, fields), "bad_integer")
               .otherwise("ok"))
-    return evaluate_once(staged.withColumn("status", status).drop("_clean"))
+    return evaluate_once(staged.withColumn("status", status).drop("_clean"),
+                         keep=[*lines.columns, "fields"])
 
 
 def routed_lines(upload_lines: DataFrame) -> DataFrame:

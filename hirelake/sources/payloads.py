@@ -73,25 +73,34 @@ def parse_bodies(requests: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     (NULL when it is not JSON)."""
     allow_duplicate_keys(requests)
     parsed = requests.select("request_id", *carry, "body", parsed_body(F.col("body")).alias("v"))
-    return evaluate_once(parsed)
+    return evaluate_once(parsed, keep=("request_id", *carry, "body"))
 
 
-def entity_values(requests: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def entity_values(requests: DataFrame, carry: tuple[str, ...] = (),
+                  every_request: bool = False) -> DataFrame:
     """(request_id, entity, table_name, value): one row per known entity key
     present in a body that is a JSON object. ``value`` is a VARIANT.
     Columns named in ``carry`` are kept alongside.
 
     A key lookup on anything but a JSON object gives NULL, so bodies that
     are not objects yield no entity without a separate type test.
+
+    With ``every_request`` each request also carries ``invalid`` (see
+    :func:`body_is_falsy`) and a request without any entity keeps one row
+    whose entity and value are NULL, so per-request answers need no join.
     """
     parsed = parse_bodies(requests, carry)
+    if every_request:
+        parsed = parsed.withColumn("invalid", body_is_falsy(F.col("v"), F.col("body")))
+        carry = ("invalid", *carry)
     v = F.col("v")
     present = F.array(*[
         F.struct(F.lit(entity).alias("entity"), F.lit(table).alias("table_name"),
                  F.try_variant_get(v, f"$.{entity}", "variant").alias("value"))
         for entity, table in ENTITY_TABLES])
     kept = F.filter(present, lambda s: s["value"].isNotNull())
-    return parsed.select("request_id", *carry, F.inline(kept))
+    explode = F.inline_outer if every_request else F.inline
+    return parsed.select("request_id", *carry, explode(kept))
 
 
 def explode_records(entities: DataFrame, keep_empty: bool = False,
