@@ -60,19 +60,34 @@ def iso_to_timestamp(text: Column) -> Column:
     A date alone is midnight, missing minutes or seconds are 0, fractions are
     cut (not rounded) to microseconds, no zone or 'Z' means UTC and an offset
     is subtracted. Texts the rule rejects give NULL.
-    """
-    def g(i: int) -> Column:
-        return F.regexp_extract(text, ISO_RE, i)
-
-    def num(i: int) -> Column:
-        v = g(i)
-        return F.when(v == "", F.lit(0)).otherwise(_int(v))
 
-    frac = F.rpad(F.substring(g(7), 1, 6), 6, "0")
-    seconds = F.concat(F.when(g(6) == "", F.lit("00")).otherwise(g(6)), F.lit("."), frac)
+    Once the rule has accepted a text its fields sit at fixed places, so
+    they are taken by position; only the fraction's length needs a pattern.
+    """
+    def at(pos: int, n: int) -> Column:
+        return F.substring(text, pos, n)
+
+    has_hour = F.length(text) >= 13
+    has_min = has_hour & (at(14, 1) == ":")
+    has_sec = has_min & (at(17, 1) == ":")
+    frac = F.when(has_sec & (at(20, 1) == "."),
+                  F.regexp_extract(F.substring(text, 21, 1 << 30), r"^(\d+)", 1)).otherwise("")
+    time_end = (F.when(has_sec, F.lit(19) + F.when(frac != "", F.length(frac) + 1).otherwise(0))
+                .when(has_min, F.lit(16)).when(has_hour, F.lit(13)).otherwise(F.lit(10)))
+    zone = F.substring(text, time_end + 1, 6)
+
+    def num(cond: Column, pos: int) -> Column:
+        return F.when(cond, _int(at(pos, 2))).otherwise(F.lit(0))
+
+    seconds = F.concat(F.when(has_sec, at(18, 2)).otherwise(F.lit("00")), F.lit("."),
+                       F.rpad(F.substring(frac, 1, 6), 6, "0"))
     local = F.try_make_timestamp_ntz(
-        _int(g(1)), _int(g(2)), _int(g(3)), num(4), num(5), seconds.cast("decimal(8,6)"))
-    offset_min = F.when(g(9) == "-", F.lit(-1)).otherwise(F.lit(1)) * (num(10) * 60 + num(11))
+        _int(at(1, 4)), _int(at(6, 2)), _int(at(9, 2)), num(has_hour, 12), num(has_min, 15),
+        seconds.cast("decimal(8,6)"))
+    has_offset = F.length(zone) == 6
+    sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    offset_min = F.when(has_offset, sign * (_int(F.substring(zone, 2, 2)) * 60
+                                            + _int(F.substring(zone, 5, 2)))).otherwise(0)
     return F.when(iso_ok(text), F.timestamp_add("MINUTE", -offset_min, local))
 
 

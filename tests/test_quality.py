@@ -88,3 +88,28 @@ def test_dimension_conflicts(spark):
            for r in quality.dimension_conflicts(d, j).collect()}
     assert got == {("departments", "id", "1"): (2, [None, "Sales"]),
                    ("departments", "name", "sales"): (3, ["1", "2"])}
+
+
+def _py_instant(text):
+    """Reference conversion of an ISO text (already accepted) to UTC."""
+    import re
+    m = re.fullmatch(r"(?s)(\d{4})-(\d{2})-(\d{2})(?:.(\d{2})(?::(\d{2})(?::(\d{2})(?:\.(\d+))?)?)?"
+                     r"(Z|([+-])(\d{2}):(\d{2}))?)?", text)
+    y, mo, d, h, mi, s, frac, zone, sign, zh, zm = m.groups()
+    micro = int((frac or "")[:6].ljust(6, "0"))
+    t = dt.datetime(int(y), int(mo), int(d), int(h or 0), int(mi or 0), int(s or 0), micro)
+    if sign:
+        delta = dt.timedelta(hours=int(zh), minutes=int(zm))
+        t = t - delta if sign == "+" else t + delta
+    return t
+
+
+def test_hire_timestamps_match_reference(spark):
+    from tests.payload_reference import iso_ok as py_iso_ok
+    import pyarrow.parquet as pq
+    folder = data_dir("odd")
+    texts = {r["datetime"] for r in pq.read_table(f"{folder}/hired_employees.parquet").to_pylist()
+             if r["datetime"] is not None}
+    want = {t: _py_instant(t) for t in texts if py_iso_ok(t)}
+    got = {r.datetime: r.hire_ts for r in quality.run_hire_timestamps(spark, folder).collect()}
+    assert got == want
