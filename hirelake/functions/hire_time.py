@@ -54,41 +54,71 @@ def strict_ok(text: Column) -> Column:
     return F.when(text.isNull(), None).otherwise(strict_hire_ts(text).isNotNull())
 
 
-def iso_to_timestamp(text: Column) -> Column:
-    """The UTC instant of an ISO 8601 text accepted by :func:`iso_ok`.
-
-    A date alone is midnight, missing minutes or seconds are 0, fractions are
-    cut (not rounded) to microseconds, no zone or 'Z' means UTC and an offset
-    is subtracted. Texts the rule rejects give NULL.
-
-    Once the rule has accepted a text its fields sit at fixed places, so
-    they are taken by position; only the fraction's length needs a pattern.
-    """
+def _iso_parts(text: Column, frac: Column) -> tuple[Column, Column]:
+    """(local wall-clock time, zone text) of an accepted ISO text whose
+    fraction digits are ``frac``."""
     def at(pos: int, n: int) -> Column:
         return F.substring(text, pos, n)
 
     has_hour = F.length(text) >= 13
     has_min = has_hour & (at(14, 1) == ":")
     has_sec = has_min & (at(17, 1) == ":")
-    frac = F.when(has_sec & (at(20, 1) == "."),
-                  F.regexp_extract(F.substring(text, 21, 1 << 30), r"^(\d+)", 1)).otherwise("")
     time_end = (F.when(has_sec, F.lit(19) + F.when(frac != "", F.length(frac) + 1).otherwise(0))
                 .when(has_min, F.lit(16)).when(has_hour, F.lit(13)).otherwise(F.lit(10)))
     zone = F.substring(text, time_end + 1, 6)
-
-    def num(cond: Column, pos: int) -> Column:
-        return F.when(cond, _int(at(pos, 2))).otherwise(F.lit(0))
-
     seconds = F.concat(F.when(has_sec, at(18, 2)).otherwise(F.lit("00")), F.lit("."),
                        F.rpad(F.substring(frac, 1, 6), 6, "0"))
     local = F.try_make_timestamp_ntz(
-        _int(at(1, 4)), _int(at(6, 2)), _int(at(9, 2)), num(has_hour, 12), num(has_min, 15),
-        seconds.cast("decimal(8,6)"))
+        _int(at(1, 4)), _int(at(6, 2)), _int(at(9, 2)),
+        F.when(has_hour, _int(at(12, 2))).otherwise(F.lit(0)),
+        F.when(has_min, _int(at(15, 2))).otherwise(F.lit(0)), seconds.cast("decimal(8,6)"))
+    return local, zone
+
+
+def _apply_zone(local: Column, zone: Column) -> Column:
     has_offset = F.length(zone) == 6
     sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     offset_min = F.when(has_offset, sign * (_int(F.substring(zone, 2, 2)) * 60
                                             + _int(F.substring(zone, 5, 2)))).otherwise(0)
-    return F.when(iso_ok(text), F.timestamp_add("MINUTE", -offset_min, local))
+    return F.timestamp_add("MINUTE", -offset_min, local)
+
+
+# Fraction digits after the seconds of an ISO text ('' when there are none).
+FRACTION_RE = r"^.{19}\.(\d+)"
+
+
+def iso_to_timestamp(text: Column) -> Column:
+    """The UTC instant of an ISO 8601 text accepted by :func:`iso_ok`.
+
+    A date alone is midnight, missing minutes or seconds are 0, fractions are
+    cut (not rounded) to microseconds, no zone or 'Z' means UTC and an offset
+    is subtracted. Texts the rule rejects give NULL.
+
+    Once the rule has accepted a text its fields sit at fixed places, so
+    they are taken by position; only the fraction's length needs a pattern.
+    For whole tables prefer :func:`with_iso_timestamp`, which computes each
+    intermediate once per row.
+    """
+    local, zone = _iso_parts(text, F.regexp_extract(text, FRACTION_RE, 1))
+    return F.when(iso_ok(text), _apply_zone(local, zone))
+
+
+def with_iso_timestamp(df: DataFrame, column: str = "datetime", out: str = "hire_ts",
+                       only_valid: bool = False) -> DataFrame:
+    """Add ``out``, the UTC instant of ISO text column ``column`` (NULL where
+    the ISO rule rejects the text); with ``only_valid`` keep only rows the
+    rule accepts. Intermediate parts are separate columns, so each is
+    computed once per row."""
+    text = F.col(column)
+    staged = df.withColumn("_iso_ok", iso_ok(text))
+    if only_valid:
+        staged = staged.where("_iso_ok")
+    staged = staged.withColumn("_iso_frac", F.regexp_extract(text, FRACTION_RE, 1))
+    local, zone = _iso_parts(text, F.col("_iso_frac"))
+    staged = staged.withColumn("_iso_local", local).withColumn("_iso_zone", zone)
+    return (staged.withColumn(out, F.when(F.col("_iso_ok"),
+                                          _apply_zone(F.col("_iso_local"), F.col("_iso_zone"))))
+            .drop("_iso_ok", "_iso_frac", "_iso_local", "_iso_zone"))
 
 
 def format_class(text: Column) -> Column:

@@ -29,7 +29,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.functions.hire_time import iso_ok, iso_to_timestamp
+from hirelake.functions.hire_time import with_iso_timestamp
 from hirelake.operators.validate import validate
 from hirelake.functions.timeutil import (MICROS_PER_DAY, MICROS_PER_HOUR, instant_micros,
                                          utc_date, utc_micros, utc_month)
@@ -307,8 +307,7 @@ def _accepted_hires_with_arrival(requests: DataFrame) -> DataFrame:
 def late_api_hires(requests: DataFrame) -> DataFrame:
     """Accepted API hires reported more than 180 days after, or before,
     their hire time."""
-    h = _accepted_hires_with_arrival(requests).where(iso_ok(F.col("datetime")))
-    h = h.withColumn("hire_ts", iso_to_timestamp(F.col("datetime")))
+    h = with_iso_timestamp(_accepted_hires_with_arrival(requests), only_valid=True)
     lag = instant_micros(F.col("received_at")) - utc_micros(F.col("hire_ts"))
     h = h.withColumn("lag_days", (lag / F.lit(MICROS_PER_DAY)).cast("bigint"))
     return (h.where((F.col("lag_days") > 180) | (lag < 0))
@@ -320,9 +319,8 @@ def approx_hire_lag_quantiles(requests: DataFrame, accuracy: int = 10_000) -> Da
     per caller, with the exact record count. ``percentile_approx`` keeps a
     bounded sketch per group and merges partial sketches, so a hot caller
     costs no more memory than any other."""
-    h = _accepted_hires_with_arrival(requests).where(iso_ok(F.col("datetime")))
-    lag = (instant_micros(F.col("received_at"))
-           - utc_micros(iso_to_timestamp(F.col("datetime"))))
+    h = with_iso_timestamp(_accepted_hires_with_arrival(requests), only_valid=True)
+    lag = instant_micros(F.col("received_at")) - utc_micros(F.col("hire_ts"))
     lag_hours = lag / F.lit(float(MICROS_PER_HOUR))
     q = F.percentile_approx(lag_hours, [0.5, 0.9, 0.99], accuracy)
     return (h.groupBy("caller").agg(F.count(F.lit(1)).alias("records"), q.alias("q"))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from hirelake.functions.hire_time import format_class, iso_ok, iso_to_timestamp, strict_ok
+from hirelake.functions.hire_time import format_class, iso_ok, strict_ok, with_iso_timestamp
 from hirelake.functions.names import normalize_name
 from hirelake.sources.tables import read_table
 from hirelake.specs import HIRED_EMPLOYEES
@@ -45,8 +45,7 @@ def hire_time_formats(hires: DataFrame) -> DataFrame:
 def hire_timestamps(hires: DataFrame) -> DataFrame:
     """(datetime, hire_ts): the UTC instant of every distinct ISO hire time."""
     texts = hires.select("datetime").where(F.col("datetime").isNotNull()).distinct()
-    return (texts.where(iso_ok(F.col("datetime")))
-            .select("datetime", iso_to_timestamp(F.col("datetime")).alias("hire_ts")))
+    return with_iso_timestamp(texts, only_valid=True)
 
 
 def stored_rows_validation(hires: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.functions.hire_time import iso_ok, iso_to_timestamp
+from hirelake.functions.hire_time import with_iso_timestamp
 from hirelake.functions.timeutil import utc_micros
 from hirelake.operators.validate import validate
 from hirelake.sources.payloads import entity_values, explode_records
@@ -29,11 +29,10 @@ WEEK_START_OFFSET = "4 days"  # the epoch is a Thursday; weeks start on Monday
 def weekly_hires(requests: DataFrame, allowed_lateness: str = "30 days") -> DataFrame:
     """A streaming (week_start, week_end, hires) aggregate of accepted hires."""
     hires = (validate(explode_records(entity_values(requests)))
-             .where(F.col("ok") & (F.col("table_name") == HIRED_EMPLOYEES.name)
-                    & iso_ok(F.col("datetime"))))
-    timed = hires.select(
+             .where(F.col("ok") & (F.col("table_name") == HIRED_EMPLOYEES.name)))
+    timed = with_iso_timestamp(hires, only_valid=True).select(
         "request_id", "entity", "pos",
-        F.timestamp_micros(utc_micros(iso_to_timestamp(F.col("datetime")))).alias("hire_time"))
+        F.timestamp_micros(utc_micros(F.col("hire_ts"))).alias("hire_time"))
     # One watermark on hire time drives both the dedup of redelivered
     # records and the closing of weeks.
     deduped = (timed.withWatermark("hire_time", allowed_lateness)
