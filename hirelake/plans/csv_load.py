@@ -24,7 +24,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hirelake.sources.csv_lines import read_csv_file, route, routed_lines, typed_rows
+from hirelake.sources.csv_lines import (parse_lines, read_csv_file, route, routed_lines,
+                                        typed_rows)
 from hirelake.sources.tables import read_table
 from hirelake.specs import HIRED_EMPLOYEES, TABLES
 
@@ -44,22 +45,20 @@ def csv_parse_lines(upload_lines: DataFrame) -> DataFrame:
 
 
 def file_checks(upload_lines: DataFrame) -> DataFrame:
-    """Per uploaded file: schema, data rows, bad lines and the first bad line.
+    """Per uploaded file: data rows, bad lines and the first bad line.
 
-    One partial aggregate over the lines; only one small row per file and
-    task reaches the shuffle.
+    One scan and one partial aggregate over the lines; only one small row
+    per file and task reaches the shuffle. Lines of files whose name routes
+    to no schema are counted as present but not judged.
     """
     lines = upload_lines.withColumn("schema", route(F.col("file_name")))
-    parsed = lines.where(F.col("schema").isNotNull())
-    from hirelake.sources.csv_lines import parse_lines
-    parsed = parse_lines(parsed)
-    bad = ~F.col("status").isin("ok", "blank")
-    routed = (parsed.groupBy("file_name")
-              .agg(F.count_if(F.col("status") == "ok").alias("data_rows"),
-                   F.count_if(bad).alias("bad_lines"),
-                   F.min(F.when(bad, F.col("line_no"))).alias("first_bad_line")))
-    uploaded = upload_lines.select("file_name").distinct()
-    return uploaded.join(routed, "file_name", "left")
+    parsed = parse_lines(lines)
+    routed = F.col("schema").isNotNull()
+    bad = routed & ~F.col("status").isin("ok", "blank")
+    return (parsed.groupBy("file_name")
+            .agg(F.count_if(routed & (F.col("status") == "ok")).alias("data_rows"),
+                 F.count_if(bad).alias("bad_lines"),
+                 F.min(F.when(bad, F.col("line_no"))).alias("first_bad_line")))
 
 
 def csv_file_check(load_requests: DataFrame, upload_lines: DataFrame) -> DataFrame:
