@@ -4,7 +4,8 @@ Each micro-batch aggregates only its own rows and stores the partial
 counts in its batch partition; the current result is the sum of all
 partials. This needs no streaming state, so late or out-of-order rows are
 counted in their own window whenever they arrive, memory does not grow with
-the number of windows, and a replayed batch replaces its own partial.
+the number of windows, and a replayed batch's committed partial replaces,
+never adds to, an earlier attempt's.
 
 * calls per caller and UTC minute;
 * the quarterly hires report over hires accepted from streamed API
@@ -22,7 +23,8 @@ from hirelake.operators.validate import validate
 from hirelake.plans.reports import DEFAULT_YEAR, QUARTERS, _quarters_by_name
 from hirelake.sources.payloads import earliest_deliveries, entity_values, explode_records
 from hirelake.specs import HIRED_EMPLOYEES
-from hirelake.streaming.batches import earlier_ids, read_store, write_batch
+from hirelake.streaming.batches import (commit_batch, earlier_ids, new_attempt, read_store,
+                                        write_batch)
 from hirelake.streaming.ingest_stream import request_stream
 
 CALL_PARTIAL_SCHEMA = "caller STRING, window_start TIMESTAMP, calls BIGINT"
@@ -32,9 +34,11 @@ QUARTER_PARTIAL_SCHEMA = ("department_id BIGINT, job_id BIGINT, "
 
 
 def count_calls_batch(batch: DataFrame, batch_id: int, root: str) -> None:
+    attempt = new_attempt()
     partial = (batch.groupBy("caller", utc_minute(F.col("received_at")).alias("window_start"))
                .agg(F.count(F.lit(1)).alias("calls")))
-    write_batch(partial, root, "call_partials", batch_id)
+    write_batch(partial, root, "call_partials", batch_id, attempt)
+    commit_batch(batch.sparkSession, root, batch_id, attempt)
 
 
 def calls_per_minute(spark: SparkSession, root: str) -> DataFrame:
@@ -46,12 +50,13 @@ def calls_per_minute(spark: SparkSession, root: str) -> DataFrame:
 
 def quarter_counts_batch(batch: DataFrame, batch_id: int, root: str, year: int) -> None:
     spark = batch.sparkSession
+    attempt = new_attempt()
     firsts = earliest_deliveries(batch)
     seen = earlier_ids(spark, root, "seen_requests", SEEN_SCHEMA, batch_id,
                        batch.select("request_id"))
     firsts = firsts.join(seen, "request_id", "left_anti").cache()
     try:
-        write_batch(firsts.select("request_id"), root, "seen_requests", batch_id)
+        write_batch(firsts.select("request_id"), root, "seen_requests", batch_id, attempt)
         hires = (validate(explode_records(entity_values(firsts)))
                  .where(F.col("ok") & (F.col("table_name") == HIRED_EMPLOYEES.name)))
         h = with_strict_hire_ts(hires.select("department_id", "job_id", "datetime"))
@@ -59,7 +64,8 @@ def quarter_counts_batch(batch: DataFrame, batch_id: int, root: str, year: int)
         q = F.quarter("hire_ts")
         partial = (h.groupBy("department_id", "job_id")
                    .agg(*[F.count_if(q == i + 1).alias(n) for i, n in enumerate(QUARTERS)]))
-        write_batch(partial, root, "quarter_partials", batch_id)
+        write_batch(partial, root, "quarter_partials", batch_id, attempt)
+        commit_batch(spark, root, batch_id, attempt)
     finally:
         firsts.unpersist()
 
