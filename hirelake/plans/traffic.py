@@ -38,12 +38,25 @@ def quota_violations(insert_requests: DataFrame, load_requests: DataFrame,
 def caller_sessions(insert_requests: DataFrame,
                     gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """(caller, session_start, session_end, calls, requests): each caller's
-    deliveries split where more than ``gap_seconds`` pass without a call."""
-    s = sessionize(insert_requests.select("caller", "request_id", "received_at"),
-                   "caller", "received_at", gap_seconds)
-    return (s.groupBy("caller", "session_start")
-            .agg(F.max("received_at").alias("session_end"), F.count(F.lit(1)).alias("calls"),
-                 F.count_distinct("request_id").alias("requests")))
+    deliveries split where more than ``gap_seconds`` pass without a call.
+
+    Sessions depend only on the distinct call times, so calls are first
+    collapsed per (caller, time), which folds identical redeliveries map-side;
+    the session of each time is then joined back to the calls to count
+    distinct requests.
+    """
+    calls_at = (insert_requests.groupBy("caller", "received_at")
+                .agg(F.count(F.lit(1)).alias("n")))
+    times = sessionize(calls_at, "caller", "received_at", gap_seconds)
+    per_session = (times.groupBy("caller", "session_start")
+                   .agg(F.max("received_at").alias("session_end"),
+                        F.sum("n").cast("bigint").alias("calls")))
+    requests = (insert_requests.select("caller", "received_at", "request_id")
+                .join(times.select("caller", "received_at", "session_start"),
+                      ["caller", "received_at"])
+                .groupBy("caller", "session_start")
+                .agg(F.count_distinct("request_id").alias("requests")))
+    return per_session.join(requests, ["caller", "session_start"])
 
 
 def run_quota_violations(spark, folder: str) -> DataFrame:

@@ -145,7 +145,9 @@ def longest_hire_gap(hires: DataFrame) -> DataFrame:
     Consecutive times are paired in two levels so that no task sorts a whole
     department: within each (department, day), then across days, between a
     day's last time and the next day-with-hires' first time, over one row
-    per department and day.
+    per department and day. Times are made distinct first and have whole
+    seconds, so a (department, day) group never exceeds 86,400 rows however
+    many hires share it.
     """
     t = (strict_hires(hires, "department_id").where(F.col("department_id").isNotNull())
          .select("department_id", "hire_ts").distinct()
