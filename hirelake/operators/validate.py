@@ -17,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.functions.hire_time import iso_ok
 from hirelake.functions.json_values import lax_int_typed, strict_text_typed
 from hirelake.operators.evaluation import evaluate_once
 from hirelake.specs import TABLES, TableSpec
@@ -61,11 +60,12 @@ def validate(records: DataFrame, specs: dict[str, TableSpec] = TABLES) -> DataFr
     # Field rules run after the type check passes.
     for spec in specs.values():
         for f in spec.fields:
-            if f.rule == "iso_8601":
+            if f.check is not None:
                 c, v = F.col(f"_c_{f.name}"), F.col(f"_v_{f.name}")
+                failed = ((F.col("table_name") == spec.name) & c.isNull()
+                          & ~F.coalesce(f.check(v), F.lit(False)))
                 staged = staged.withColumn(
-                    f"_c_{f.name}", F.when(c.isNull() & ~iso_ok(v), F.lit("iso_8601"))
-                    .otherwise(c))
+                    f"_c_{f.name}", F.when(failed, F.lit(f.check_code)).otherwise(c))
 
     def entry(name: str):
         c = F.col(f"_c_{name}")

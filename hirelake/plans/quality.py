@@ -55,8 +55,8 @@ def stored_rows_validation(hires: DataFrame) -> DataFrame:
     for f in HIRED_EMPLOYEES.fields:
         c = F.col(f.name)
         code = F.when(c.isNull(), F.lit("missing"))
-        if f.rule == "iso_8601":
-            code = code.when(~iso_ok(c), F.lit("iso_8601"))
+        if f.check is not None:
+            code = code.when(~f.check(c), F.lit(f.check_code))
         entries.append(F.when(code.isNotNull(),
                               F.struct(F.lit(f.name).alias("field"), code.alias("code"))))
     errors = F.array_compact(F.array(*entries)).cast(ERROR_TYPE)

@@ -3,22 +3,29 @@ record model, used by CSV loading, JSON validation and backups alike."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from hirelake.functions.hire_time import iso_ok
+
 
 @dataclass(frozen=True)
 class FieldSpec:
     """One field of a record model: its name and its kind, 'int' or 'text'.
 
-    ``rule`` names an extra check run after the type check passes (for
-    example ``"iso_8601"`` for the hire time).
+    ``check`` is an optional rule run after the type check passes: a
+    function from the field's typed value (a Column) to a boolean Column.
+    Where it is false the field fails with ``check_code``. Rules are column
+    expressions, so they run inside the same code-generated projection as
+    the type checks.
     """
     name: str
     kind: str
-    rule: str | None = None
+    check: Callable[[Column], Column] | None = None
+    check_code: str | None = None
 
 
 @dataclass(frozen=True)
@@ -49,7 +56,7 @@ class TableSpec:
 HIRED_EMPLOYEES = TableSpec("hired_employees", (
     FieldSpec("id", "int"),
     FieldSpec("name", "text"),
-    FieldSpec("datetime", "text", rule="iso_8601"),
+    FieldSpec("datetime", "text", check=iso_ok, check_code="iso_8601"),
     FieldSpec("department_id", "int"),
     FieldSpec("job_id", "int"),
 ))

@@ -173,3 +173,25 @@ def test_outcomes_and_accepted_values_match_brute_force(spark):
     got_rate = {r.caller: (r.requests, r.invalid_bodies, r.records, r.rejected)
                 for r in ingest.rejection_rate_by_caller(requests).collect()}
     assert got_rate == {k: tuple(v) for k, v in per_caller.items()}
+
+
+def test_pluggable_field_rule(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from hirelake.operators.validate import validate
+    from hirelake.sources.payloads import earliest_deliveries, entity_values, explode_records
+    from hirelake.specs import DEPARTMENTS, JOBS, FieldSpec, TableSpec
+
+    # A job model whose title must not be blank; made up for the test.
+    strict_jobs = TableSpec("jobs", (FieldSpec("id", "int"),
+                                     FieldSpec("job", "text", check=lambda v: F.trim(v) != "",
+                                               check_code="blank")))
+    reqs = spark.createDataFrame(
+        [(1, "c", dt.datetime(2022, 1, 1), '{"jobs":[{"id":1,"job":" "},{"id":2,"job":"Dev"}]}')],
+        "request_id bigint, caller string, received_at timestamp, body string")
+    records = explode_records(entity_values(earliest_deliveries(reqs)))
+    got = {r.pos: [(e.field, e.code) for e in r.errors] for r in validate(
+        records, {"departments": DEPARTMENTS, "jobs": strict_jobs}).collect()}
+    assert got == {0: [("job", "blank")], 1: []}
