@@ -343,3 +343,37 @@ RESTORE_POINT_AS_OF_SQL = "WITH" + SHARDS_SQL + r"""
 SELECT table_name, stamp, shards, total_bytes, backup_time FROM (
   SELECT *, row_number() OVER (PARTITION BY table_name ORDER BY backup_time DESC, stamp DESC) AS rn
   FROM backups WHERE backup_time <= TIMESTAMPTZ '2022-06-30 12:00:00+00') WHERE rn = 1"""
+
+
+# --- Backups stored as flat shards in a bucket ------------------------------
+
+def list_backup_files(spark: SparkSession, bucket_root: str, prefix: str = "backups") -> DataFrame:
+    """(path, created, size_bytes) for every object under
+    ``{bucket_root}/{prefix}``, with paths relative to ``bucket_root``, as
+    the listing queries expect. Only file metadata is read, never content.
+    Spark reports modification time, so copying objects changes it."""
+    root = bucket_root.rstrip("/")
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load(f"{root}/{prefix}").select("path", "modificationTime", "length"))
+    base = F.regexp_replace(F.col("path"), r"^file:", "")
+    relative = F.regexp_extract(base, r"(" + prefix + r"/.*)$", 1)
+    return files.select(relative.alias("path"), F.col("modificationTime").alias("created"),
+                        F.col("length").alias("size_bytes"))
+
+
+def restore_from_listing(spark: SparkSession, table: str, bucket_root: str, objects: DataFrame,
+                         mode: str = "append", name: str | None = None) -> int:
+    """Restore ``table`` from every shard of its newest flat backup in a
+    bucket listing (see :func:`latest_backup`). Only the chosen shards'
+    paths reach the driver. Returns the number of shards loaded."""
+    from hirelake.plans.catalog import replace_table
+    name = name or table.split(".")[-1]
+    chosen = latest_backup(objects).where(F.col("table_name") == name).select("path").collect()
+    if not chosen:
+        raise FileNotFoundError(f"no backup of {name} in the listing")
+    rows = read_avro(spark, [f"{bucket_root.rstrip('/')}/{r.path}" for r in chosen])
+    if mode == "replace":
+        replace_table(spark, table, rows)
+    else:
+        rows.select(*spark.table(table).columns).write.insertInto(table)
+    return len(chosen)

@@ -94,3 +94,27 @@ def test_backup_restore_round_trip(spark, tmp_path):
     assert props.get("process") == "migration"
     with pytest.raises(FileNotFoundError):
         backup.restore_table(spark, f"{db}.jobs", root)
+
+
+def test_flat_bucket_listing_and_restore(spark, tmp_path):
+    import shutil
+    db = "flat_backup_db"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{tmp_path}/db'")
+    create_tables(spark, db)
+    rows = [(i, f"job {i}") for i in range(30)]
+    src = spark.createDataFrame(rows, "id bigint, job string").repartition(3)
+    staging = tmp_path / "staging"
+    from hirelake.sources.avro import write_avro
+    write_avro(src, str(staging))
+    bucket = tmp_path / "bucket"
+    (bucket / "backups" / "jobs").mkdir(parents=True)
+    parts = sorted(staging.glob("part-*.avro"))
+    for i, part in enumerate(parts):
+        shutil.copy(part, bucket / "backups" / "jobs" / f"jobs_20240502_{i:012d}.avro")
+    (bucket / "backups" / "jobs" / "README").write_text("made-up stray object for the test")
+    listing = backup.list_backup_files(spark, str(bucket))
+    assert {r.path for r in listing.collect()} >= {"backups/jobs/README"}
+    n = backup.restore_from_listing(spark, f"{db}.jobs", str(bucket), listing, mode="replace")
+    assert n == len(parts)
+    got = sorted(tuple(r) for r in spark.table(f"{db}.jobs").collect())
+    assert got == rows

@@ -132,3 +132,33 @@ def test_watermark_drops_late_hires(spark, tmp_path):
                                             out, ck, allowed_lateness="7 days").awaitTermination()
     weeks = {str(r.week_start.date()): r.hires for r in spark.read.parquet(out).collect()}
     assert weeks == {"2021-11-29": 1}
+
+
+def test_csv_files_load_as_they_land(spark, tmp_path):
+    from hirelake.streaming import csv_arrival
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    import os
+    import time
+    # Made-up uploads: two jobs files (the newer wins), a bad departments
+    # file and a file of unknown type.
+    (landing / "jobs_1.csv").write_text("1;Analyst\n2;Dev\n")
+    time.sleep(0.05)
+    (landing / "jobs_2.csv").write_text("1;Analyst\n2;Developer\n3;\n")
+    (landing / "departments_1.csv").write_text("1;Sales\nid;department\n")
+    (landing / "Jobs_upper.csv").write_text("9;X\n")
+    os.utime(landing / "jobs_1.csv", (1_600_000_000, 1_600_000_000))
+    db = "arrival_db"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{tmp_path}/db'")
+    root = str(tmp_path / "out")
+    for _ in range(2):
+        csv_arrival.start_csv_arrival_stream(spark, str(landing), db, root,
+                                             str(tmp_path / "ckpt")).awaitTermination()
+    outcomes = {r.path.rsplit("/", 1)[-1]: (r.outcome, r.rows_loaded)
+                for r in csv_arrival.arrival_outcomes(spark, root).collect()}
+    assert outcomes == {"jobs_2.csv": ("loaded", 3), "jobs_1.csv": ("superseded", None),
+                        "departments_1.csv": ("bad_row", None),
+                        "Jobs_upper.csv": ("unknown_file_type", None)}
+    assert sorted(tuple(r) for r in spark.table(f"{db}.jobs").collect()) == \
+        [(1, "Analyst"), (2, "Developer"), (3, None)]
+    assert spark.table(f"{db}.departments").count() == 0
