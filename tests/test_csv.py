@@ -186,3 +186,95 @@ def test_load_csv_file_is_atomic(spark, tmp_path):
     assert props.get("process") == "migration"
     with pytest.raises(ValueError):
         csv_load.load_csv(spark, str(good), f"{db}.departments")
+
+
+def _reference_state(folder):
+    reqs = pq.read_table(f"{folder}/load_requests.parquet").to_pylist()
+    lines = pq.read_table(f"{folder}/upload_lines.parquet").to_pylist()
+    by_file = {}
+    for r in lines:
+        by_file.setdefault(r["file_name"], []).append(r)
+    judged = {}
+    for name, rs in by_file.items():
+        schema = route_py(name)
+        if schema:
+            judged[name] = [(r["line_no"], r["line"]) + parse_py(r["line"], r["line_no"], schema)
+                            for r in rs]
+    return reqs, by_file, judged
+
+
+def test_file_check_and_quarantine_match_reference(spark):
+    folder = data_dir("sf0.01")
+    reqs, by_file, judged = _reference_state(folder)
+    want = {}
+    for name in {q["file_name"] for q in reqs}:
+        schema = route_py(name)
+        uploaded = name in by_file
+        lines = judged.get(name, []) if schema else []
+        bad = [no for no, _, st, _ in lines if st not in ("ok", "blank")]
+        data = sum(st == "ok" for _, _, st, _ in lines)
+        want[name] = (schema, uploaded, data, len(bad), min(bad) if bad else None,
+                      uploaded and schema is not None and not bad)
+    requests = spark.read.parquet(f"{folder}/load_requests.parquet")
+    upload = spark.read.parquet(f"{folder}/upload_lines.parquet")
+    got = {r.file_name: (r.schema, r.uploaded, r.data_rows, r.bad_lines, r.first_bad_line,
+                         r.loadable) for r in csv_load.csv_file_check(requests, upload).collect()}
+    assert got == want
+    want_q = sorted((name, no, route_py(name), st, line)
+                    for name in {q["file_name"] for q in reqs} if name in judged
+                    for no, line, st, _ in judged[name] if st not in ("ok", "blank"))
+    got_q = sorted(tuple(r) for r in csv_load.csv_quarantine(
+        csv_load.csv_quarantine_lines(requests, upload)).collect())
+    assert got_q == want_q
+
+
+def test_replay_and_changes_match_reference(spark):
+    folder = data_dir("sf0.01")
+    reqs, by_file, judged = _reference_state(folder)
+
+    def outcome(q):
+        schema = route_py(q["file_name"])
+        if schema is None or q["file_name"] not in by_file or q["table_id"] not in SCHEMAS \
+                or schema != q["table_id"]:
+            return False
+        return all(st in ("ok", "blank") for _, _, st, _ in judged[q["file_name"]])
+
+    loads = [q for q in sorted(reqs, key=lambda q: (q["requested_at"], q["request_id"]))
+             if q["table_id"] == "hired_employees" and outcome(q)]
+
+    def rows_of(name):
+        out = []
+        for no, _, st, fields in judged[name]:
+            if st == "ok":
+                out.append((no, int(fields[0]) if fields[0] is not None else None, fields[1],
+                            fields[2], int(fields[3]) if fields[3] is not None else None,
+                            int(fields[4]) if fields[4] is not None else None))
+        return out
+
+    requests = spark.read.parquet(f"{folder}/load_requests.parquet")
+    upload = spark.read.parquet(f"{folder}/upload_lines.parquet")
+    got_replay = sorted((r.line_no, r.id, r.name, r.datetime, r.department_id, r.job_id)
+                        for r in csv_load.csv_load_replay_hires(requests, upload).collect())
+    assert got_replay == sorted(rows_of(loads[-1]["file_name"])) if loads else got_replay == []
+
+    want_changes = {}
+    prev = {}
+    for q in loads:
+        cur = {}
+        nulls = 0
+        for _, i, *vals in rows_of(q["file_name"]):
+            if i is None:
+                nulls += 1
+            else:
+                cur.setdefault(i, []).append(tuple(vals))
+        cur = {k: sorted(v, key=repr) for k, v in cur.items()}
+        added = sum(k not in prev for k in cur)
+        removed = sum(k not in cur for k in prev)
+        changed = sum(k in prev and prev[k] != v for k, v in cur.items())
+        unchanged = sum(k in prev and prev[k] == v for k, v in cur.items())
+        want_changes[q["request_id"]] = (q["file_name"], added, removed, changed, unchanged, nulls)
+        prev = cur
+    got_changes = {r.request_id: (r.file_name, r.added, r.removed, r.changed, r.unchanged,
+                                  r.null_id_rows)
+                   for r in csv_load.csv_load_changes(requests, upload).collect()}
+    assert got_changes == want_changes
