@@ -195,3 +195,48 @@ def test_pluggable_field_rule(spark):
     got = {r.pos: [(e.field, e.code) for e in r.errors] for r in validate(
         records, {"departments": DEPARTMENTS, "jobs": strict_jobs}).collect()}
     assert got == {0: [("job", "blank")], 1: []}
+
+
+def test_payload_sizes_and_late_hires_match_brute_force(spark):
+    import datetime as dt
+
+    from tests.test_quality import _py_instant
+    folder = data_dir("odd")
+    raw = _table_rows(folder, "insert_requests")
+    requests = spark.read.parquet(f"{folder}/insert_requests.parquet")
+
+    want = {}
+    for r in raw:
+        body, ok = ref.parse(r["body"])
+        n = 0
+        if isinstance(body, dict):
+            for ent, _ in ref.ENTITIES:
+                if ent in body:
+                    n += len(body[ent]) if isinstance(body[ent], list) else 1
+        t = r["received_at"].astimezone(dt.timezone.utc)
+        key = (r["caller"], dt.date(t.year, t.month, 1))
+        w = want.setdefault(key, [0, 0, 0, 0])
+        size = len(r["body"].encode("utf-8"))
+        w[0] += 1
+        w[1] += size
+        w[2] = max(w[2], size)
+        w[3] += n
+    got = {(r.caller, r.month): [r.calls, r.total_bytes, r.max_bytes, r.records]
+           for r in ingest.payload_size_stats(requests).collect()}
+    assert got == want
+
+    rows = [(r["request_id"], r["caller"], r["received_at"], r["body"]) for r in raw]
+    firsts = ref.earliest(rows)
+    want_late = {}
+    for rid, ent, tbl, pos, rec, errs, v in ref.records(rows):
+        if tbl != "hired_employees" or errs or not ref.iso_ok(v["datetime"]):
+            continue
+        received = firsts[rid][2].astimezone(dt.timezone.utc).replace(tzinfo=None)
+        hire = _py_instant(v["datetime"])
+        delta = received - hire
+        days = int((delta.days * 86400 + delta.seconds + delta.microseconds / 1e6) / 86400)
+        if days > 180 or received < hire:
+            want_late[(rid, ent, pos)] = (v["id"], hire, days)
+    got_late = {(r.request_id, r.entity, r.pos): (r.id, r.hire_ts, r.lag_days)
+                for r in ingest.late_api_hires(requests).collect()}
+    assert got_late == want_late
