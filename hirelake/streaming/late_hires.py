@@ -45,12 +45,25 @@ def weekly_hires(requests: DataFrame, allowed_lateness: str = "30 days") -> Data
 
 
 def start_late_hires_watermarked(requests: DataFrame, out: str, checkpoint: str,
-                                 allowed_lateness: str = "30 days", available_now: bool = True):
+                                 allowed_lateness: str = "30 days", available_now: bool = True,
+                                 state_partitions: int | None = None):
+    """Start the weekly count. ``state_partitions`` sets how many state
+    partitions the query keeps (fixed for the life of its checkpoint); the
+    open weeks are few, so a handful is enough."""
+    spark = requests.sparkSession
     writer = (weekly_hires(requests, allowed_lateness).writeStream
               .outputMode("append").format("parquet")
               .option("path", out).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
 
 
 def run_late_hires_watermarked(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,6 +71,6 @@ def run_late_hires_watermarked(spark: SparkSession, folder: str) -> DataFrame:
     root = new_work_dir(spark, "stream-weeks")
     for _ in range(2):
         start_late_hires_watermarked(request_stream(spark, folder), f"{root}/out",
-                                     f"{root}/_checkpoint").awaitTermination()
+                                     f"{root}/_checkpoint", state_partitions=4).awaitTermination()
     return spark.read.schema("week_start TIMESTAMP, week_end TIMESTAMP, hires BIGINT") \
         .parquet(f"{root}/out")
