@@ -11,9 +11,30 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+# Settings for large clusters (hundreds of executors, tables of many TB).
+# The initial shuffle width is high and AQE coalesces it to partitions of
+# about the advisory size, so the same jobs suit small and large inputs;
+# skewed join partitions are split; scans read splits of a size that fits
+# executor memory comfortably.
+CLUSTER_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+
 def build_session(master: str | None = None, app: str = "hirelake",
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with the settings the jobs assume: UTC, AQE and no UI."""
+                  shuffle_partitions: int | None = None,
+                  extra: dict[str, str] | None = None) -> SparkSession:
+    """A session with the settings the jobs assume: UTC, AQE and no UI.
+    ``extra`` adds settings, for example :data:`CLUSTER_SETTINGS`."""
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
@@ -24,6 +45,8 @@ def build_session(master: str | None = None, app: str = "hirelake",
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.variant.allowDuplicateKeys", "true"))
+    for key, value in (extra or {}).items():
+        builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
