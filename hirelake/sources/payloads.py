@@ -41,10 +41,6 @@ def earliest_deliveries(requests: DataFrame) -> DataFrame:
             .select("request_id", "d.received_at", "d.caller", "d.body"))
 
 
-def variant_type(v: Column) -> Column:
-    return F.schema_of_variant(v)
-
-
 def parsed_body(body: Column) -> Column:
     return F.try_parse_json(body)
 

@@ -87,13 +87,3 @@ ENTITY_TABLES = (
 
 # The daily backup run covers these tables in this order.
 BACKUP_ORDER = ("departments", "hired_employees", "jobs")
-
-
-def label_column(spec: TableSpec) -> str:
-    """The text column of a dimension table (department or job)."""
-    return spec.fields[1].name
-
-
-def cols(names: list[str]) -> list[Column]:
-    from pyspark.sql import functions as F
-    return [F.col(n) for n in names]

@@ -182,7 +182,7 @@ def test_pluggable_field_rule(spark):
 
     from hirelake.operators.validate import validate
     from hirelake.sources.payloads import earliest_deliveries, entity_values, explode_records
-    from hirelake.specs import DEPARTMENTS, JOBS, FieldSpec, TableSpec
+    from hirelake.specs import DEPARTMENTS, FieldSpec, TableSpec
 
     # A job model whose title must not be blank; made up for the test.
     strict_jobs = TableSpec("jobs", (FieldSpec("id", "int"),
