@@ -247,11 +247,12 @@ def run_backup_storage_by_month(spark, folder: str) -> DataFrame:
     return backup_storage_by_month(_objects(spark, folder))
 
 
-def _loaded_database(spark, folder: str, purpose: str) -> tuple[str, str]:
+def _loaded_database(spark, folder: str, purpose: str,
+                     tables: tuple[str, ...] = BACKUP_ORDER) -> tuple[str, str]:
     from hirelake.plans.catalog import load_tables_from_folder
     from hirelake.session import new_database, new_work_dir
     database, _ = new_database(spark, purpose)
-    load_tables_from_folder(spark, database, folder)
+    load_tables_from_folder(spark, database, folder, tables)
     return database, new_work_dir(spark, f"{purpose}-backups")
 
 
@@ -260,7 +261,7 @@ def _today() -> dt.date:
 
 
 def run_backup_table(spark, folder: str) -> DataFrame:
-    database, root = _loaded_database(spark, folder, "backup")
+    database, root = _loaded_database(spark, folder, "backup", ("hired_employees",))
     return backup_table(spark, f"{database}.hired_employees", root, _today())
 
 
@@ -270,7 +271,7 @@ def run_backup_all(spark, folder: str) -> DataFrame:
 
 
 def _roundtrip(spark, folder: str, mode: str) -> DataFrame:
-    database, root = _loaded_database(spark, folder, f"restore{mode}")
+    database, root = _loaded_database(spark, folder, f"restore{mode}", ("hired_employees",))
     table = f"{database}.hired_employees"
     backup_table(spark, table, root, _today())
     restore_table(spark, table, root, mode=mode)
