@@ -1,7 +1,8 @@
 """Loading CSV files as they land in a folder.
 
 The stream reads only file metadata (path and modification time). Each
-micro-batch routes its new files to their fixed schema by name and, per
+micro-batch routes its new files to their fixed schema by name (the path
+below the landing folder, folders included) and, per
 table, loads the newest one (ties broken by path) with the fail-fast CSV
 reader, replacing the table atomically; older files of the same batch are
 superseded. Data never passes through the driver: only file names do, and
@@ -21,7 +22,15 @@ ARRIVAL_SCHEMA = ("path STRING, table_name STRING, outcome STRING, rows_loaded B
                   "detail STRING")
 
 
-def load_arrivals(files: DataFrame, batch_id: int, database: str, root: str) -> None:
+def _relative(path: str, landing: str) -> str:
+    """The file's name below the landing folder, folders included."""
+    base = landing.removeprefix("file:").rstrip("/") + "/"
+    at = path.find(base)
+    return path[at + len(base):] if at >= 0 else path.rsplit("/", 1)[-1]
+
+
+def load_arrivals(files: DataFrame, batch_id: int, database: str, root: str,
+                  landing: str) -> None:
     spark = files.sparkSession
     attempt = new_attempt()
     landed = sorted(((r.modificationTime, r.path) for r in
@@ -29,7 +38,7 @@ def load_arrivals(files: DataFrame, batch_id: int, database: str, root: str) ->
     newest: dict[str, str] = {}
     outcomes = []
     for _, path in landed:
-        table = _route_name(path.rsplit("/", 1)[-1])
+        table = _route_name(_relative(path, landing))
         if table is None:
             outcomes.append((path, None, "unknown_file_type", None, None))
         elif table in newest:
@@ -56,7 +65,7 @@ def start_csv_arrival_stream(spark: SparkSession, landing: str, database: str, r
              .option("recursiveFileLookup", "true")
              .load(landing).select("path", "modificationTime"))
     writer = (files.writeStream
-              .foreachBatch(lambda df, bid: load_arrivals(df, bid, database, root))
+              .foreachBatch(lambda df, bid: load_arrivals(df, bid, database, root, landing))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
