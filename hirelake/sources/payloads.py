@@ -53,15 +53,16 @@ def body_is_falsy(v: Column, body: Column) -> Column:
     """True when the body is missing, not JSON, or a JSON value Python treats
     as false: null, false, 0, '', [] or {}.
 
-    Only short bodies can be such a value, so the canonical text of the
-    value is built for those alone.
+    Only bodies that are short once white space is removed can be such a
+    value, so the canonical text of the value is built for those alone.
     """
     text = F.to_json(v)
     zero = (~text.startswith('"') & ~text.isin("true", "false", "null")
             & (F.try_variant_get(v, "$", "double") == 0))
     short_falsy = F.coalesce(text.isin(*FALSY_JSON) | zero, F.lit(False))
     return (v.isNull()
-            | F.when(F.length(F.trim(body)) <= SHORT_BODY, short_falsy).otherwise(F.lit(False)))
+            | F.when(F.length(F.regexp_replace(body, r"\s+", "")) <= SHORT_BODY, short_falsy)
+            .otherwise(F.lit(False)))
 
 
 def parse_bodies(requests: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:

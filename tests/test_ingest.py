@@ -240,3 +240,15 @@ def test_payload_sizes_and_late_hires_match_brute_force(spark):
     got_late = {(r.request_id, r.entity, r.pos): (r.id, r.hire_ts, r.lag_days)
                 for r in ingest.late_api_hires(requests).collect()}
     assert got_late == want_late
+
+
+def test_padded_empty_body_is_invalid(spark):
+    import datetime as dt
+    reqs = spark.createDataFrame(
+        [(1, "c", dt.datetime(2022, 1, 1), "{" + " " * 200 + "}"),
+         (2, "c", dt.datetime(2022, 1, 1), "\n[ ]\n"),
+         (3, "c", dt.datetime(2022, 1, 1), " 0.0 "),
+         (4, "c", dt.datetime(2022, 1, 1), '"false"')],
+        "request_id bigint, caller string, received_at timestamp, body string")
+    got = {r.request_id: r.status for r in ingest.ingest_summary(reqs).collect()}
+    assert got == {1: 400, 2: 400, 3: 400, 4: 200}
