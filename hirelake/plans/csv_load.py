@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from hirelake.sources.csv_lines import (parse_lines, read_csv_file, route, routed_lines,
                                         typed_rows)
+from hirelake.functions.timeutil import utc_month
 from hirelake.sources.tables import read_table
 from hirelake.specs import HIRED_EMPLOYEES, TABLES
 
@@ -210,20 +211,37 @@ def _bag_fingerprints(rows: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n"), F.sum(h1).alias("s1"), F.sum(h2).alias("s2")))
 
 
+def with_previous_load(loads: DataFrame) -> DataFrame:
+    """Add ``prev_request_id``, the load run just before each one.
+
+    Predecessors are found in two levels so that no task orders all loads:
+    within each UTC month of requested_at, and across months from one row
+    per month (its last load), which stays small however many loads there
+    are.
+    """
+    key = F.struct("requested_at", "request_id")
+    monthly = loads.withColumn("_month", utc_month(F.col("requested_at")))
+    in_month = Window.partitionBy("_month").orderBy(*RUN_ORDER)
+    monthly = monthly.withColumn("_prev", F.lag("request_id").over(in_month))
+    last = (monthly.groupBy("_month").agg(F.max_by("request_id", key).alias("_last")))
+    across = Window.orderBy("_month")
+    last = last.withColumn("_prev_month_last", F.lag("_last").over(across))
+    return (monthly.join(last.select("_month", "_prev_month_last"), "_month")
+            .withColumn("prev_request_id", F.coalesce(F.col("_prev"), F.col("_prev_month_last")))
+            .drop("_month", "_prev", "_prev_month_last"))
+
+
 def csv_load_changes(load_requests: DataFrame, upload_lines: DataFrame) -> DataFrame:
     """For each successful replace of hired_employees, ids added, removed,
     changed and unchanged versus the previous successful replace.
 
-    The requests are a small control table (the gateway allows two per
-    minute), so ordering them with a global window is cheap; the file rows
-    themselves are only aggregated and joined by (request, id).
+    Each load's predecessor is found by :func:`with_previous_load`; the file
+    rows themselves are only aggregated and joined by (request, id).
     """
     outcomes = load_outcomes(load_requests, upload_lines)
     loads = outcomes.where((F.col("outcome") == "loaded")
                            & (F.col("table_id") == HIRED_EMPLOYEES.name))
-    order = Window.orderBy(*RUN_ORDER)
-    loads = (loads.select("request_id", "file_name", "requested_at")
-             .withColumn("prev_request_id", F.lag("request_id").over(order)))
+    loads = with_previous_load(loads.select("request_id", "file_name", "requested_at"))
     files = loads.select("file_name").distinct()
     lines = upload_lines.join(files, "file_name", "left_semi")
     rows = typed_rows(routed_lines(lines), HIRED_EMPLOYEES.name)
