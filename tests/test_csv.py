@@ -66,7 +66,9 @@ def parse_py(line, line_no, schema):
     return "ok", fields
 
 
-CASES = [  # (line, expected status, expected fields) under the jobs schema
+# Made-up uploaded lines: (line, expected status, expected fields) under the
+# jobs schema.
+CASES = [
     ("1;", "ok", ["1", None]),
     (";x", "ok", [None, "x"]),
     ('2;""', "ok", ["2", ""]),
@@ -95,6 +97,7 @@ def test_line_cases(spark):
 
 
 def test_bom_on_first_line_only(spark):
+    # Made-up lines of one file, each starting with a byte order mark.
     rows = [("jobs.csv", 1, "﻿1;a"), ("jobs.csv", 2, "﻿2;b")]
     df = spark.createDataFrame(rows, "file_name string, line_no long, line string")
     got = {r.line_no: (r.status, r.fields) for r in csv_load.csv_parse_lines(df).collect()}

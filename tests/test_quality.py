@@ -81,6 +81,7 @@ def test_column_profile_counts(spark):
 
 
 def test_dimension_conflicts(spark):
+    # Made-up dimension rows with a repeated id and spelling variants.
     d = spark.createDataFrame([(1, "Sales"), (1, None), (2, "sales "), (3, "X"), (None, "Sales")],
                               "id bigint, department string")
     j = spark.createDataFrame([(1, "A")], "id bigint, job string")

@@ -16,6 +16,7 @@ def test_traffic_matches_reference_sql(spark, scale, name):
 
 
 def test_sessions_across_midnight_and_exact_gap(spark):
+    # Made-up calls from two callers, one call delivered twice.
     t = dt.datetime(2021, 1, 1, 23, 50)
     rows = [("a", 1, t), ("a", 2, t + dt.timedelta(minutes=30)),           # exactly 30: same
             ("a", 3, t + dt.timedelta(minutes=60, seconds=1)),             # 30m01s: new

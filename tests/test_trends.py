@@ -39,6 +39,7 @@ def test_approx_distinct_within_bounds(spark):
 
 
 def test_longest_gap_spans_days(spark):
+    # Made-up hires of two departments; the longest gap spans two days.
     rows = [(1, "a", "2021-01-01T10:00:00Z", 5, 1), (2, "b", "2021-01-01T11:00:00Z", 5, 1),
             (3, "c", "2021-01-04T09:00:00Z", 5, 1), (4, "d", "2021-01-04T09:00:00Z", 5, 1),
             (5, "e", "2021-01-06T09:00:00Z", 5, 1), (6, "f", "2021-01-01T00:00:00Z", 6, 1)]
