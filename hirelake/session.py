@@ -59,7 +59,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     session runs in local mode (one machine, so a local folder is shared by
     every task) is a fresh folder created and set.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) can only
+        # name the folder in their settings.
+        root = spark.conf.get(CHECKPOINT_CONF, None)
+        if not root:
+            raise RuntimeError(f"{CHECKPOINT_CONF} is not set") from None
+        return root
     root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
