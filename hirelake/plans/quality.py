@@ -283,3 +283,22 @@ WITH c AS (
   FROM hired_employees)
 SELECT format_class, count(*) AS rows, count(DISTINCT datetime) AS distinct_values
 FROM c GROUP BY format_class"""
+
+DIMENSION_CONFLICTS_SQL = r"""
+WITH dims AS (
+  SELECT 'departments' AS table_name, id, department AS label FROM departments
+  UNION ALL SELECT 'jobs', id, job FROM jobs),
+normed AS (
+  SELECT *, lower(regexp_replace(regexp_replace(nfc_normalize(label), '^\s+|\s+$', '', 'g'),
+                                 '\s+', ' ', 'g')) AS norm FROM dims)
+SELECT table_name, 'id' AS kind, CAST(id AS VARCHAR) AS key_value, count(*) AS rows,
+       CASE WHEN count(*) FILTER (WHERE label IS NULL) > 0
+            THEN list_prepend(NULL, list_sort(list_distinct(list(label) FILTER (WHERE label IS NOT NULL))))
+            ELSE list_sort(list_distinct(list(label))) END AS labels
+FROM dims WHERE id IS NOT NULL GROUP BY table_name, id HAVING count(*) > 1
+UNION ALL
+SELECT table_name, 'name', norm, count(*),
+       list_transform(list_sort(list_distinct(list(id) FILTER (WHERE id IS NOT NULL))),
+                      lambda x: CAST(x AS VARCHAR))
+FROM normed WHERE norm IS NOT NULL AND norm <> ''
+GROUP BY table_name, norm HAVING count(DISTINCT id) > 1"""

@@ -45,7 +45,9 @@ def test_iso_to_timestamp(spark):
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", ["iso_datetime_check", "orphan_references",
-                                  "duplicate_employee_ids", "dedup_hired_employees"])
+                                  "duplicate_employee_ids", "dedup_hired_employees",
+                                  "dimension_conflicts", "stored_rows_validation",
+                                  "hire_time_formats"])
 def test_quality_matches_reference_sql(spark, scale, name):
     folder = data_dir(scale)
     df = getattr(quality, f"run_{name}")(spark, folder)
