@@ -302,3 +302,30 @@ SELECT table_name, 'name', norm, count(*),
                       lambda x: CAST(x AS VARCHAR))
 FROM normed WHERE norm IS NOT NULL AND norm <> ''
 GROUP BY table_name, norm HAVING count(DISTINCT id) > 1"""
+
+# Columns of the profiled tables and whether each holds text.
+PROFILED_COLUMNS = {
+    "departments": [("id", False), ("department", True)],
+    "jobs": [("id", False), ("job", True)],
+    "hired_employees": [("id", False), ("name", True), ("datetime", True),
+                        ("department_id", False), ("job_id", False)],
+    "insert_requests": [("request_id", False), ("caller", True), ("received_at", False),
+                        ("body", True)],
+    "load_requests": [("request_id", False), ("caller", True), ("requested_at", False),
+                      ("file_name", True), ("table_id", True)],
+    "upload_lines": [("file_name", True), ("line_no", False), ("line", True)],
+    "backup_objects": [("path", True), ("created", False), ("size_bytes", False)],
+}
+
+
+def _profile_sql(table: str, column: str, text: bool) -> str:
+    empty = f"count(*) FILTER (WHERE {column} = '')" if text else "NULL::BIGINT"
+    padded = (f"count(*) FILTER (WHERE regexp_matches({column}, '^\\s|\\s$'))" if text
+              else "NULL::BIGINT")
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS rows, "
+            f"count(*) - count({column}) AS nulls, count(DISTINCT {column}) AS distinct_values, "
+            f"{empty} AS empty, {padded} AS padded FROM {table}")
+
+
+COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    _profile_sql(t, c, text) for t, cols in PROFILED_COLUMNS.items() for c, text in cols)

@@ -47,7 +47,7 @@ def test_iso_to_timestamp(spark):
 @pytest.mark.parametrize("name", ["iso_datetime_check", "orphan_references",
                                   "duplicate_employee_ids", "dedup_hired_employees",
                                   "dimension_conflicts", "stored_rows_validation",
-                                  "hire_time_formats"])
+                                  "hire_time_formats", "column_profile"])
 def test_quality_matches_reference_sql(spark, scale, name):
     folder = data_dir(scale)
     df = getattr(quality, f"run_{name}")(spark, folder)
