@@ -1,0 +1,15 @@
+"""Intermediate tables in the folder that all executors share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from hirelake.session import new_work_dir
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """`df` written once as Parquet under the shared checkpoint folder and read
+    back: later steps neither compute it again nor lose it with an executor."""
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
