@@ -43,3 +43,36 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         if moved == 0:
             return labels
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+
+
+def linked_groups(links: DataFrame) -> DataFrame:
+    """(node, label) for every node of `links`, whose two columns name the ends of each
+    link; ``label`` is the smallest node of its component.
+
+    Large-star and small-star steps alternate: nodes link to the smallest
+    neighbour instead of to each other. Each round roughly halves the length
+    of chains, so the number of rounds grows with its logarithm. A round has a few
+    times as many rows as there are links at most, and is checkpointed.
+    """
+    checkpoint_root(links.sparkSession)
+    a, b = (F.col(c) for c in links.columns)
+    edges = (links.where(a != b).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
+             .distinct().checkpoint())
+    state = None
+    while True:
+        both = edges.unionAll(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
+        smallest = both.groupBy("high").agg(F.min("low").alias("m"))
+        wide = (edges.select(F.col("low").alias("node"), F.col("high").alias("other"))
+                .join(smallest.select(F.col("high").alias("node"), F.least("high", "m").alias("m")), "node")
+                .select(F.col("other").alias("high"), F.col("m").alias("low")).distinct())
+        lowest = wide.groupBy("high").agg(F.min("low").alias("m"))
+        edges = (wide.join(lowest, "high").where(F.col("low") != F.col("m"))
+                 .select(F.col("low").alias("high"), F.col("m").alias("low"))
+                 .unionAll(lowest.select("high", F.col("m").alias("low"))).distinct().checkpoint())
+        found = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low"))).first()
+        if found == state:
+            break
+        state = found
+    roots = edges.select(F.col("low").alias("node")).distinct()
+    return (edges.select(F.col("high").alias("node"), F.col("low").alias("label"))
+            .unionAll(roots.select("node", F.col("node").alias("label"))))
