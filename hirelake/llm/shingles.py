@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 16
 """Texts are hashed in blocks of about this size, so that the work arrays stay in the CPU cache."""
@@ -101,3 +102,30 @@ def text_bytes(column: pa.Array) -> Iterator[np.ndarray]:
     values = np.frombuffer(data, np.uint8) if data else np.empty(0, np.uint8)
     for a, b in zip(ends[:-1].tolist(), ends[1:].tolist()):
         yield values[a:b]
+
+
+BATCH_BYTES = 1 << 21
+
+
+def batched_words(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Word hashes of several texts at a time: the row of the first text, all their
+    words in order, and where each text's words start (one more entry at the end)."""
+    empty, gap = (pa.scalar(x, pa.large_string()) for x in ("", "\n"))
+    column = pc.binary_join_element_wise(column.cast(pa.large_string()).fill_null(empty), empty, gap)
+    _, offsets, data = column.buffers()
+    ends = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
+    row = 0
+    while row < len(column):
+        last = max(row + 1, int(np.searchsorted(ends, ends[row] + BATCH_BYTES, side="right")) - 1)
+        words, starts, _ = hash_words(np.frombuffer(data, np.uint8)[ends[row] : ends[last]])
+        yield row, words, np.searchsorted(starts, ends[row : last + 1] - ends[row])
+        row = last
+
+
+def batched_shingles(column: pa.Array, size: int) -> Iterator[np.ndarray]:
+    """For each text, the hash of each run of `size` words, repeats included; all words
+    as one run if there are fewer, nothing without words."""
+    for _, words, cuts in batched_words(column):
+        windows = hash_windows(words, size) if len(words) >= size else words[:0]
+        for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+            yield windows[a : b - size + 1] if b - a >= size else hash_windows(words[a:b], size)
