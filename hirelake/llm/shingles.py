@@ -106,10 +106,23 @@ def text_bytes(column: pa.Array) -> Iterator[np.ndarray]:
 
 BATCH_BYTES = 1 << 21
 
+_PLAIN = np.arange(256, dtype=np.uint8)
+_PLAIN[[b for b in range(128) if not chr(b).isalnum()]] = 32
 
-def batched_words(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Word hashes of several texts at a time: the row of the first text, all their
-    words in order, and where each text's words start (one more entry at the end)."""
+
+def plain_bytes(data: np.ndarray) -> np.ndarray:
+    """A copy of UTF-8 bytes with ASCII punctuation as spaces, so that words are runs of
+    letters and digits, and accented Latin-1 capitals as small letters."""
+    plain = _PLAIN[data]
+    accented = np.flatnonzero(data[:-1] == 0xC3) + 1
+    second = plain[accented]
+    plain[accented] = np.where((second >= 0x80) & (second <= 0x9E) & (second != 0x97), second + np.uint8(32), second)
+    return plain
+
+
+def batched_bytes(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Several texts at a time, a line feed after each: the row of the first, their bytes,
+    and where each starts (one more entry at the end)."""
     empty, gap = (pa.scalar(x, pa.large_string()) for x in ("", "\n"))
     column = pc.binary_join_element_wise(column.cast(pa.large_string()).fill_null(empty), empty, gap)
     _, offsets, data = column.buffers()
@@ -117,15 +130,16 @@ def batched_words(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarra
     row = 0
     while row < len(column):
         last = max(row + 1, int(np.searchsorted(ends, ends[row] + BATCH_BYTES, side="right")) - 1)
-        words, starts, _ = hash_words(np.frombuffer(data, np.uint8)[ends[row] : ends[last]])
-        yield row, words, np.searchsorted(starts, ends[row : last + 1] - ends[row])
+        yield row, np.frombuffer(data, np.uint8)[ends[row] : ends[last]], ends[row : last + 1] - ends[row]
         row = last
 
 
 def batched_shingles(column: pa.Array, size: int) -> Iterator[np.ndarray]:
     """For each text, the hash of each run of `size` words, repeats included; all words
     as one run if there are fewer, nothing without words."""
-    for _, words, cuts in batched_words(column):
+    for _, data, ends in batched_bytes(column):
+        words, starts, _ = hash_words(data)
+        cuts = np.searchsorted(starts, ends)
         windows = hash_windows(words, size) if len(words) >= size else words[:0]
         for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
             yield windows[a : b - size + 1] if b - a >= size else hash_windows(words[a:b], size)
