@@ -139,6 +139,15 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
             .select("best.doc_id", "best.item_id", "best.covered", "best.reworded"))
 
 
+def drop_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of `documents`, all columns, without those that repeat an item. A leak lies in
+    the text alone, so texts are matched by hash, whatever their doc_id."""
+    digest = F.xxhash64(F.col("text").cast("string"))
+    leaks = find_leaks(documents.select(digest.alias("doc_id"), "text"), benchmark)
+    rows = documents.select(F.struct("*").alias("kept_row"), digest.alias("digest"))
+    return rows.join(leaks.select(F.col("doc_id").alias("digest")).distinct(), "digest", "left_anti").select("kept_row.*")
+
+
 def run_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Items of `benchmark` found in `documents`."""
     return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
