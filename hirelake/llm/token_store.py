@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from hirelake.llm.huffman import Codebook, code_lengths
 from hirelake.llm.shingles import text_bytes
 from hirelake.llm.storage import written
-from hirelake.llm.tokens import broadcast_tokenizer, ids_crc32, word_encoder
+from hirelake.llm.tokens import broadcast_tokenizer, id_type, ids_crc32, word_encoder
 from hirelake.session import new_work_dir
 from hirelake.sources.tables import read_table
 
@@ -42,7 +42,7 @@ BLOCKS = ("part int, part_start bigint, n_ids bigint, doc_ids array<bigint>, len
 
 def encode_documents(documents: DataFrame, end_id: int, tokenizer: str | None = None) -> DataFrame:
     """(doc_id, n_tokens, ids, ids_crc32) per row of `documents`: the ids of the whole
-    text, then `end_id`. A null or empty text has the end id alone."""
+    text, then `end_id`, as integers of `id_type`. A null or empty text has the end id alone."""
     definition = broadcast_tokenizer(documents.sparkSession, tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,29 +52,33 @@ def encode_documents(documents: DataFrame, end_id: int, tokenizer: str | None =
                      for text in text_bytes(batch["text"])]
             yield pa.record_batch({
                 "doc_id": batch["doc_id"], "n_tokens": pa.array(map(len, texts), pa.int64()),
-                "ids": pa.array([x.astype("<u4").tobytes() for x in texts], pa.binary()),
+                "ids": pa.array([x.tobytes() for x in texts], pa.binary()),
                 "ids_crc32": pa.array(map(ids_crc32, texts), pa.int64())})
 
     return documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(encode, TOKENS)
 
 
-def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(0, np.int64)
-    for batch in batches:
-        for ids in batch["ids"]:
-            counts = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(total))
+def _counter(kind: str):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0, np.int64)
+        for batch in batches:
+            ids = np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in batch["ids"]] or [np.empty(0, kind)])
+            counts = np.bincount(ids, minlength=len(total))
             counts[: len(total)] += total
             total = counts
-    used = np.flatnonzero(total)
-    yield pa.record_batch({"id": pa.array(used, pa.int64()), "n": pa.array(total[used], pa.int64())})
+        used = np.flatnonzero(total)
+        yield pa.record_batch({"id": pa.array(used, pa.int64()), "n": pa.array(total[used], pa.int64())})
+
+    return count
 
 
 def write_store(documents: DataFrame, path: str, end_id: int, tokenizer: str | None = None) -> None:
     """Encode every text of `documents` and write them as a store at `path`."""
     spark = documents.sparkSession
+    kind = id_type(tokenizer)
     tokens = written(encode_documents(documents, end_id, tokenizer), "token-ids")
     # One row for each id in use: as many as the vocabulary has, whatever the corpus.
-    counted = tokens.select("ids").mapInArrow(_count_ids, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).collect()
+    counted = tokens.select("ids").mapInArrow(_counter(kind), "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).collect()
     counts = np.zeros(max((r.id for r in counted), default=0) + 1, np.int64)
     for row in counted:
         counts[row.id] = row.n
@@ -99,7 +103,7 @@ def write_store(documents: DataFrame, path: str, end_id: int, tokenizer: str | N
         held = 0
         for batch in batches:
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), batch["ids"]):
-                waiting.append((doc_id, np.frombuffer(ids.as_buffer(), "<u4")))
+                waiting.append((doc_id, np.frombuffer(ids.as_buffer(), kind)))
                 held += len(waiting[-1][1])
                 if held >= BLOCK_IDS:
                     yield block()

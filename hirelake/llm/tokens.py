@@ -39,6 +39,12 @@ def broadcast_tokenizer(spark: SparkSession, path: str | None = None) -> Broadca
         return spark.sparkContext.broadcast(file.read())
 
 
+def id_type(path: str | None = None) -> str:
+    """The numpy type of the ids that `WordEncoder` gives: two bytes if they suffice."""
+    with open(tokenizer_path(path), encoding="utf-8") as file:
+        return WordEncoder(file.read()).dtype.str
+
+
 def _byte_letters() -> list[str]:
     """The printable character that stands for each byte in byte-level
     vocabularies: itself if printable, else the next free one from U+0100."""
