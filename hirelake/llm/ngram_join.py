@@ -250,7 +250,7 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
 def _block_links(table: pa.Table) -> pa.Table:
     """A spanning forest of the links among the sets of two blocks."""
     nodes = table["node"].to_numpy()
-    sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["keys"]]
+    sets = [unpack_keys(x) for x in table["keys"]]
     sizes = np.array([len(x) for x in sets])
     near = linked(overlaps(sets), sizes[:, None], sizes[None, :])
     np.fill_diagonal(near, True)
@@ -265,11 +265,23 @@ def _block_links(table: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(nodes[moved]), "b": pa.array(nodes[label[moved]])})
 
 
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Five bytes of each shingle, enough to tell the shingles of a few thousand sets apart."""
+    return mix(keys).view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
+
+
+def unpack_keys(packed: pa.Scalar) -> np.ndarray:
+    data = np.frombuffer(packed.as_buffer(), np.uint8).reshape(-1, 5)
+    keys = np.zeros((len(data), 8), np.uint8)
+    keys[:, :5] = data
+    return keys.view(np.uint64).reshape(-1)
+
+
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         good = np.zeros(batch.num_rows, bool)
         for i, (x, y) in enumerate(zip(batch["keys"], batch["other_keys"])):
-            x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
+            x, y = unpack_keys(x), unpack_keys(y)
             both = np.concatenate([x, y])
             both.sort(kind="stable")
             good[i] = linked(int((both[1:] == both[:-1]).sum()), len(x), len(y))
@@ -293,36 +305,49 @@ def _sets_of(documents: DataFrame, nodes: DataFrame, levels) -> DataFrame:
                 keys = shingle_set(windows, levels.value)
                 at = mark(keys) % (1 << FILTER_BITS)
                 if len(keys) and shared.value[at >> 5] >> (at & 31) & 1:
-                    found.setdefault(digest(keys), keys.tobytes())
+                    found.setdefault(digest(keys), pack_keys(keys))
             yield pa.record_batch({"digest": pa.array(list(found), pa.binary()), "keys": pa.array(list(found.values()), pa.binary())})
 
     sets = documents.select(F.col("text").cast("string").alias("text")).mapInArrow(rebuild, "digest binary, keys binary")
-    return nodes.join(sets, "digest").select("node", "keys").dropDuplicates(["node"])
+    return nodes.join(sets.dropDuplicates(["digest"]), "digest").select("node", "keys")
+
+
+def _within(clusters: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links among the sets of each cluster (node, label), two blocks at a time."""
+    sizes = clusters.groupBy("label").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    return (clusters.join(sizes, "label").join(sets, "node")
+            .select("label", block.alias("i"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("j"), "node", "keys")
+            .withColumns({"i": F.least("i", "j"), "j": F.greatest("i", "j")})
+            .groupBy("label", "i", "j").applyInArrow(_block_links, "a bigint, b bigint"))
 
 
 def _links(documents: DataFrame, lists: DataFrame, nodes: DataFrame, levels) -> DataFrame:
     """Links (a, b) between nodes that connect all sets connected by similarity."""
     own = F.col("row_id").alias("node")
-    met = written(lists.select(F.explode("lists").alias("list"), own, "n_shingles").withColumnRenamed("n_shingles", "n")
+    met = written(lists.select(F.explode("lists").alias("list"), own, F.col("n_shingles").alias("n"))
                   .repartition("list").sortWithinPartitions("list", "node")
-                  .mapInArrow(_partners, "a bigint, b bigint, far boolean"), "partners")
+                  .mapInArrow(_partners, "a bigint, b bigint, far boolean").distinct(), "partners")
     # A common shingle is a negative node, so no task ever holds its documents.
     hubs = lists.select(F.col("row_id").alias("a"), F.explode("hubs").alias("b")).withColumn("b", F.col("b").bitwiseOR(F.lit(-(1 << 63))))
-    clusters = linked_groups(met.where("far").select("a", "b").unionAll(hubs)).where("node >= 0")
-    pairs = met.where("not far").select("a", "b").distinct()
-    needed = pairs.select(F.col("a").alias("node")).unionAll(pairs.select("b")).unionAll(clusters.select("node")).distinct()
-    sets = written(_sets_of(documents, written(nodes.join(needed, "node"), "needed-sets"), levels), "shingle-sets")
-
-    close = (pairs.join(sets.withColumnRenamed("node", "a"), "a")
+    far = met.where("far").select("a", "b").unionAll(hubs)
+    families = written(linked_groups(met.select("a", "b").unionAll(hubs)).where("node >= 0"), "families")
+    sets = written(_sets_of(documents, written(nodes.join(families.select("node"), "node"), "needed-sets"), levels), "shingle-sets")
+
+    # A family that fits one block is compared there, each set read once.
+    sizes = families.groupBy("label").count()
+    links = _within(families.join(sizes.where(F.col("count") <= BLOCK_SETS).select("label"), "label", "left_semi"), sets)
+    large = families.join(sizes.where(F.col("count") > BLOCK_SETS).select("label"), "label", "left_semi").select(F.col("node").alias("a"))
+    if large.isEmpty():
+        return links
+    # Larger ones may be long chains of chance meetings: only their dense parts are
+    # compared in blocks, the rest pair by pair.
+    clusters = linked_groups(far.join(large, "a", "left_semi")).where("node >= 0")
+    close = (met.where("not far").select("a", "b").join(large, "a", "left_semi")
+             .join(sets.withColumnRenamed("node", "a"), "a")
              .join(sets.select(F.col("node").alias("b"), F.col("keys").alias("other_keys")), "b")
              .mapInArrow(_verified, "a bigint, b bigint"))
-    sizes = clusters.groupBy("label").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    within = (clusters.join(sizes, "label").join(sets, "node")
-              .select("label", block.alias("i"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("j"), "node", "keys")
-              .withColumns({"i": F.least("i", "j"), "j": F.greatest("i", "j")})
-              .groupBy("label", "i", "j").applyInArrow(_block_links, "a bigint, b bigint"))
-    return close.unionAll(within)
+    return links.unionAll(close).unionAll(_within(clusters, sets))
 
 
 def _grouped(documents: DataFrame, keep: Column) -> tuple[DataFrame, DataFrame]:
