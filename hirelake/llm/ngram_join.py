@@ -289,7 +289,7 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets_of(documents: DataFrame, nodes: DataFrame, levels) -> DataFrame:
-    """(node, keys) for `nodes` (node, digest, mark), from their texts. A bit filter of fixed
+    """`nodes` with their `keys`, from the texts, in place of digest and mark. A bit filter of fixed
     size on the marks passes over most other documents before any row moves."""
     bit = F.col("mark") % F.lit(1 << FILTER_BITS)
     words = nodes.select(bit.alias("bit")).groupBy(F.shiftright("bit", 5).alias("word")).agg(
@@ -309,19 +309,23 @@ def _sets_of(documents: DataFrame, nodes: DataFrame, levels) -> DataFrame:
             yield pa.record_batch({"digest": pa.array(list(found), pa.binary()), "keys": pa.array(list(found.values()), pa.binary())})
 
     sets = documents.select(F.col("text").cast("string").alias("text")).mapInArrow(rebuild, "digest binary, keys binary")
-    return nodes.join(sets.dropDuplicates(["digest"]), "digest").select("node", "keys")
+    return nodes.join(sets.dropDuplicates(["digest"]), "digest").drop("digest", "mark")
 
 
-def _within(clusters: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links among the sets of each cluster (node, label), two blocks at a time."""
-    sizes = clusters.groupBy("label").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    return (clusters.join(sizes, "label").join(sets, "node")
-            .select("label", block.alias("i"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("j"), "node", "keys")
+def _within(sets: DataFrame) -> DataFrame:
+    """Links among the sets (node, label, members, keys) of each label, two blocks at a time."""
+    blocks = F.ceil(F.col("members") / BLOCK_SETS).cast("int")
+    block = F.pmod(F.xxhash64("node"), blocks).cast("int")
+    return (sets.select("label", block.alias("i"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("j"), "node", "keys")
             .withColumns({"i": F.least("i", "j"), "j": F.greatest("i", "j")})
             .groupBy("label", "i", "j").applyInArrow(_block_links, "a bigint, b bigint"))
 
 
+def _with_members(groups: DataFrame) -> DataFrame:
+    """(node, label) with the number of nodes of the label."""
+    return groups.join(groups.groupBy("label").agg(F.count(F.lit(1)).alias("members")), "label")
+
+
 def _links(documents: DataFrame, lists: DataFrame, nodes: DataFrame, levels) -> DataFrame:
     """Links (a, b) between nodes that connect all sets connected by similarity."""
     own = F.col("row_id").alias("node")
@@ -329,25 +333,27 @@ def _links(documents: DataFrame, lists: DataFrame, nodes: DataFrame, levels) ->
                   .repartition("list").sortWithinPartitions("list", "node")
                   .mapInArrow(_partners, "a bigint, b bigint, far boolean").distinct(), "partners")
     # A common shingle is a negative node, so no task ever holds its documents.
-    hubs = lists.select(F.col("row_id").alias("a"), F.explode("hubs").alias("b")).withColumn("b", F.col("b").bitwiseOR(F.lit(-(1 << 63))))
-    far = met.where("far").select("a", "b").unionAll(hubs)
-    families = written(linked_groups(met.select("a", "b").unionAll(hubs)).where("node >= 0"), "families")
-    sets = written(_sets_of(documents, written(nodes.join(families.select("node"), "node"), "needed-sets"), levels), "shingle-sets")
+    hubs = written(lists.select(F.col("row_id").alias("a"), F.explode("hubs").alias("b"))
+                   .withColumn("b", F.col("b").bitwiseOR(F.lit(-(1 << 63)))), "hubs")
+    families = _with_members(linked_groups(met.select("a", "b").unionAll(hubs)).where("node >= 0"))
+    needed = written(nodes.join(families, "node"), "needed-sets")
+    sets = written(_sets_of(documents, needed, levels), "shingle-sets")
 
     # A family that fits one block is compared there, each set read once.
-    sizes = families.groupBy("label").count()
-    links = _within(families.join(sizes.where(F.col("count") <= BLOCK_SETS).select("label"), "label", "left_semi"), sets)
-    large = families.join(sizes.where(F.col("count") > BLOCK_SETS).select("label"), "label", "left_semi").select(F.col("node").alias("a"))
+    links = _within(sets.where(F.col("members") <= BLOCK_SETS))
+    large = needed.where(F.col("members") > BLOCK_SETS).select(F.col("node").alias("a"))
     if large.isEmpty():
         return links
     # Larger ones may be long chains of chance meetings: only their dense parts are
     # compared in blocks, the rest pair by pair.
-    clusters = linked_groups(far.join(large, "a", "left_semi")).where("node >= 0")
+    far = met.where("far").select("a", "b").unionAll(hubs).join(large, "a", "left_semi")
+    clusters = _with_members(linked_groups(far).where("node >= 0"))
+    keys = sets.where(F.col("members") > BLOCK_SETS).select("node", "keys")
     close = (met.where("not far").select("a", "b").join(large, "a", "left_semi")
-             .join(sets.withColumnRenamed("node", "a"), "a")
-             .join(sets.select(F.col("node").alias("b"), F.col("keys").alias("other_keys")), "b")
+             .join(keys.withColumnRenamed("node", "a"), "a")
+             .join(keys.select(F.col("node").alias("b"), F.col("keys").alias("other_keys")), "b")
              .mapInArrow(_verified, "a bigint, b bigint"))
-    return links.unionAll(close).unionAll(_within(clusters, sets))
+    return links.unionAll(close).unionAll(_within(clusters.join(keys, "node")))
 
 
 def _grouped(documents: DataFrame, keep: Column) -> tuple[DataFrame, DataFrame]:
