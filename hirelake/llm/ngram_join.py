@@ -332,9 +332,12 @@ def _links(documents: DataFrame, lists: DataFrame, nodes: DataFrame, levels) ->
     met = written(lists.select(F.explode("lists").alias("list"), own, F.col("n_shingles").alias("n"))
                   .repartition("list").sortWithinPartitions("list", "node")
                   .mapInArrow(_partners, "a bigint, b bigint, far boolean").distinct(), "partners")
-    # A common shingle is a negative node, so no task ever holds its documents.
-    hubs = written(lists.select(F.col("row_id").alias("a"), F.explode("hubs").alias("b"))
-                   .withColumn("b", F.col("b").bitwiseOR(F.lit(-(1 << 63)))), "hubs")
+    # A common shingle is a negative node, so no task ever holds its documents. Each set
+    # links to the first of its own; near copies then repeat the links from there to the others.
+    hub = lambda key: key.bitwiseOR(F.lit(-(1 << 63)))
+    common = lists.where(F.size("hubs") > 0).select("row_id", F.transform("hubs", hub).alias("hubs"))
+    hubs = written(common.select(F.col("row_id").alias("a"), F.array_min("hubs").alias("b"))
+                   .unionAll(common.select(F.array_min("hubs").alias("a"), F.explode("hubs").alias("b")).distinct()), "hubs")
     families = _with_members(linked_groups(met.select("a", "b").unionAll(hubs)).where("node >= 0"))
     needed = written(nodes.join(families, "node"), "needed-sets")
     sets = written(_sets_of(documents, needed, levels), "shingle-sets")
@@ -346,7 +349,7 @@ def _links(documents: DataFrame, lists: DataFrame, nodes: DataFrame, levels) ->
         return links
     # Larger ones may be long chains of chance meetings: only their dense parts are
     # compared in blocks, the rest pair by pair.
-    far = met.where("far").select("a", "b").unionAll(hubs).join(large, "a", "left_semi")
+    far = met.where("far").select("a", "b").unionAll(hubs.where("a >= 0")).join(large, "a", "left_semi").unionAll(hubs.where("a < 0"))
     clusters = _with_members(linked_groups(far).where("node >= 0"))
     keys = sets.where(F.col("members") > BLOCK_SETS).select("node", "keys")
     close = (met.where("not far").select("a", "b").join(large, "a", "left_semi")
