@@ -21,6 +21,7 @@ sketch only decides the order of shingles, on which the result does not depend.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -43,6 +44,7 @@ SCAN_COST = 2
 LONG_LIST = 16
 BLOCK_SETS = 1024
 FILTER_BITS = 24
+KEY_BYTES = 5
 
 _LEVEL_SHIFT = np.uint64(58)
 
@@ -267,13 +269,13 @@ def _block_links(table: pa.Table) -> pa.Table:
 
 def pack_keys(keys: np.ndarray) -> bytes:
     """Five bytes of each shingle, enough to tell the shingles of a few thousand sets apart."""
-    return mix(keys).view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
+    return mix(keys).view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES].tobytes()
 
 
 def unpack_keys(packed: pa.Scalar) -> np.ndarray:
-    data = np.frombuffer(packed.as_buffer(), np.uint8).reshape(-1, 5)
+    data = np.frombuffer(packed.as_buffer(), np.uint8).reshape(-1, KEY_BYTES)
     keys = np.zeros((len(data), 8), np.uint8)
-    keys[:, :5] = data
+    keys[:, :KEY_BYTES] = data
     return keys.view(np.uint64).reshape(-1)
 
 
@@ -312,13 +314,18 @@ def _sets_of(documents: DataFrame, nodes: DataFrame, levels) -> DataFrame:
     return nodes.join(sets.dropDuplicates(["digest"]), "digest").drop("digest", "mark")
 
 
-def _within(sets: DataFrame) -> DataFrame:
-    """Links among the sets (node, label, members, keys) of each label, two blocks at a time."""
-    blocks = F.ceil(F.col("members") / BLOCK_SETS).cast("int")
-    block = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    return (sets.select("label", block.alias("i"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("j"), "node", "keys")
+def _within_bands(sets: DataFrame) -> DataFrame:
+    """Links among the sets (node, label, keys) of each label. Partners' sizes differ by a
+    third at most, so a set meets only its own and the neighbouring band of sizes, in
+    blocks of which two are compared at a time."""
+    band = F.floor(F.log(F.octet_length("keys") / KEY_BYTES) / math.log(4 / 3)).cast("int")
+    banded = sets.select("label", F.explode(F.array(band - 1, band)).alias("band"), "node", "keys")
+    sizes = banded.groupBy("label", "band").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    return (banded.join(sizes, ["label", "band"])
+            .select("label", "band", block.alias("i"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("j"), "node", "keys")
             .withColumns({"i": F.least("i", "j"), "j": F.greatest("i", "j")})
-            .groupBy("label", "i", "j").applyInArrow(_block_links, "a bigint, b bigint"))
+            .groupBy("label", "band", "i", "j").applyInArrow(_block_links, "a bigint, b bigint"))
 
 
 def _with_members(groups: DataFrame) -> DataFrame:
@@ -343,20 +350,20 @@ def _links(documents: DataFrame, lists: DataFrame, nodes: DataFrame, levels) ->
     sets = written(_sets_of(documents, needed, levels), "shingle-sets")
 
     # A family that fits one block is compared there, each set read once.
-    links = _within(sets.where(F.col("members") <= BLOCK_SETS))
+    links = sets.where(F.col("members") <= BLOCK_SETS).select("label", "node", "keys").groupBy("label").applyInArrow(_block_links, "a bigint, b bigint")
     large = needed.where(F.col("members") > BLOCK_SETS).select(F.col("node").alias("a"))
     if large.isEmpty():
         return links
     # Larger ones may be long chains of chance meetings: only their dense parts are
     # compared in blocks, the rest pair by pair.
     far = met.where("far").select("a", "b").unionAll(hubs.where("a >= 0")).join(large, "a", "left_semi").unionAll(hubs.where("a < 0"))
-    clusters = _with_members(linked_groups(far).where("node >= 0"))
+    clusters = linked_groups(far).where("node >= 0")
     keys = sets.where(F.col("members") > BLOCK_SETS).select("node", "keys")
     close = (met.where("not far").select("a", "b").join(large, "a", "left_semi")
              .join(keys.withColumnRenamed("node", "a"), "a")
              .join(keys.select(F.col("node").alias("b"), F.col("keys").alias("other_keys")), "b")
              .mapInArrow(_verified, "a bigint, b bigint"))
-    return links.unionAll(close).unionAll(_within(clusters.join(keys, "node")))
+    return links.unionAll(close).unionAll(_within_bands(clusters.join(keys, "node")))
 
 
 def _grouped(documents: DataFrame, keep: Column) -> tuple[DataFrame, DataFrame]:
