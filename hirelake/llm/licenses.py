@@ -105,7 +105,7 @@ def _matches(templates: Templates, data: np.ndarray, cuts: np.ndarray) -> Iterat
     seen = set()
     for start, number in sorted(templates.near(shingles)):
         own, size = templates.shingles[number], templates.words[number]
-        for text in range(int(np.searchsorted(firsts, start, side="right")) - 1, int(np.searchsorted(firsts, start + 2 * STRIDE))):
+        for text in range(int(np.searchsorted(firsts, start, side="right")) - 1, min(int(np.searchsorted(firsts, start + 2 * STRIDE)), len(firsts) - 1)):
             # The notice may begin before the window or end after it, but not in another text.
             low, high = max(start - size, firsts[text]), min(start + 2 * STRIDE + size, firsts[text + 1] - SHINGLE_WORDS + 1)
             inside = np.flatnonzero(np.isin(shingles[low:high], own)) + low
