@@ -84,7 +84,7 @@ def _apply_zone(local: Column, zone: Column) -> Column:
 
 
 # Fraction digits after the seconds of an ISO text ('' when there are none).
-FRACTION_RE = r"^.{19}\.(\d+)"
+FRACTION_RE = r"(?s)^.{19}\.(\d+)"
 
 
 def iso_to_timestamp(text: Column) -> Column:

@@ -33,7 +33,8 @@ def lax_int_typed(x: Column, t: Column) -> tuple[Column, Column]:
     dbl = F.try_variant_get(x, "$", "double")
     digits = s.rlike(r"^-?[0-9]+\z")
     whole_dec = t.rlike(r"^DECIMAL\(\d+,0\)$")
-    whole_dbl = (t == "DOUBLE") & (F.floor(dbl) == dbl) & ~F.isnan(dbl)
+    # From 2**53 on every double is whole; floor() would stop at 64 bits.
+    whole_dbl = (t == "DOUBLE") & ~F.isnan(dbl) & ((F.abs(dbl) >= float(1 << 53)) | (F.floor(dbl) == dbl))
     dbl_in_range = (dbl >= F.lit(float(LONG_MIN))) & (dbl < F.lit(9.223372036854775808e18))
     dec_in_range = dec.between(F.lit(LONG_MIN).cast("decimal(38,0)"),
                                F.lit(LONG_MAX).cast("decimal(38,0)"))

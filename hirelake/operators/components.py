@@ -1,14 +1,4 @@
-"""Connected components of a bipartite node-key graph, with DataFrames.
-
-Nodes are linked through shared keys. Every node starts labelled with
-itself; each round, a key takes the smallest label of its nodes and each
-node the smallest label of its keys. When no label changes, nodes with the
-same label form one component. Each round is a pair of joins and
-aggregations (partial aggregation, so a key shared by a huge number of
-nodes is reduced on the map side), and the labels are checkpointed to the
-shared checkpoint folder so lineage stays short and a lost executor only
-repeats the current round.
-"""
+"""Connected components of a graph, with DataFrames."""
 
 from __future__ import annotations
 
@@ -18,31 +8,19 @@ from pyspark.sql import functions as F
 from hirelake.session import checkpoint_root
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, label) for every node; ``label`` is the smallest node of its
     component. ``nodes`` has a column ``node``; ``edges`` has ``node`` and
-    ``key``. Node values must be orderable (numbers, strings or structs).
+    ``key``, and nodes that share a key are linked. Node values must be
+    orderable (numbers, strings or structs).
+
+    A key links its nodes to the smallest of them, so a key shared by a huge
+    number of nodes gives one link for each.
     """
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
-    edges = edges.select("node", "key").distinct().checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        key_labels = (edges.join(labels, "node").groupBy("key")
-                      .agg(F.min("label").alias("key_label")))
-        offered = (edges.join(key_labels, "key").groupBy("node")
-                   .agg(F.min("key_label").alias("offer")))
-        updated = (labels.join(offered, "node", "left")
-                   .select("node", F.least(F.col("label"), F.coalesce(F.col("offer"),
-                                                                      F.col("label")))
-                           .alias("label"),
-                           (F.col("offer") < F.col("label")).alias("changed")))
-        updated = updated.checkpoint()
-        moved = updated.where("changed").limit(1).count()
-        labels = updated.drop("changed")
-        if moved == 0:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    first = edges.groupBy("key").agg(F.min("node").alias("first"))
+    labels = linked_groups(edges.join(first, "key").select("node", "first"))
+    return (nodes.select("node").distinct().join(labels, "node", "left")
+            .select("node", F.coalesce("label", "node").alias("label")))
 
 
 def linked_groups(links: DataFrame) -> DataFrame:

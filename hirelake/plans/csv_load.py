@@ -317,9 +317,7 @@ def run_csv_route_files(spark, folder: str) -> DataFrame:
 
 
 def run_csv_parse_lines(spark, folder: str) -> DataFrame:
-    requests, lines = _inputs(spark, folder)
-    requested = lines.join(requests.select("file_name").distinct(), "file_name", "left_semi")
-    return csv_parse_lines(requested)
+    return csv_parse_lines(read_table(spark, folder, "upload_lines"))
 
 
 def run_csv_file_check(spark, folder: str) -> DataFrame:

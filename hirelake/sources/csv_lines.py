@@ -48,7 +48,7 @@ def route(file_name: Column) -> Column:
 
 
 def _clean(line: Column, line_no: Column) -> Column:
-    no_bom = F.when((line_no == 1) & line.startswith("\ufeff"), F.substring(line, 2, 1 << 30)) \
+    no_bom = F.when((line_no == 1) & line.startswith("\ufeff"), F.substring(line, F.lit(2), F.length(line))) \
         .otherwise(line)
     return F.regexp_replace(no_bom, r"\r\z", "")
 

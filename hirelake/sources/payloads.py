@@ -45,24 +45,15 @@ def parsed_body(body: Column) -> Column:
     return F.try_parse_json(body)
 
 
-FALSY_JSON = ("null", "false", '""', "[]", "{}")
-SHORT_BODY = 64
+# JSON texts of null, false, "", [], {} and zero in any spelling.
+FALSE_BODY = (r'^[ \t\r\n]*(?:null|false|""|\[[ \t\r\n]*\]|\{[ \t\r\n]*\}'
+              r'|-?0(?:\.0+)?(?:[eE][+-]?[0-9]+)?)[ \t\r\n]*\z')
 
 
 def body_is_falsy(v: Column, body: Column) -> Column:
     """True when the body is missing, not JSON, or a JSON value Python treats
-    as false: null, false, 0, '', [] or {}.
-
-    Only bodies that are short once white space is removed can be such a
-    value, so the canonical text of the value is built for those alone.
-    """
-    text = F.to_json(v)
-    zero = (~text.startswith('"') & ~text.isin("true", "false", "null")
-            & (F.try_variant_get(v, "$", "double") == 0))
-    short_falsy = F.coalesce(text.isin(*FALSY_JSON) | zero, F.lit(False))
-    return (v.isNull()
-            | F.when(F.length(F.regexp_replace(body, r"\s+", "")) <= SHORT_BODY, short_falsy)
-            .otherwise(F.lit(False)))
+    as false: null, false, 0, '', [] or {}, however long it is written."""
+    return v.isNull() | body.rlike(FALSE_BODY)
 
 
 def parse_bodies(requests: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:

@@ -44,12 +44,12 @@ def load_arrivals(files: DataFrame, batch_id: int, database: str, root: str,
         elif table in newest:
             outcomes.append((path, table, "superseded", None, newest[table]))
         else:
-            newest[table] = path
             try:
                 n = load_csv(spark, path, f"{database}.{table}", spec_name=table)
+                newest[table] = path
                 outcomes.append((path, table, "loaded", n, None))
             except Exception as exc:
-                outcomes.append((path, table, "bad_row", None, str(exc).splitlines()[0][:500]))
+                outcomes.append((path, table, "bad_row", None, str(exc)))
     write_batch(spark.createDataFrame(outcomes, ARRIVAL_SCHEMA), root, "arrivals", batch_id,
                 attempt)
     commit_batch(spark, root, batch_id, attempt)

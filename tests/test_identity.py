@@ -68,3 +68,22 @@ def test_transitive_links(spark):
            for r in employee_identity_clusters(df).collect()}
     assert got == brute_force(rows)
     assert got[rows[4]] == (5, 3)
+
+
+def test_long_chain_of_links_is_one_component(spark):
+    from hirelake.operators.components import connected_components
+    size = 1000
+    nodes = spark.range(size).toDF("node")
+    edges = nodes.selectExpr("node", "node AS key").unionAll(
+        nodes.selectExpr("node", "node + 1 AS key"))
+    assert {r.label for r in connected_components(nodes, edges).collect()} == {0}
+
+
+def test_fraction_after_a_line_feed_separator(spark):
+    from pyspark.sql import functions as F
+
+    from hirelake.functions.hire_time import iso_to_timestamp
+    text = "2021-05-06\n07:08:09.25+01:00"
+    got = spark.createDataFrame([(text,)], "t string").select(
+        F.date_format(iso_to_timestamp(F.col("t")), "HH:mm:ss.SSS")).first()[0]
+    assert got == "06:08:09.250"
