@@ -91,7 +91,8 @@ def pack(pieces: DataFrame, size: int) -> DataFrame:
     order = ["length", "doc_id", "piece", "ids_crc32"]
     # After a range partition by length, each length lies in a run of whole
     # partitions and parts of two, and a row's place tells its rank.
-    placed = written(pieces.repartitionByRange(*order).sortWithinPartitions(*order)
+    # The pieces are stored first, as the range partition reads them twice.
+    placed = written(written(pieces, "cut-pieces").repartitionByRange(*order).sortWithinPartitions(*order)
                      .withColumn("place", F.monotonically_increasing_id()), "pieces")
     part = F.shiftright("place", 33)
     runs = placed.groupBy("length", part.alias("part")).agg(F.min("place").alias("place"), F.count(F.lit(1)).alias("n"))
