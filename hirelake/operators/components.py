@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.session import checkpoint_root
+from hirelake.session import written
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -30,23 +30,19 @@ def linked_groups(links: DataFrame) -> DataFrame:
     Large-star and small-star steps alternate: nodes link to the smallest
     neighbour instead of to each other. Each round roughly halves the length
     of chains, so the number of rounds grows with its logarithm. A round has a few
-    times as many rows as there are links at most, and is checkpointed.
+    times as many rows as there are links at most, and is written to storage.
     """
-    checkpoint_root(links.sparkSession)
     a, b = (F.col(c) for c in links.columns)
-    edges = (links.where(a != b).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
-             .distinct().checkpoint())
+    edges = written(links.where(a != b).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
+                    .distinct(), "links")
     state = None
     while True:
-        both = edges.unionAll(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
-        smallest = both.groupBy("high").agg(F.min("low").alias("m"))
-        wide = (edges.select(F.col("low").alias("node"), F.col("high").alias("other"))
-                .join(smallest.select(F.col("high").alias("node"), F.least("high", "m").alias("m")), "node")
-                .select(F.col("other").alias("high"), F.col("m").alias("low")).distinct())
+        smallest = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("m"))
+        wide = edges.join(smallest, "low", "left").select("high", F.coalesce("m", "low").alias("low"))
         lowest = wide.groupBy("high").agg(F.min("low").alias("m"))
-        edges = (wide.join(lowest, "high").where(F.col("low") != F.col("m"))
-                 .select(F.col("low").alias("high"), F.col("m").alias("low"))
-                 .unionAll(lowest.select("high", F.col("m").alias("low"))).distinct().checkpoint())
+        edges = written(wide.join(lowest, "high").where(F.col("low") != F.col("m"))
+                        .select(F.col("low").alias("high"), F.col("m").alias("low"))
+                        .unionAll(lowest.select("high", F.col("m").alias("low"))).distinct(), "links")
         found = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low"))).first()
         if found == state:
             break

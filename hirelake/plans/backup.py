@@ -195,7 +195,8 @@ def restore_table(spark: SparkSession, table: str, root: str, mode: str = "appen
     ``mode="append"`` adds the backup's rows to the table (the table is
     created if missing); ``mode="replace"`` swaps the table's rows for them
     atomically, keeping its properties. Every shard of the backup is loaded.
-    Raises if the table has no backup. Returns the number of rows restored.
+    Raises if the table has no backup, and before it changes the table if the
+    shards don't hold as many rows as were backed up. Returns the number of rows restored.
     """
     from hirelake.plans.catalog import replace_table
     name = name or table.split(".")[-1]
@@ -204,16 +205,20 @@ def restore_table(spark: SparkSession, table: str, root: str, mode: str = "appen
     if not newest:
         raise FileNotFoundError(f"no completed backup of {name} under {root}")
     rows = read_avro(spark, f"{newest[0].folder}/data")
+    expected = int(newest[0].rows)
     if mode == "replace":
-        replace_table(spark, table, rows)
+        replace_table(spark, table, rows, expected_rows=expected)
     elif mode == "append":
+        found = rows.count()
+        if found != expected:
+            raise ValueError(f"{found} rows instead of {expected}; {table} is unchanged")
         if spark.catalog.tableExists(table):
             rows.select(*spark.table(table).columns).write.insertInto(table)
         else:
             rows.write.saveAsTable(table)
     else:
         raise ValueError(f"mode must be 'append' or 'replace', not {mode!r}")
-    return int(newest[0].rows)
+    return expected
 
 
 # --- Runners over a folder of Parquet tables -------------------------------
@@ -356,8 +361,8 @@ def list_backup_files(spark: SparkSession, bucket_root: str, prefix: str = "back
     root = bucket_root.rstrip("/")
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .load(f"{root}/{prefix}").select("path", "modificationTime", "length"))
-    base = F.regexp_replace(F.col("path"), r"^file:", "")
-    relative = F.regexp_extract(base, r"(" + prefix + r"/.*)$", 1)
+    # Spark gives full paths; what follows the last "{root}/" is the object's name.
+    relative = F.concat(F.lit(f"{prefix}/"), F.substring_index("path", f"{root.split(':')[-1]}/{prefix}/", -1))
     return files.select(relative.alias("path"), F.col("modificationTime").alias("created"),
                         F.col("length").alias("size_bytes"))
 

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from hirelake.sources.csv_lines import (parse_lines, read_csv_file, route, routed_lines,
                                         typed_rows)
 from hirelake.functions.timeutil import utc_month
+from hirelake.session import written
 from hirelake.sources.tables import read_table
 from hirelake.specs import HIRED_EMPLOYEES, TABLES
 
@@ -150,10 +151,7 @@ def csv_truncate_load(spark: SparkSession, load_requests: DataFrame, upload_line
     Outcomes are computed once and stored; the tables are then replaced from
     their last successful load.
     """
-    from hirelake.session import new_work_dir
-    path = new_work_dir(spark, "load-outcomes")
-    load_outcomes(load_requests, upload_lines).write.parquet(path)
-    outcomes = spark.read.parquet(path)
+    outcomes = written(load_outcomes(load_requests, upload_lines), "load-outcomes")
     apply_loads(spark, database, outcomes, upload_lines)
     return (outcomes.orderBy(*RUN_ORDER)
             .select("request_id", "file_name", "table_id", "schema", "outcome", "rows_loaded"))
@@ -186,10 +184,7 @@ def csv_quarantine_load(spark: SparkSession, load_requests: DataFrame, upload_li
     """Lenient load: good rows go to typed staging tables per schema (with
     source file and line), bad lines to a quarantine table with their reason.
     Returns the quarantine table."""
-    from hirelake.session import new_work_dir
-    path = new_work_dir(spark, "quarantine-parse")
-    csv_quarantine_lines(load_requests, upload_lines).write.parquet(path)
-    parsed = spark.read.parquet(path)
+    parsed = written(csv_quarantine_lines(load_requests, upload_lines), "quarantine-parse")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for table in TABLES:
         typed_rows(parsed, table).write.mode("append").saveAsTable(f"{database}.staging_{table}")
@@ -197,20 +192,6 @@ def csv_quarantine_load(spark: SparkSession, load_requests: DataFrame, upload_li
     return spark.table(f"{database}.quarantine")
 
 
-def _bag_fingerprints(rows: DataFrame) -> DataFrame:
-    """Per (request_id, id): an order-independent fingerprint of the bag of
-    rows with that id (row count and two sums of 64-bit row hashes).
-
-    Sums are partial aggregates, so an id held by a huge number of rows is
-    combined on the map side instead of being gathered in one task.
-    """
-    values = [F.col(c) for c in ("name", "datetime", "department_id", "job_id")]
-    h1 = F.xxhash64(*values).cast("decimal(20,0)")
-    h2 = F.hash(F.lit("bag"), *values).cast("decimal(20,0)") * F.lit(4294967311)
-    return (rows.groupBy("request_id", "id")
-            .agg(F.count(F.lit(1)).alias("n"), F.sum(h1).alias("s1"), F.sum(h2).alias("s2")))
-
-
 def with_previous_load(loads: DataFrame) -> DataFrame:
     """Add ``prev_request_id``, the load run just before each one.
 
@@ -235,38 +216,39 @@ def csv_load_changes(load_requests: DataFrame, upload_lines: DataFrame) -> DataF
     """For each successful replace of hired_employees, ids added, removed,
     changed and unchanged versus the previous successful replace.
 
-    Each load's predecessor is found by :func:`with_previous_load`; the file
-    rows themselves are only aggregated and joined by (request, id).
+    Equal rows of a file are counted once and for all. A load then sees its own
+    file's counts as new and its predecessor's as old, so an id has changed when
+    any of its rows has different counts. All steps are partial aggregates.
     """
-    outcomes = load_outcomes(load_requests, upload_lines)
-    loads = outcomes.where((F.col("outcome") == "loaded")
-                           & (F.col("table_id") == HIRED_EMPLOYEES.name))
+    loads = written(load_outcomes(load_requests, upload_lines), "load-outcomes").where(
+        (F.col("outcome") == "loaded") & (F.col("table_id") == HIRED_EMPLOYEES.name))
     loads = with_previous_load(loads.select("request_id", "file_name", "requested_at"))
-    files = loads.select("file_name").distinct()
-    lines = upload_lines.join(files, "file_name", "left_semi")
-    rows = typed_rows(routed_lines(lines), HIRED_EMPLOYEES.name)
-    per_request = rows.join(loads.select("request_id", "file_name"), "file_name")
-    fp = _bag_fingerprints(per_request.where(F.col("id").isNotNull()))
-    null_rows = (per_request.where(F.col("id").isNull()).groupBy("request_id")
-                 .agg(F.count(F.lit(1)).alias("null_id_rows")))
-    new = fp.join(loads.select("request_id", "prev_request_id"), "request_id")
-    prev = fp.select(F.col("request_id").alias("prev_request_id"), "id",
-                     F.col("n").alias("pn"), F.col("s1").alias("ps1"), F.col("s2").alias("ps2"))
-    cmp = new.join(prev, ["prev_request_id", "id"], "full_outer")
-    # Rows only in the previous file belong to the request that follows it.
-    follow = loads.select(F.col("request_id").alias("next_request_id"),
-                          F.col("prev_request_id").alias("p_key"))
-    cmp = cmp.join(follow, cmp.prev_request_id == follow.p_key, "left")
-    target = F.coalesce(F.col("request_id"), F.col("next_request_id"))
-    in_new, in_prev = F.col("n").isNotNull(), F.col("pn").isNotNull()
-    same = (F.col("n") == F.col("pn")) & (F.col("s1") == F.col("ps1")) & (F.col("s2") == F.col("ps2"))
-    counts = (cmp.where(target.isNotNull()).groupBy(target.alias("request_id"))
-              .agg(F.count_if(in_new & ~in_prev).alias("added"),
-                   F.count_if(in_prev & ~in_new).alias("removed"),
-                   F.count_if(in_new & in_prev & ~same).alias("changed"),
-                   F.count_if(in_new & in_prev & same).alias("unchanged")))
+    previous = loads.select(F.col("request_id").alias("prev_request_id"),
+                            F.col("file_name").alias("prev_file"))
+    sides = F.array(F.struct("file_name", F.lit(True).alias("is_new")),
+                    F.struct(F.col("prev_file").alias("file_name"), F.lit(False).alias("is_new")))
+    uses = (loads.join(previous, "prev_request_id", "left").select("request_id", F.inline(sides))
+            .where(F.col("file_name").isNotNull()))
+
+    lines = upload_lines.join(loads.select("file_name").distinct(), "file_name", "left_semi")
+    columns = list(HIRED_EMPLOYEES.columns)
+    counted = (typed_rows(routed_lines(lines), HIRED_EMPLOYEES.name)
+               .groupBy("file_name", *columns).agg(F.count(F.lit(1)).alias("n")))
     zero = F.lit(0).cast("bigint")
-    return (loads.join(counts, "request_id", "left").join(null_rows, "request_id", "left")
+    rows = (counted.join(uses, "file_name").groupBy("request_id", *columns)
+            .agg(F.sum(F.when(F.col("is_new"), F.col("n")).otherwise(zero)).alias("new"),
+                 F.sum(F.when(F.col("is_new"), zero).otherwise(F.col("n"))).alias("old")))
+    ids = (rows.groupBy("request_id", "id")
+           .agg(F.sum("new").alias("new"), F.sum("old").alias("old"),
+                F.bool_or(F.col("new") != F.col("old")).alias("differs")))
+    known, in_new, in_old = F.col("id").isNotNull(), F.col("new") > 0, F.col("old") > 0
+    counts = (ids.groupBy("request_id")
+              .agg(F.count_if(known & in_new & ~in_old).alias("added"),
+                   F.count_if(known & in_old & ~in_new).alias("removed"),
+                   F.count_if(known & in_new & in_old & F.col("differs")).alias("changed"),
+                   F.count_if(known & in_new & in_old & ~F.col("differs")).alias("unchanged"),
+                   F.sum(F.when(~known, F.col("new"))).alias("null_id_rows")))
+    return (loads.join(counts, "request_id", "left")
             .select("request_id", "file_name",
                     *[F.coalesce(F.col(c), zero).alias(c)
                       for c in ("added", "removed", "changed", "unchanged", "null_id_rows")]))
@@ -275,7 +257,7 @@ def csv_load_changes(load_requests: DataFrame, upload_lines: DataFrame) -> DataF
 def load_csv(spark: SparkSession, path: str, table: str, spec_name: str | None = None) -> int:
     """Replace ``table`` with the rows of the CSV file(s) at ``path``.
 
-    The schema comes from the file name (``route``) unless ``spec_name``
+    The schema comes from the last part of the path (``route``) unless ``spec_name``
     is given; a target of another schema is refused. The read is fail-fast
     and the replace atomic, so a bad file leaves the table as it was.
     Returns the number of rows loaded, counted on the write itself.
@@ -300,8 +282,9 @@ def load_csv(spark: SparkSession, path: str, table: str, spec_name: str | None =
 
 def _route_name(path: str) -> str | None:
     from hirelake.specs import ROUTING_ORDER
+    file_name = path.rstrip("/").rsplit("/", 1)[-1]
     for spec in ROUTING_ORDER:
-        if spec.name in path:
+        if spec.name in file_name:
             return spec.name
     return None
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -88,6 +88,14 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once as Parquet under the shared checkpoint root and read
+    back: later steps neither compute it again nor lose it with an executor."""
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def new_database(spark: SparkSession, purpose: str) -> tuple[str, str]:
     """Create a fresh catalog database whose tables live in a new work folder."""
     location = new_work_dir(spark, purpose)

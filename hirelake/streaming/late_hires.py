@@ -1,14 +1,12 @@
 """Weekly hire counts from streamed API hires with a lateness bound.
 
-Accepted hires are counted in weekly (Monday-based, UTC) windows of their
-hire time. The event-time watermark trails the latest hire time seen by
-``allowed_lateness``; a hire whose time is already behind the watermark
-when it arrives is dropped, and a week is emitted once the watermark has
-passed its end. State is bounded by the open weeks, and the Parquet file
-sink with the query checkpoint makes the output exactly-once.
-
-A redelivered request's records are dropped as duplicates while their week
-is still open; once it has closed they are late anyway.
+Accepted hires are counted in weekly (Monday-based, UTC) windows of their hire
+time. A hire that arrives more than the bound after its hire time is dropped.
+That depends on the hire alone, so the counts are the same however the stream
+is cut in batches, and a hire time far in the future makes no other hire late.
+
+Each micro-batch stores its own counts per week; the result is their sum. No
+streaming state is kept, and a replayed batch never counts twice.
 """
 
 from __future__ import annotations
@@ -19,58 +17,62 @@ from pyspark.sql import functions as F
 from hirelake.functions.hire_time import with_iso_timestamp
 from hirelake.functions.timeutil import utc_micros
 from hirelake.operators.validate import validate
-from hirelake.sources.payloads import entity_values, explode_records
+from hirelake.sources.payloads import earliest_deliveries, entity_values, explode_records
 from hirelake.specs import HIRED_EMPLOYEES
+from hirelake.streaming.batches import commit_batch, earlier_ids, new_attempt, read_store, write_batch
 from hirelake.streaming.ingest_stream import request_stream
 
-WEEK_START_OFFSET = "4 days"  # the epoch is a Thursday; weeks start on Monday
-
-
-def weekly_hires(requests: DataFrame, allowed_lateness: str = "30 days") -> DataFrame:
-    """A streaming (week_start, week_end, hires) aggregate of accepted hires."""
-    hires = (validate(explode_records(entity_values(requests)))
-             .where(F.col("ok") & (F.col("table_name") == HIRED_EMPLOYEES.name)))
-    timed = with_iso_timestamp(hires, only_valid=True).select(
-        "request_id", "entity", "pos",
-        F.timestamp_micros(utc_micros(F.col("hire_ts"))).alias("hire_time"))
-    # One watermark on hire time drives both the dedup of redelivered
-    # records and the closing of weeks.
-    deduped = (timed.withWatermark("hire_time", allowed_lateness)
-               .dropDuplicatesWithinWatermark(["request_id", "entity", "pos"]))
-    weeks = (deduped
-             .groupBy(F.window("hire_time", "7 days", startTime=WEEK_START_OFFSET).alias("w"))
-             .agg(F.count(F.lit(1)).alias("hires")))
-    return weeks.select(F.col("w.start").alias("week_start"), F.col("w.end").alias("week_end"),
-                        "hires")
-
-
-def start_late_hires_watermarked(requests: DataFrame, out: str, checkpoint: str,
-                                 allowed_lateness: str = "30 days", available_now: bool = True,
-                                 state_partitions: int | None = None):
-    """Start the weekly count. ``state_partitions`` sets how many state
-    partitions the query keeps (fixed for the life of its checkpoint); the
-    open weeks are few, so a handful is enough."""
-    spark = requests.sparkSession
-    writer = (weekly_hires(requests, allowed_lateness).writeStream
-              .outputMode("append").format("parquet")
-              .option("path", out).option("checkpointLocation", checkpoint))
+ALLOWED_DAYS = 30
+DAY = 86_400_000_000
+WEEK = 7 * DAY
+MONDAY = 4 * DAY  # the epoch is a Thursday
+SEEN_SCHEMA = "request_id BIGINT"
+WEEK_SCHEMA = "week BIGINT, hires BIGINT"
+
+
+def weekly_hires(requests: DataFrame, allowed_days: int = ALLOWED_DAYS) -> DataFrame:
+    """(week, hires) of the accepted hires of `requests` that came in time; a week is named
+    by its start in microseconds since the epoch."""
+    records = explode_records(entity_values(requests, carry=("received_at",)), carry=("received_at",))
+    hires = validate(records).where(F.col("ok") & (F.col("table_name") == HIRED_EMPLOYEES.name))
+    hired = utc_micros(F.col("hire_ts"))
+    return (with_iso_timestamp(hires, only_valid=True)
+            .where(F.unix_micros("received_at") - hired <= allowed_days * DAY)
+            .groupBy((hired - F.pmod(hired - MONDAY, F.lit(WEEK))).alias("week"))
+            .agg(F.count(F.lit(1)).alias("hires")))
+
+
+def count_weeks_batch(batch: DataFrame, batch_id: int, root: str, allowed_days: int) -> None:
+    """Store one micro-batch's counts; requests that an earlier batch held don't count again."""
+    attempt = new_attempt()
+    seen = earlier_ids(batch.sparkSession, root, "seen_requests", SEEN_SCHEMA, batch_id, batch.select("request_id"))
+    write_batch(batch.select("request_id").distinct(), root, "seen_requests", batch_id, attempt)
+    fresh = earliest_deliveries(batch).join(seen, "request_id", "left_anti")
+    write_batch(weekly_hires(fresh, allowed_days), root, "week_partials", batch_id, attempt)
+    commit_batch(batch.sparkSession, root, batch_id, attempt)
+
+
+def start_weekly_hires(requests: DataFrame, root: str, checkpoint: str, allowed_days: int = ALLOWED_DAYS,
+                       available_now: bool = True):
+    """Start the weekly count over a streaming DataFrame of requests."""
+    writer = (requests.writeStream
+              .foreachBatch(lambda df, batch_id: count_weeks_batch(df, batch_id, root, allowed_days))
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    if state_partitions is None:
-        return writer.start()
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions))
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set(key, before)
+    return writer.start()
+
+
+def hires_by_week(spark: SparkSession, root: str) -> DataFrame:
+    """(week_start, week_end, hires): the sum of all stored counts."""
+    return (read_store(spark, root, "week_partials", WEEK_SCHEMA).groupBy("week")
+            .agg(F.sum("hires").cast("bigint").alias("hires"))
+            .select(F.timestamp_micros("week").alias("week_start"),
+                    F.timestamp_micros(F.col("week") + WEEK).alias("week_end"), "hires"))
 
 
 def run_late_hires_watermarked(spark: SparkSession, folder: str) -> DataFrame:
     from hirelake.session import new_work_dir
     root = new_work_dir(spark, "stream-weeks")
     for _ in range(2):
-        start_late_hires_watermarked(request_stream(spark, folder), f"{root}/out",
-                                     f"{root}/_checkpoint", state_partitions=4).awaitTermination()
-    return spark.read.schema("week_start TIMESTAMP, week_end TIMESTAMP, hires BIGINT") \
-        .parquet(f"{root}/out")
+        start_weekly_hires(request_stream(spark, folder), root, f"{root}/_checkpoint").awaitTermination()
+    return hires_by_week(spark, root)

@@ -96,6 +96,21 @@ def test_backup_restore_round_trip(spark, tmp_path):
         backup.restore_table(spark, f"{db}.jobs", root)
 
 
+@pytest.mark.parametrize("mode", ["append", "replace"])
+def test_incomplete_backup_leaves_the_table_alone(spark, tmp_path, mode):
+    db = f"lost_shard_{mode}_db"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{tmp_path}/db'")
+    create_tables(spark, db)
+    spark.createDataFrame([(i, f"job {i}") for i in range(8)], "id bigint, job string") \
+        .repartition(4).write.insertInto(f"{db}.jobs")
+    backup.backup_table(spark, f"{db}.jobs", str(tmp_path / "backups"), dt.date(2024, 5, 1))
+    shard = next(x for x in (tmp_path / "backups").rglob("*.avro") if x.stat().st_size)
+    shard.unlink()
+    with pytest.raises(ValueError, match="unchanged"):
+        backup.restore_table(spark, f"{db}.jobs", str(tmp_path / "backups"), mode=mode)
+    assert spark.table(f"{db}.jobs").count() == 8
+
+
 def test_flat_bucket_listing_and_restore(spark, tmp_path):
     import shutil
     db = "flat_backup_db"
@@ -106,7 +121,7 @@ def test_flat_bucket_listing_and_restore(spark, tmp_path):
     staging = tmp_path / "staging"
     from hirelake.sources.avro import write_avro
     write_avro(src, str(staging))
-    bucket = tmp_path / "bucket"
+    bucket = tmp_path / "backups" / "bucket"
     (bucket / "backups" / "jobs").mkdir(parents=True)
     parts = sorted(staging.glob("part-*.avro"))
     for i, part in enumerate(parts):

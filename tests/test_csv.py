@@ -1,3 +1,4 @@
+import datetime as dt
 import re
 
 import pyarrow.parquet as pq
@@ -281,3 +282,22 @@ def test_replay_and_changes_match_reference(spark):
                                   r.null_id_rows)
                    for r in csv_load.csv_load_changes(requests, upload).collect()}
     assert got_changes == want_changes
+
+
+def test_changes_see_a_value_move_between_columns(spark):
+    # Made-up uploads: a value moves to the next column, a row is repeated, one id is missing.
+    at = [dt.datetime(2022, 1, d) for d in (1, 2, 3)]
+    files = {"hired_employees_1.csv": ["1;A;x;5;", "2;B;x;1;1", "3;C;x;1;1"],
+             "hired_employees_2.csv": ["1;A;x;;5", "2;B;x;1;1", "2;B;x;1;1", "4;D;x;1;1", ";E;x;1;1"]}
+    names = ["hired_employees_1.csv", "hired_employees_2.csv", "hired_employees_2.csv"]
+    requests = spark.createDataFrame(
+        [(i, "c", t, f, "hired_employees") for i, (t, f) in enumerate(zip(at, names))],
+        "request_id bigint, caller string, requested_at timestamp, file_name string, table_id string")
+    lines = spark.createDataFrame([(f, i, x) for f, xs in files.items() for i, x in enumerate(xs)],
+                                  "file_name string, line_no bigint, line string")
+    got = {tuple(r) for r in csv_load.csv_load_changes(requests, lines).collect()}
+    assert got == {(0, names[0], 3, 0, 0, 0, 0), (1, names[1], 1, 1, 2, 0, 1), (2, names[2], 0, 0, 0, 3, 1)}
+
+
+def test_schema_comes_from_the_file_name_not_its_folders():
+    assert csv_load._route_name("/data/hired_employees_in/jobs_1.csv") == "jobs"

@@ -108,30 +108,30 @@ def test_streaming_counts_equal_batch(spark, tmp_path):
     assert same_bag(got, hires_per_quarter(ingest.accepted_hires(requests), d, j))
 
 
-def test_watermark_drops_late_hires(spark, tmp_path):
-    t0 = dt.datetime(2022, 1, 1)
+def test_late_hires_are_dropped_however_files_are_cut(spark, tmp_path):
+    import pandas as pd
 
     def body(day):
         return ('{"hired_employees":[{"id":1,"name":"A","datetime":"%s",'
                 '"department_id":1,"job_id":1}]}' % day)
-    # Made-up requests in three files: a hire on 2021-12-01, then one on
-    # 2022-03-01 (moves the watermark), then a very late one from 2021-11-01.
-    import os
-    import pandas as pd
-    landing = tmp_path / "landing"
-    os.makedirs(landing)
-    days = ["2021-12-01T10:00:00Z", "2022-03-01T10:00:00Z", "2021-11-01T10:00:00Z"]
-    import time
-    for i, day in enumerate(days):
-        pd.DataFrame({"request_id": [i], "caller": ["c"],
-                      "received_at": [pd.Timestamp(t0 + dt.timedelta(days=i), tz="UTC")],
-                      "body": [body(day)]}).to_parquet(landing / f"insert_requests_{i}.parquet")
-        time.sleep(0.05)
-    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
-    late_hires.start_late_hires_watermarked(ingest_stream.request_stream(spark, str(landing)),
-                                            out, ck, allowed_lateness="7 days").awaitTermination()
-    weeks = {str(r.week_start.date()): r.hires for r in spark.read.parquet(out).collect()}
-    assert weeks == {"2021-11-29": 1}
+    # Made-up requests, received on 1 to 7 January 2022: in time, in the future, 8 days
+    # late, 7 days late to the second, one second more, and a repeat of the first.
+    days = ["2021-12-31T10:00:00Z", "2031-03-01T10:00:00Z", "2021-12-26T10:00:00Z",
+            "2021-12-28T00:00:00Z", "2021-12-28T23:59:59Z", "2021-12-31T10:00:00Z"]
+    rows = pd.DataFrame({"request_id": [0, 1, 2, 3, 4, 0], "caller": "c",
+                         "received_at": pd.date_range("2022-01-01", periods=6, tz="UTC", unit="us"),
+                         "body": [body(d) for d in days]})
+    for name, step in (("one", 6), ("many", 1)):
+        (tmp_path / name).mkdir()
+        rows.to_parquet(tmp_path / f"{name}.parquet")
+        land_in_batches(str(tmp_path / f"{name}.parquet"), str(tmp_path / name), "insert_requests",
+                        "received_at", 6 // step)
+        root = str(tmp_path / f"{name}-out")
+        for _ in range(2):
+            late_hires.start_weekly_hires(ingest_stream.request_stream(spark, str(tmp_path / name)), root,
+                                          f"{root}/_checkpoint", allowed_days=7).awaitTermination()
+        weeks = {str(r.week_start.date()): r.hires for r in late_hires.hires_by_week(spark, root).collect()}
+        assert weeks == {"2021-12-27": 2, "2031-02-24": 1}
 
 
 def test_csv_files_load_as_they_land(spark, tmp_path):
