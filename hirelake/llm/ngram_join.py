@@ -314,18 +314,19 @@ def _sets_of(documents: DataFrame, nodes: DataFrame, levels) -> DataFrame:
     return nodes.join(sets.dropDuplicates(["digest"]), "digest").drop("digest", "mark")
 
 
-def _within_bands(sets: DataFrame) -> DataFrame:
-    """Links among the sets (node, label, keys) of each label. Partners' sizes differ by a
-    third at most, so a set meets only its own and the neighbouring band of sizes, in
-    blocks of which two are compared at a time."""
+def _within_bands(clusters: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links among the `sets` (node, keys) of each label in `clusters` (node, label). Partners'
+    sizes differ by a third at most, so a set meets only its own and the neighbouring band of
+    sizes, in blocks of which two are compared at a time. Places are dealt before keys move."""
     band = F.floor(F.log(F.octet_length("keys") / KEY_BYTES) / math.log(4 / 3)).cast("int")
-    banded = sets.select("label", F.explode(F.array(band - 1, band)).alias("band"), "node", "keys")
+    banded = (clusters.join(sets.select("node", band.alias("band")), "node")
+              .select("label", F.explode(F.array(F.col("band") - 1, "band")).alias("band"), "node"))
     sizes = banded.groupBy("label", "band").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    return (banded.join(sizes, ["label", "band"])
-            .select("label", "band", block.alias("i"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("j"), "node", "keys")
-            .withColumns({"i": F.least("i", "j"), "j": F.greatest("i", "j")})
-            .groupBy("label", "band", "i", "j").applyInArrow(_block_links, "a bigint, b bigint"))
+    places = (banded.join(sizes, ["label", "band"])
+              .select("label", "band", block.alias("i"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("j"), "node")
+              .withColumns({"i": F.least("i", "j"), "j": F.greatest("i", "j")}))
+    return places.join(sets, "node").groupBy("label", "band", "i", "j").applyInArrow(_block_links, "a bigint, b bigint")
 
 
 def _with_members(groups: DataFrame) -> DataFrame:
@@ -363,7 +364,7 @@ def _links(documents: DataFrame, lists: DataFrame, nodes: DataFrame, levels) ->
              .join(keys.withColumnRenamed("node", "a"), "a")
              .join(keys.select(F.col("node").alias("b"), F.col("keys").alias("other_keys")), "b")
              .mapInArrow(_verified, "a bigint, b bigint"))
-    return links.unionAll(close).unionAll(_within_bands(clusters.join(keys, "node")))
+    return links.unionAll(close).unionAll(_within_bands(clusters, keys))
 
 
 def _grouped(documents: DataFrame, keep: Column, first: str) -> tuple[DataFrame, DataFrame]:
