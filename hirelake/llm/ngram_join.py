@@ -367,15 +367,14 @@ def _links(documents: DataFrame, lists: DataFrame, nodes: DataFrame, levels) ->
     return links.unionAll(close).unionAll(_within_bands(clusters, keys))
 
 
-def _grouped(documents: DataFrame, keep: Column, first: str) -> tuple[DataFrame, DataFrame]:
+def _grouped(documents: DataFrame, keep: Column) -> tuple[DataFrame, DataFrame]:
     """All rows with `kept_row`, `row_id` and `digest`, and (digest, node, label, first): the node
-    of each distinct set, the smallest node it is connected with, and the smallest value that the
-    column `first` has in its rows."""
+    of each distinct set, the smallest node it is connected with, and its smallest kept value."""
     spark = documents.sparkSession
     levels, boundary = frequency_levels(documents)
     levels = spark.sparkContext.broadcast(levels)
     rows = written(describe_sets(documents, keep, levels, boundary).withColumn("row_id", F.monotonically_increasing_id()), "described-sets")
-    nodes = written(rows.where("n_shingles > 0").groupBy("digest", "mark").agg(F.min("row_id").alias("node"), F.min(first).alias("first")), "distinct-sets")
+    nodes = written(rows.where("n_shingles > 0").groupBy("digest", "mark").agg(F.min("row_id").alias("node"), F.min("kept_row").alias("first")), "distinct-sets")
     lists = rows.select("row_id", "n_shingles", "lists", "hubs").join(nodes.select(F.col("node").alias("row_id")), "row_id", "left_semi")
     labels = linked_groups(_links(documents, lists, nodes.select("node", "digest", "mark"), levels))
     return rows, nodes.drop("mark").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
@@ -387,7 +386,7 @@ def document_groups(documents: DataFrame) -> DataFrame:
 
     A null, empty or blank text has no shingles and stands alone; rows with a null doc_id
     take part, and a group of only such rows has a null component_id."""
-    rows, classes = _grouped(documents, F.col("doc_id"), "kept_row")
+    rows, classes = _grouped(documents, F.col("doc_id"))
     first = classes.groupBy("label").agg(F.min("first").alias("component_id"))
     return (rows.select("kept_row", "n_shingles", "digest")
             .join(classes.join(first, "label").select("digest", "component_id"), "digest", "left")
@@ -396,11 +395,17 @@ def document_groups(documents: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each_group(documents: DataFrame) -> DataFrame:
-    """The rows of `documents`, all columns, without all but one of each group of near copies."""
-    rows, classes = _grouped(documents, F.struct("*"), "row_id")
-    chosen = classes.select(F.col("label").alias("row_id")).distinct()
-    return (rows.where("n_shingles > 0").join(chosen, "row_id", "left_semi").select("kept_row.*")
-            .unionAll(rows.where("n_shingles = 0").select("kept_row.*")))
+    """The rows of `documents`, all columns, without all but one of each group of near copies.
+    Texts without words all stay. Rows are told apart by doc_id and text, so that texts
+    are stored and moved only once they are chosen."""
+    key = F.struct(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("id"),
+                   F.xxhash64(F.col("text").cast("string")).alias("hash"))
+    rows, classes = _grouped(documents, key)
+    chosen = classes.groupBy("label").agg(F.min("first").alias("key")).select("key")
+    wordless = rows.where("n_shingles = 0").select(F.col("kept_row").alias("key")).distinct()
+    keyed = documents.select(F.struct("*").alias("row"), key.alias("key"))
+    return (keyed.join(chosen, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+            .unionAll(keyed.join(wordless, "key", "left_semi").select("row.*")))
 
 
 def run_document_groups(spark: SparkSession, folder: str) -> DataFrame:
