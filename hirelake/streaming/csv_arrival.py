@@ -22,6 +22,10 @@ ARRIVAL_SCHEMA = ("path STRING, table_name STRING, outcome STRING, rows_loaded B
                   "detail STRING")
 
 
+MALFORMED = "MALFORMED_RECORD_IN_PARSING"
+"""Spark's name for a line that breaks the schema. Other errors, as of storage, say nothing of the file."""
+
+
 def _relative(path: str, landing: str) -> str:
     """The file's name below the landing folder, folders included."""
     base = landing.removeprefix("file:").rstrip("/") + "/"
@@ -49,6 +53,8 @@ def load_arrivals(files: DataFrame, batch_id: int, database: str, root: str,
                 newest[table] = path
                 outcomes.append((path, table, "loaded", n, None))
             except Exception as exc:
+                if MALFORMED not in str(exc.__cause__):
+                    raise  # the batch runs again
                 outcomes.append((path, table, "bad_row", None, str(exc)))
     write_batch(spark.createDataFrame(outcomes, ARRIVAL_SCHEMA), root, "arrivals", batch_id,
                 attempt)
