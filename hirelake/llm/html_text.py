@@ -2,9 +2,10 @@
 
 Every element gets a density: its characters per tag, adjusted for the share of them in
 links. The element whose children have the largest sum of densities lies at the heart of
-the text. From there the selection widens along the path to <body>, as long as elements
-are at least as dense as the body itself. Parts of a page that are never its text (menus,
-forms, comments and so on) are left out before.
+the text. If it is in an <article>, that is the text. Otherwise the selection widens along the
+path to <body> wherever an element adds text about as dense as that path's outermost element
+has on average. Parts of a page that are never its text (menus, forms, comments and so on) are
+left out before.
 """
 
 from __future__ import annotations
@@ -37,6 +38,9 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>
 ENDED_BY = {"li": frozenset(["li"]), "dt": frozenset(["dt", "dd"]), "dd": frozenset(["dt", "dd"]), "tr": frozenset(["tr"]),
             "td": frozenset(["td", "th", "tr"]), "th": frozenset(["td", "th", "tr"]), "option": frozenset(["option"])}
 
+MIN_ADDED = 0.5
+"""Least density of text that widens the selection, as a share of the path's."""
+
 
 class Page:
     """Elements in page order, and the text between them."""
@@ -152,10 +156,27 @@ class Page:
         for i in range(1, len(density)):
             sums[self.parents[i]] += density[i]
         chosen = max(range(len(sums)), key=sums.__getitem__)
-        body = self.tags.index("body") if "body" in self.tags else 0
-        threshold = density[body]
-        while chosen and chosen != body and (density[self.parents[chosen]] >= threshold or self.tags[chosen] in INLINE):
+        while self.tags[chosen] in INLINE:
             chosen = self.parents[chosen]
+        body = self.tags.index("body") if "body" in self.tags else 0
+        path = [chosen]
+        while path[-1] and path[-1] != body:
+            path.append(self.parents[path[-1]])
+        if path[-1] != body or len(path) == 1:
+            return chosen
+        articles = [element for element in path if self.tags[element] == "article"]
+        if articles:
+            return articles[-1]
+        holders = [0] * len(density)  # elements with text of their own
+        for element in {element for element, text in self.pieces if text and text.strip()}:
+            holders[element] = 1
+        for i in range(len(density) - 1, 0, -1):
+            holders[self.parents[i]] += holders[i]
+        least = MIN_ADDED * self.chars[path[-2]] / max(holders[path[-2]], 1)
+        for element in path[1:]:
+            more = holders[element] - holders[chosen]
+            if more and self.chars[element] - self.chars[chosen] >= least * more:
+                chosen = element
         return chosen
 
     def text(self) -> str:
