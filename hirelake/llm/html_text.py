@@ -141,7 +141,7 @@ class Page:
         for i in range(n - 1, 0, -1):
             for values in (chars, linked, tags, links):
                 values[self.parents[i]] += values[i]
-        self.chars, self.linked = chars, linked
+        self.chars = chars
         share = linked[0] / max(chars[0], 1)
         out = []
         for c, lc, t, lt in zip(chars, linked, tags, links):
@@ -180,19 +180,17 @@ class Page:
         return chosen
 
     def text(self) -> str:
-        """The blocks of the main element, one to a line, without lists of links."""
+        """The blocks of the main element, one to a line."""
         top = self.main_element()
-        end, blocks, words, skip = self.ends[top], [], [], 0
+        end, blocks, words = self.ends[top], [], []
         for element, piece in self.pieces:
-            if not top <= element < end or element < skip:
+            if not top <= element < end:
                 continue
             if piece is not None:
                 words.append(piece)
                 continue
             blocks.append(words)
             words = []
-            if element != top and self.tags[element] in ("ul", "ol") and self.linked[element] > 0.8 * self.chars[element] and 2 * self.chars[element] < self.chars[top]:
-                skip = self.ends[element]
         lines = (" ".join("".join(x).split()) for x in [*blocks, words])
         return "\n".join(line for line in lines if line)
 
