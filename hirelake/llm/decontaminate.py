@@ -1,28 +1,30 @@
 """Benchmark passages in documents, also with other numbers, names and units.
 
 Text becomes a template: numbers, capitalised names inside sentences, and units after a
-number turn into typed placeholders. Windows of WINDOW template words are joined with the
-benchmark's by hash. Where both fill the same placeholders, the fillings must map one to one
-along the whole passage: a question asked again with new values does, a chance meeting of
-similar phrases seldom.
+number turn into typed placeholders. Windows of WINDOW template words are joined with the benchmark's by hash. Where both fill
+the same placeholders, the fillings must map one to one along the whole passage: a question
+asked again with new values does, a chance meeting of similar phrases seldom.
+
+A window with few other words matches by its actual words only. A benchmark text shorter than
+a window is one window of its own length.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm.shingles import batched_bytes, hash_windows, hash_words, plain_bytes
+from hirelake.llm.shingles import batched_bytes, hash_windows, hash_words, mix, plain_bytes
 from hirelake.session import written
 from hirelake.sources.tables import read_table
 
 WINDOW = 8
 MIN_LITERAL = 5
-"""Least words of a window that are not placeholders."""
+"""Least words, placeholders aside, of a window that matches with other fillings."""
 MIN_COVERED = 0.5
 """Least share of an item's windows that a document must repeat."""
 FILTER_BITS = 24
@@ -32,6 +34,7 @@ UNITS = ("mm cm m km in ft yd mi mile miles inch inches foot feet yard yards met
          "gram grams kilogram kilograms pound pounds ounce ounces ton tons l ml liter liters litre litres gallon gallons s sec second seconds "
          "min minute minutes h hour hours day days week weeks month months year years percent dollar dollars euro euros cent cents degree degrees")
 
+_PLACE = np.uint64(0x9E3779B97F4A7C15)
 _NUMBER, _NAME, _UNIT = (np.uint64(x) for x in (1, 2, 3))
 _UNIT_WORDS = np.sort(hash_words(np.frombuffer(UNITS.encode(), np.uint8))[0])
 _IS_DIGIT, _IS_UPPER, _IS_LOWER, _ENDS = (np.isin(np.arange(256), np.frombuffer(x, np.uint8)) for x in
@@ -39,7 +42,7 @@ _IS_DIGIT, _IS_UPPER, _IS_LOWER, _ENDS = (np.isin(np.arange(256), np.frombuffer(
 
 
 def templates(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The template words of UTF-8 text, the words themselves, and their starts."""
+    """The template words of UTF-8 text, hashes of what stands there, and their starts."""
     words, starts, ends = hash_words(plain_bytes(data))
     if not len(words):
         return words, words, starts
@@ -54,35 +57,49 @@ def templates(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     before = np.where(capital > 0, ends[capital - 1], 0)
     inside = (capital > 0) & (stops[starts[capital]] == stops[np.maximum(before - 1, 0)])
     template[capital[inside]] = _NAME
-    return template, words, starts
+    return template, mix(words), starts
 
 
-def _windows(column: pa.Array, bits: np.ndarray | None) -> Iterator[tuple[int, int, int, int, list[int], list[int]]]:
-    """(row, place, number of windows, hash, placeholder places, fillings) of each window of
-    each text with enough literal words that passes the bit filter. A text shorter than
-    a window is one window."""
+def _windows(column: pa.Array, bits: np.ndarray | None, sizes: Sequence[int]) -> Iterator[tuple]:
+    """(row, place, number of windows, number of open ones, size, open, hash, placeholder places,
+    fillings) of each window of each text that passes the bit filter. An open window matches with
+    other fillings too. Without a filter, a text shorter than WINDOW is one window; with one, texts
+    also have windows of the given smaller sizes, repeated ones once."""
     for row, data, cuts in batched_bytes(column):
         template, words, starts = templates(data)
         firsts = np.searchsorted(starts, cuts)
-        short = [i for i in range(len(cuts) - 1) if 0 < firsts[i + 1] - firsts[i] < WINDOW]
-        for i in short:
-            part = slice(firsts[i], firsts[i + 1])
-            key = hash_windows(template[part], WINDOW)[0]
-            if bits is None or _passes(bits, key[None])[0]:
-                slots = np.flatnonzero(template[part] <= _UNIT)
-                if len(slots) < firsts[i + 1] - firsts[i]:
-                    yield row + i, 0, 1, key.view(np.int64), slots.tolist(), words[part][slots].view(np.int64).tolist()
-        if len(template) < WINDOW:
-            continue
-        keys = hash_windows(template, WINDOW)
-        found = np.arange(len(keys)) if bits is None else np.flatnonzero(_passes(bits, keys))
-        text = np.searchsorted(firsts, found, side="right") - 1
-        inside = found + WINDOW <= firsts[text + 1]
-        for at, i in zip(found[inside].tolist(), text[inside].tolist()):
-            slots = np.flatnonzero(template[at : at + WINDOW] <= _UNIT)
-            if WINDOW - len(slots) >= MIN_LITERAL:
-                yield (row + i, at - int(firsts[i]), int(firsts[i + 1] - firsts[i]) - WINDOW + 1, keys[at].view(np.int64),
-                       slots.tolist(), words[at + slots].view(np.int64).tolist())
+        lengths = np.diff(firsts)
+        slots_before = np.concatenate([[0], np.cumsum(template <= _UNIT)])
+        for size in range(1, WINDOW + 1) if bits is None else [*sizes, WINDOW]:
+            fits = lengths >= size if size == WINDOW or bits is not None else lengths == size
+            if not fits.any():
+                continue
+            keys = hash_windows(template, size)
+            is_open = size - (slots_before[size:] - slots_before[:-size]) >= MIN_LITERAL
+            closed = np.flatnonzero(~is_open)
+            keys[closed] = ~_hash_at(words, closed, size)
+            found = np.arange(len(keys)) if bits is None else np.flatnonzero(_passes(bits, keys))
+            text = np.searchsorted(firsts, found, side="right") - 1
+            inside = (found + size <= firsts[text + 1]) & fits[text]
+            found, text = found[inside], text[inside]
+            if size < WINDOW:
+                filled = _hash_at(words, found, size)
+                _, once = np.unique(filled + text.astype(np.uint64) * _PLACE, return_index=True)
+                found, text = found[np.sort(once)], text[np.sort(once)]
+            opened = np.concatenate([[0], np.cumsum(is_open)])
+            for at, i in zip(found.tolist(), text.tolist()):
+                n = int(lengths[i]) - size + 1
+                slots = np.flatnonzero(template[at : at + size] <= _UNIT) if is_open[at] else np.empty(0, np.int64)
+                yield (row + i, at - int(firsts[i]), n, int(opened[firsts[i] + n] - opened[firsts[i]]), size, bool(is_open[at]),
+                       keys[at].view(np.int64), slots.tolist(), words[at + slots].view(np.int64).tolist())
+
+
+def _hash_at(words: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the `size` words from each of some places on."""
+    out = np.full(len(at), size, np.uint64)
+    for k in range(size):
+        out = mix(out * _PLACE + words[at + k])
+    return out
 
 
 def _passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -90,19 +107,22 @@ def _passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return bits[at >> 5] >> (at & 31) & 1 == 1
 
 
-def template_windows(texts: DataFrame, key: str, bits=None) -> DataFrame:
-    """(`key`, row, place, windows, hash, slots, fillings) of the template windows of each `text`."""
+def template_windows(texts: DataFrame, key: str, bits=None, sizes: Sequence[int] = ()) -> DataFrame:
+    """(`key`, row, place, windows, open_windows, size, open, hash, slots, fillings) of the template windows of each `text`."""
+    kinds = {"place": "bigint", "windows": "bigint", "open_windows": "bigint", "size": "bigint", "open": "boolean", "hash": "bigint",
+             "slots": "array<bigint>", "fillings": "array<bigint>"}
+    arrow = {"bigint": pa.int64(), "boolean": pa.bool_(), "array<bigint>": pa.list_(pa.int64())}
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = list(_windows(batch["text"], bits.value if bits else None))
-            rows, *columns = zip(*found) if found else [[]] * 6
-            kinds = [pa.int64()] * 3 + [pa.list_(pa.int64())] * 2
-            yield pa.record_batch([batch[key].take(pa.array(rows, pa.int64())), batch["row"].take(pa.array(rows, pa.int64())),
-                                   *(pa.array(c, k) for c, k in zip(columns, kinds))],
-                                  [key, "row", "place", "windows", "hash", "slots", "fillings"])
+            found = list(_windows(batch["text"], bits.value if bits else None, sizes))
+            rows, *columns = zip(*found) if found else [[]] * (len(kinds) + 1)
+            rows = pa.array(rows, pa.int64())
+            yield pa.record_batch([batch[key].take(rows), batch["row"].take(rows), *(pa.array(c, arrow[k]) for c, k in zip(columns, kinds.values()))],
+                                  [key, "row", *kinds])
 
     return (texts.select(F.col(key).cast("bigint").alias(key), F.col("text").cast("string").alias("text"), F.monotonically_increasing_id().alias("row"))
-            .mapInArrow(cut, f"{key} bigint, row bigint, place bigint, windows bigint, hash bigint, slots array<bigint>, fillings array<bigint>"))
+            .mapInArrow(cut, f"{key} bigint, row bigint, " + ", ".join(f"{name} {kind}" for name, kind in kinds.items())))
 
 
 def _bit_filter(windows: DataFrame) -> np.ndarray:
@@ -123,18 +143,21 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     Null, empty and blank texts match nothing; so do passages of placeholders only."""
     items = written(template_windows(benchmark, "item_id"), "benchmark-windows")
     bits = documents.sparkSession.sparkContext.broadcast(_bit_filter(items))
-    own = template_windows(documents, "doc_id", bits)
-    theirs = items.select("item_id", F.col("row").alias("item_row"), F.col("place").alias("item_place"), F.col("windows").alias("item_windows"),
-                          "hash", F.col("slots").alias("item_slots"), F.col("fillings").alias("item_fillings"))
+    own = template_windows(documents, "doc_id", bits).select("doc_id", "row", "place", "size", "open", "hash", "slots", "fillings")
+    theirs = items.select("item_id", F.col("row").alias("item_row"), F.col("place").alias("item_place"), "windows", "open_windows",
+                          "size", "open", "hash", "slots", F.col("fillings").alias("item_fillings"))
     pair = F.transform(F.arrays_zip("item_fillings", "fillings"), lambda x: F.struct(x["item_fillings"].alias("a"), x["fillings"].alias("b")))
-    met = own.join(theirs, "hash").where(F.col("slots") == F.col("item_slots"))
-    passages = met.groupBy("row", "item_row", (F.col("place") - F.col("item_place")).alias("shift")).agg(
-        F.first("doc_id").alias("doc_id"), F.first("item_id").alias("item_id"), (F.count(F.lit(1)) / F.first("item_windows")).alias("covered"),
-        F.array_distinct(F.flatten(F.collect_set(pair))).alias("pairs"))  # no longer than the item
+    passages = own.join(theirs, ["hash", "size", "open", "slots"]).groupBy("row", "item_row", (F.col("place") - F.col("item_place")).alias("shift")).agg(
+        *[F.first(c).alias(c) for c in ("doc_id", "item_id", "windows", "open_windows")],
+        F.collect_set(F.struct("item_place", "open")).alias("places"), F.array_distinct(F.flatten(F.collect_set(pair))).alias("pairs"))  # no longer than the item
     distinct = lambda side: F.size(F.array_distinct(F.transform("pairs", lambda x: x[side])))
     one_to_one = (distinct("a") == F.size("pairs")) & (distinct("b") == F.size("pairs"))
-    return (passages.where(one_to_one & (F.col("covered") >= MIN_COVERED))
-            .withColumn("reworded", F.exists("pairs", lambda x: x["a"] != x["b"]))
+    # With other fillings, only open windows can match.
+    n_open = F.size(F.filter("places", lambda x: x["open"]))
+    covered = F.greatest(F.size("places") / F.col("windows"), F.when(F.col("open_windows") > 0, n_open / F.col("open_windows")))
+    refilled = (n_open == F.col("open_windows")) & (F.size("places") < F.col("windows"))
+    return (passages.withColumn("covered", covered).where(one_to_one & (F.col("covered") >= MIN_COVERED))
+            .withColumn("reworded", refilled | F.exists("pairs", lambda x: x["a"] != x["b"]))
             .groupBy("row", "item_row").agg(F.max(F.struct("covered", ~F.col("reworded"), "doc_id", "item_id", "reworded")).alias("best"))
             .select("best.doc_id", "best.item_id", "best.covered", "best.reworded"))
 
