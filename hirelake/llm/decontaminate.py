@@ -1,7 +1,8 @@
 """Benchmark passages in documents, also with other numbers, names and units.
 
 Text becomes a template: numbers, capitalised names inside sentences, and units after a
-number turn into typed placeholders. Windows of WINDOW template words are joined with the benchmark's by hash. Where both fill
+number turn into typed placeholders, each number and each name into one, however many words it
+has. Windows of WINDOW template words are joined with the benchmark's by hash. Where both fill
 the same placeholders, the fillings must map one to one along the whole passage: a question
 asked again with new values does, a chance meeting of similar phrases seldom.
 
@@ -15,7 +16,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirelake.llm.shingles import batched_bytes, hash_windows, hash_words, mix, plain_bytes
@@ -27,6 +28,8 @@ MIN_LITERAL = 5
 """Least words, placeholders aside, of a window that matches with other fillings."""
 MIN_COVERED = 0.5
 """Least share of an item's windows that a document must repeat."""
+MAX_INSERTED = 4
+"""Most words by which parts of one passage may be moved against each other."""
 FILTER_BITS = 24
 
 # Units of measure and currency, as written after a number.
@@ -57,7 +60,13 @@ def templates(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     before = np.where(capital > 0, ends[capital - 1], 0)
     inside = (capital > 0) & (stops[starts[capital]] == stops[np.maximum(before - 1, 0)])
     template[capital[inside]] = _NAME
-    return template, mix(words), starts
+    # 7.5 and 1,200 are one number each, New York is one name.
+    between = data[ends[:-1]]
+    joined = (starts[1:] == ends[:-1] + 1) & (template[1:] == template[:-1]) & (
+        (template[1:] == _NUMBER) & np.isin(between, (44, 46)) | (template[1:] == _NAME) & np.isin(between, (32, 45)))
+    first = np.flatnonzero(np.concatenate([[True], ~joined]))
+    place = np.arange(len(words)) - np.repeat(first, np.diff(first, append=len(words)))
+    return template[first], np.add.reduceat(mix(words + place.astype(np.uint64) * _PLACE), first), starts[first]
 
 
 def _windows(column: pa.Array, bits: np.ndarray | None, sizes: Sequence[int]) -> Iterator[tuple]:
@@ -147,9 +156,15 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     theirs = items.select("item_id", F.col("row").alias("item_row"), F.col("place").alias("item_place"), "windows", "open_windows",
                           "size", "open", "hash", "slots", F.col("fillings").alias("item_fillings"))
     pair = F.transform(F.arrays_zip("item_fillings", "fillings"), lambda x: F.struct(x["item_fillings"].alias("a"), x["fillings"].alias("b")))
-    passages = own.join(theirs, ["hash", "size", "open", "slots"]).groupBy("row", "item_row", (F.col("place") - F.col("item_place")).alias("shift")).agg(
+    parts = own.join(theirs, ["hash", "size", "open", "slots"]).groupBy("row", "item_row", (F.col("place") - F.col("item_place")).alias("shift")).agg(
         *[F.first(c).alias(c) for c in ("doc_id", "item_id", "windows", "open_windows")],
         F.collect_set(F.struct("item_place", "open")).alias("places"), F.array_distinct(F.flatten(F.collect_set(pair))).alias("pairs"))  # no longer than the item
+    near = Window.partitionBy("row", "item_row").orderBy("shift").rangeBetween(0, MAX_INSERTED)
+    together = [F.array_distinct(F.flatten(F.collect_list(c).over(near))).alias(c) for c in ("places", "pairs")]
+    # Each part also counts alone: the next one may be another copy with other fillings.
+    passages = (parts.select("row", "item_row", "doc_id", "item_id", "windows", "open_windows", F.struct("places", "pairs").alias("alone"), *together)
+                .select("*", F.explode(F.array("alone", F.struct("places", "pairs"))).alias("passage"))
+                .select("row", "item_row", "doc_id", "item_id", "windows", "open_windows", "passage.*"))
     distinct = lambda side: F.size(F.array_distinct(F.transform("pairs", lambda x: x[side])))
     one_to_one = (distinct("a") == F.size("pairs")) & (distinct("b") == F.size("pairs"))
     # With other fillings, only open windows can match.
