@@ -152,7 +152,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     Null, empty and blank texts match nothing; so do passages of placeholders only."""
     items = written(template_windows(benchmark, "item_id"), "benchmark-windows")
     bits = documents.sparkSession.sparkContext.broadcast(_bit_filter(items))
-    own = template_windows(documents, "doc_id", bits).select("doc_id", "row", "place", "size", "open", "hash", "slots", "fillings")
+    sizes = sorted(r.size for r in items.where(F.col("size") < WINDOW).select("size").distinct().collect())
+    own = template_windows(documents, "doc_id", bits, sizes).select("doc_id", "row", "place", "size", "open", "hash", "slots", "fillings")
     theirs = items.select("item_id", F.col("row").alias("item_row"), F.col("place").alias("item_place"), "windows", "open_windows",
                           "size", "open", "hash", "slots", F.col("fillings").alias("item_fillings"))
     pair = F.transform(F.arrays_zip("item_fillings", "fillings"), lambda x: F.struct(x["item_fillings"].alias("a"), x["fillings"].alias("b")))
