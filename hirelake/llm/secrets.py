@@ -95,8 +95,21 @@ def _matches(text: Column, pattern: str, rank: int, group: int = 0, size: int =
     return F.when(F.regexp_like(text, F.lit(pattern)), F.aggregate(pieces, state, step, lambda acc: acc["spans"]))
 
 
-def _overlap(a: Column, b: Column) -> Column:
-    return (a["start"] < b["end"]) & (b["start"] < a["end"])
+def _uncovered(span: Column, others: Column) -> Column:
+    """The parts of a span, of two characters at least, that none of the sorted others covers."""
+    none = F.filter(F.array(span), lambda _: F.lit(False))
+
+    def part(start, end):
+        found = F.substring(span["found"], start - span["start"] + 1, end - start)
+        return F.array(F.struct(start.alias("start"), span["rank"].alias("rank"), end.alias("end"), found.alias("found")))
+
+    def add(acc, end):
+        return F.when(end - acc["at"] > 1, F.concat(acc["parts"], part(acc["at"], end))).otherwise(acc["parts"])
+
+    def step(acc, other):
+        return F.struct(F.greatest(acc["at"], other["end"]).alias("at"), add(acc, F.least(other["start"], span["end"])).alias("parts"))
+
+    return F.aggregate(others, F.struct(span["start"].alias("at"), none.alias("parts")), step, lambda acc: add(acc, span["end"]))
 
 
 def find_secrets(documents: DataFrame, keep: Column, model: list[float]) -> DataFrame:
@@ -108,7 +121,8 @@ def find_secrets(documents: DataFrame, keep: Column, model: list[float]) -> Data
     known = [_matches(F.col("body"), p, rank, *more) for rank, (p, *more) in enumerate([(ASSIGNMENT, 2, MIN_ASSIGNED), (ACCESS_KEY,), (HEX_RUN,)])]
     long = _matches(F.col("body"), CANDIDATE, len(known))
     rows = evaluate_once(rows.select("kept_row", "body", F.concat(*[F.coalesce(x, empty) for x in known]).alias("base"), F.coalesce(long, empty).alias("long")))
-    fresh = F.filter("long", lambda x: ~F.exists("base", lambda y: _overlap(x, y)) & (randomness(x["found"], model) >= MIN_SCORE))
+    rest = F.flatten(F.transform("long", lambda x: _uncovered(x, F.array_sort("base"))))
+    fresh = F.filter(rest, lambda x: randomness(x["found"], model) >= MIN_SCORE)
     bare = lambda spans: F.array_sort(F.transform(spans, lambda x: F.struct(x["start"].alias("start"), x["rank"].alias("rank"), x["end"].alias("end"))))
     return evaluate_once(rows.select("kept_row", "body", bare(F.col("base")).alias("base"), bare(F.concat("base", fresh)).alias("all_spans")))
 
