@@ -36,10 +36,26 @@ TEMPLATES = {
                 "it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"],
     "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2",
                 "it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License"],
+    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3",
+                 "it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License"],
+    "LGPL-2.1": ["This work is licensed under the GNU Lesser General Public License, version 2.1",
+                 "it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License"],
+    "AGPL-3.0": ["This work is licensed under the GNU Affero General Public License, version 3",
+                 "it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
     "CC-BY-4.0": ["Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "CC-BY-NC-SA-4.0": ["Licensed under CC BY-NC-SA 4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"],
+    "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License"],
+    "CC-BY-NC-ND-4.0": ["Licensed under CC BY-NC-ND 4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"],
+    "CC0-1.0": ["Licensed under CC0 1.0", "Released under CC0 1.0", "This work is licensed under CC0 1.0 Universal",
+                "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"],
+    "ISC": ["Licensed under the ISC License", "Released under the ISC License",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
+    "EPL-2.0": ["made available under the terms of the Eclipse Public License 2.0"],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0"],
+    "Zlib": ["This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages"],
     "Unlicense": ["This is free and unencumbered software released into the public domain"],
 }
 
