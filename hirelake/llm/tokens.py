@@ -81,7 +81,7 @@ class WordEncoder:
             word = text.encode()
             text = "".join(map(self._letters.__getitem__, word))
         else:
-            text = word.decode("ascii")
+            text = word.decode("ascii").lower()
         return self._pack([t.id for t in self._model.tokenize(text)])
 
     def _learn(self, word: bytes) -> bytes:
