@@ -28,16 +28,18 @@ def _fields(specs: dict[str, TableSpec]) -> dict[str, str]:
     kinds: dict[str, str] = {}
     for spec in specs.values():
         for f in spec.fields:
-            kinds.setdefault(f.name, f.kind)
+            if kinds.setdefault(f.name, f.kind) != f.kind:
+                raise ValueError(f"field {f.name} has two kinds; validate its tables apart")
     return kinds
 
 
 def validate(records: DataFrame, specs: dict[str, TableSpec] = TABLES) -> DataFrame:
-    """Add ``ok``, ``errors`` and one typed column per model field.
+    """Add ``ok``, ``errors`` and one typed column per field of the models ``specs``.
 
     ``records`` has ``table_name``, ``pos`` and ``record`` (VARIANT). Typed
     columns of fields a table does not have are NULL; ``label`` holds the
-    text of the dimension tables' second field (department or job).
+    text of the second field of models with two (department or job), unless a model
+    has a field of that name.
     """
     kinds = _fields(specs)
     record = F.col("record")
@@ -82,18 +84,11 @@ def validate(records: DataFrame, specs: dict[str, TableSpec] = TABLES) -> DataFr
     staged = staged.withColumn("errors", errors).withColumn("ok", F.size("errors") == 0)
     staged = evaluate_once(staged, keep=records.columns)
 
-    typed = []
-    label = None
-    for name, spec in specs.items():
-        if len(spec.fields) == 2:
-            second = F.col(f"_v_{spec.fields[1].name}")
-            is_table = F.col("table_name") == name
-            label = F.when(is_table, second) if label is None else label.when(is_table, second)
-    for name in ("id", "name", "datetime", "department_id", "job_id"):
-        if name in kinds:
-            typed.append(F.when(F.col("ok"), F.col(f"_v_{name}")).alias(name))
-    if label is not None:
-        typed.append(F.when(F.col("ok"), label).alias("label"))
-    keep = [c for c in records.columns if c not in {"id", "name", "datetime", "department_id",
-                                                     "job_id", "label"}]
-    return staged.select(*keep, "errors", "ok", *typed)
+    ok = F.col("ok")
+    typed = {name: F.when(ok, F.col(f"_v_{name}")) for name in kinds}
+    pairs = [(name, spec.fields[1].name) for name, spec in specs.items() if len(spec.fields) == 2]
+    if pairs and "label" not in kinds:
+        second = F.coalesce(*[F.when(F.col("table_name") == name, F.col(f"_v_{f}").cast("string")) for name, f in pairs])
+        typed["label"] = F.when(ok, second)
+    return staged.select(*[c for c in records.columns if c not in typed], "errors", "ok",
+                         *[value.alias(name) for name, value in typed.items()])

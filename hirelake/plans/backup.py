@@ -1,21 +1,20 @@
 """Backups of the tables to dated Avro files, and restores.
 
-Writing. ``backup_table`` writes a table's rows as sharded Avro files to a
-new folder ``{root}/{table}/{table}_{yyyyMMdd}_{run}/``, one shard per task,
-so a second backup on the same date never overwrites the first. The row
-count is observed on the write itself. A small ``manifest`` dataset is
-written into the folder last: a backup without one is incomplete and is
-never restored.
-
-Choosing. A bucket listing has one row per object (path, created,
-size_bytes). A shard is an object named
-``backups/{t}/{t}_{yyyyMMdd}_{12 digits}.avro``; a backup is the set of
-shards of one table and date stamp, and its time is its latest shard's
-creation time. The newest backup is chosen by that time, not by the date in
-the name, and every shard of it is restored.
-
-The listing queries are small aggregations over the listing; only the
-chosen backup's paths ever reach the driver.
+Layout. A backup is a set of shards named ``backups/{t}/{t}_{yyyyMMdd}_{12 digits}.avro``, all of one
+table and date stamp, in a bucket or folder. Writing, listing and restoring use the same names.
+
+Writing. ``backup_table`` writes a table's rows to a staging folder, one shard per task, and then
+moves the shards to their names. Each backup of a date claims a number of its own, which begins the
+shard numbers, so a second backup on the same date never overwrites the first. A small ``.complete``
+object with the row count comes last; shards of a backup without it are never restored.
+
+Choosing. A bucket listing has one row per object (path, created, size_bytes). A backup's time is its
+latest shard's creation time. The newest backup is chosen by that time, not by the date in the name,
+and every shard of it is restored. Buckets that other tools fill have no ``.complete`` objects; there
+all shards of a stamp count as one backup.
+
+The listing queries are small aggregations over the listing; only the chosen backup's paths ever
+reach the driver.
 """
 
 from __future__ import annotations
@@ -23,16 +22,19 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.functions.timeutil import instant_micros, utc_month
 from hirelake.sources.avro import read_avro, write_avro
+from hirelake.sources.files import Files
 from hirelake.sources.tables import read_table
 from hirelake.specs import BACKUP_ORDER
 
 SHARD_RE = r"^backups/(departments|hired_employees|jobs)/\1_(\d{8})_(\d{12})\.avro\z"
+COMPLETE_RE = r"^backups/([a-z_]+)/\1_(\d{8})_(\d{4})\.(\d+)-rows\.complete\z"
+RUN_SHARDS = 100_000_000
+"""Shards that one backup of a date may have; its number times this begins its shard numbers."""
 TABLE_PREFIX_RE = r"^backups/(departments|hired_employees|jobs)/"
 
 
@@ -138,30 +140,27 @@ def backup_storage_by_month(objects: DataFrame) -> DataFrame:
 
 # --- Writing and restoring backups -----------------------------------------
 
-def backup_folder(root: str, table: str, as_of: dt.date, run: str) -> str:
-    return f"{root.rstrip('/')}/{table}/{table}_{as_of:%Y%m%d}_{run}"
-
-
 def backup_table(spark: SparkSession, table: str, root: str, as_of: dt.date,
                  name: str | None = None) -> DataFrame:
-    """Back up every row of catalog table ``table`` to a new dated backup.
+    """Back up every row of catalog table ``table`` to a new dated backup below ``root``.
 
     Returns one row (table_name, as_of, rows). ``name`` is the table name
     used in the backup path (the table's own name by default).
     """
     from pyspark.sql import Observation
     name = name or table.split(".")[-1]
-    run = f"{dt.datetime.now(dt.timezone.utc):%H%M%S}{uuid.uuid4().hex[:8]}"
-    folder = backup_folder(root, name, as_of, run)
-    observed = Observation(f"backup-{run}")
-    rows = spark.table(table).observe(observed, F.count(F.lit(1)).alias("rows"))
-    write_avro(rows, f"{folder}/data")
-    n = int(observed.get["rows"])
-    manifest = spark.createDataFrame(
-        [(name, as_of, n, folder, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-        "table_name string, as_of date, rows bigint, folder string, completed timestamp_ntz")
-    manifest.coalesce(1).write.mode("errorifexists").json(f"{folder}/manifest")
-    return spark.createDataFrame([(name, as_of, n)],
+    root = root.rstrip("/")
+    files, stem = Files(spark, root), f"{root}/backups/{name}/{name}_{as_of:%Y%m%d}"
+    run = next(i for i in range(RUN_SHARDS) if files.create_new(f"{stem}_{i:04d}.started"))
+    staging = f"{root}/staging/{name}-{uuid.uuid4().hex}"
+    observed = Observation(f"backup-{uuid.uuid4().hex}")
+    write_avro(spark.table(table).observe(observed, F.count(F.lit(1)).alias("rows")), staging)
+    rows = int(observed.get["rows"])
+    for i, shard in enumerate(files.names(staging, ".avro")):
+        files.move(f"{staging}/{shard}", f"{stem}_{run * RUN_SHARDS + i:012d}.avro")
+    files.write_text(f"{stem}_{run:04d}.{rows}-rows.complete", "complete\n")
+    files.remove_folder(staging)
+    return spark.createDataFrame([(name, as_of, rows)],
                                  "table_name string, as_of date, rows bigint")
 
 
@@ -176,49 +175,75 @@ def backup_all(spark: SparkSession, database: str, root: str, as_of: dt.date) ->
     return spark.createDataFrame(out, "table_name string, seq int, as_of date, rows bigint")
 
 
-def completed_backups(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Completed backups of ``table`` under ``root`` (those with a manifest)."""
-    pattern = f"{root.rstrip('/')}/{table}/{table}_*/manifest"
-    try:
-        return spark.read.schema(
-            "table_name string, as_of date, rows bigint, folder string, "
-            "completed timestamp_ntz").json(pattern)
-    except AnalysisException:
-        return spark.createDataFrame([], "table_name string, as_of date, rows bigint, "
-                                         "folder string, completed timestamp_ntz")
+def list_backup_files(spark: SparkSession, bucket_root: str, prefix: str = "backups") -> DataFrame:
+    """(path, created, size_bytes) for every object under
+    ``{bucket_root}/{prefix}``, with paths relative to ``bucket_root``, as
+    the listing queries expect. Only file metadata is read, never content.
+    Spark reports modification time, so copying objects changes it."""
+    root = bucket_root.rstrip("/")
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load(f"{root}/{prefix}").select("path", "modificationTime", "length"))
+    # Spark gives full paths; what follows the last "{root}/" is the object's name.
+    relative = F.concat(F.lit(f"{prefix}/"), F.substring_index("path", f"{root.split(':')[-1]}/{prefix}/", -1))
+    return files.select(relative.alias("path"), F.col("modificationTime").alias("created"),
+                        F.col("length").alias("size_bytes"))
+
+
+def complete_shards(objects: DataFrame) -> DataFrame:
+    """The shards that belong to a complete backup: (table_name, stamp, shard, path, created, size_bytes, expected_rows).
+
+    Of several backups of one date, the last complete one counts. Where a table has no ``.complete`` objects, all its
+    shards do, and ``expected_rows`` is null."""
+    found = [F.regexp_extract("path", COMPLETE_RE, i) for i in range(1, 5)]
+    marks = (objects.where(F.col("path").rlike(COMPLETE_RE))
+             .select(found[0].alias("table_name"), F.to_date(found[1], "yyyyMMdd").alias("stamp"), found[2].cast("bigint").alias("run"), found[3].cast("bigint").alias("expected_rows")))
+    last = marks.groupBy("table_name", "stamp").agg(F.max("run").alias("run"), F.max_by("expected_rows", "run").alias("expected_rows"))
+    marked = marks.select("table_name").distinct().withColumn("marked", F.lit(True))
+    run = F.floor(F.col("shard") / RUN_SHARDS)
+    return (shards(objects).join(last, ["table_name", "stamp"], "left").join(marked, "table_name", "left")
+            .where((run == F.col("run")) | F.col("marked").isNull())
+            .select("table_name", "stamp", "shard", "path", "created", "size_bytes", "expected_rows"))
+
+
+def restored_rows(spark: SparkSession, root: str, name: str, objects: DataFrame | None = None) -> tuple[DataFrame, int | None]:
+    """The rows of the newest complete backup of table ``name`` below ``root``, from every shard of it, and how many there
+    must be (None if the backup doesn't say). ``objects`` is the bucket's listing, made here by default.
+    Only the chosen shards' names reach the driver. Raises if there is no backup."""
+    objects = list_backup_files(spark, root) if objects is None else objects
+    complete = complete_shards(objects).where(F.col("table_name") == name)
+    newest = _newest(complete.groupBy("table_name", "stamp").agg(F.max("created").alias("backup_time"), F.count(F.lit(1)).alias("shards"),
+                                                                F.sum("size_bytes").alias("total_bytes")))
+    chosen = complete.join(newest.select("stamp"), "stamp").select("path", "expected_rows").collect()
+    if not chosen:
+        raise FileNotFoundError(f"no complete backup of {name} under {root}")
+    return read_avro(spark, [f"{root.rstrip('/')}/{r.path}" for r in chosen]), chosen[0].expected_rows
 
 
 def restore_table(spark: SparkSession, table: str, root: str, mode: str = "append",
-                  name: str | None = None) -> int:
-    """Restore catalog table ``table`` from its newest completed backup.
+                  name: str | None = None, objects: DataFrame | None = None) -> int:
+    """Restore catalog table ``table`` from its newest complete backup.
 
     ``mode="append"`` adds the backup's rows to the table (the table is
     created if missing); ``mode="replace"`` swaps the table's rows for them
-    atomically, keeping its properties. Every shard of the backup is loaded.
-    Raises if the table has no backup, and before it changes the table if the
-    shards don't hold as many rows as were backed up. Returns the number of rows restored.
+    atomically, keeping its properties. Raises if the table has no backup, and before
+    it changes the table if the shards don't hold as many rows as were backed up.
+    Returns the number of rows restored.
     """
     from hirelake.plans.catalog import replace_table
-    name = name or table.split(".")[-1]
-    newest = (completed_backups(spark, root, name)
-              .orderBy(F.desc("completed"), F.desc("folder")).limit(1).collect())
-    if not newest:
-        raise FileNotFoundError(f"no completed backup of {name} under {root}")
-    rows = read_avro(spark, f"{newest[0].folder}/data")
-    expected = int(newest[0].rows)
+    rows, expected = restored_rows(spark, root, name or table.split(".")[-1], objects)
+    found = rows.count()
+    if expected is not None and found != expected:
+        raise ValueError(f"{found} rows instead of {expected}; {table} is unchanged")
     if mode == "replace":
-        replace_table(spark, table, rows, expected_rows=expected)
+        replace_table(spark, table, rows, expected_rows=found)
     elif mode == "append":
-        found = rows.count()
-        if found != expected:
-            raise ValueError(f"{found} rows instead of {expected}; {table} is unchanged")
         if spark.catalog.tableExists(table):
             rows.select(*spark.table(table).columns).write.insertInto(table)
         else:
             rows.write.saveAsTable(table)
     else:
         raise ValueError(f"mode must be 'append' or 'replace', not {mode!r}")
-    return expected
+    return found
 
 
 # --- Runners over a folder of Parquet tables -------------------------------
@@ -349,37 +374,3 @@ RESTORE_POINT_AS_OF_SQL = "WITH" + SHARDS_SQL + r"""
 SELECT table_name, stamp, shards, total_bytes, backup_time FROM (
   SELECT *, row_number() OVER (PARTITION BY table_name ORDER BY backup_time DESC, stamp DESC) AS rn
   FROM backups WHERE backup_time <= TIMESTAMPTZ '2022-06-30 12:00:00+00') WHERE rn = 1"""
-
-
-# --- Backups stored as flat shards in a bucket ------------------------------
-
-def list_backup_files(spark: SparkSession, bucket_root: str, prefix: str = "backups") -> DataFrame:
-    """(path, created, size_bytes) for every object under
-    ``{bucket_root}/{prefix}``, with paths relative to ``bucket_root``, as
-    the listing queries expect. Only file metadata is read, never content.
-    Spark reports modification time, so copying objects changes it."""
-    root = bucket_root.rstrip("/")
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .load(f"{root}/{prefix}").select("path", "modificationTime", "length"))
-    # Spark gives full paths; what follows the last "{root}/" is the object's name.
-    relative = F.concat(F.lit(f"{prefix}/"), F.substring_index("path", f"{root.split(':')[-1]}/{prefix}/", -1))
-    return files.select(relative.alias("path"), F.col("modificationTime").alias("created"),
-                        F.col("length").alias("size_bytes"))
-
-
-def restore_from_listing(spark: SparkSession, table: str, bucket_root: str, objects: DataFrame,
-                         mode: str = "append", name: str | None = None) -> int:
-    """Restore ``table`` from every shard of its newest flat backup in a
-    bucket listing (see :func:`latest_backup`). Only the chosen shards'
-    paths reach the driver. Returns the number of shards loaded."""
-    from hirelake.plans.catalog import replace_table
-    name = name or table.split(".")[-1]
-    chosen = latest_backup(objects).where(F.col("table_name") == name).select("path").collect()
-    if not chosen:
-        raise FileNotFoundError(f"no backup of {name} in the listing")
-    rows = read_avro(spark, [f"{bucket_root.rstrip('/')}/{r.path}" for r in chosen])
-    if mode == "replace":
-        replace_table(spark, table, rows)
-    else:
-        rows.select(*spark.table(table).columns).write.insertInto(table)
-    return len(chosen)

@@ -26,7 +26,7 @@ partitioning, so the per-request aggregates add no further exchange.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.functions.hire_time import with_iso_timestamp
@@ -119,6 +119,15 @@ def entity_outcomes(requests: DataFrame) -> DataFrame:
     return _entity_counts(answer_frame(requests).where(F.col("entity").isNotNull()))
 
 
+def _answer(invalid: Column, processed: Column, rejected: Column) -> tuple[Column, Column]:
+    """(status, message) of a request: ``processed`` counts the records of entities without a reject."""
+    status = F.when(invalid, 400).when(rejected > 0, F.when(processed > 0, 207).otherwise(400)).otherwise(200)
+    message = (F.when(invalid, INVALID_JSON)
+               .when(rejected > 0, F.when(processed > 0, MESSAGES[207]).otherwise(MESSAGES[400]))
+               .otherwise(MESSAGES[200]))
+    return status.cast("int"), message
+
+
 def summarize(frame: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One answer per request from its :func:`answer_frame` rows."""
     is_record = F.col("record").isNotNull()
@@ -142,13 +151,8 @@ def summarize(frame: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
 
     processed, inserted, rejected = (count("records_processed"), count("rows_inserted"),
                                      count("rows_rejected"))
-    status = (F.when(F.col("invalid"), 400)
-              .when(rejected > 0, F.when(processed > 0, 207).otherwise(400))
-              .otherwise(200))
-    message = (F.when(F.col("invalid"), INVALID_JSON)
-               .when(rejected > 0, F.when(processed > 0, MESSAGES[207]).otherwise(MESSAGES[400]))
-               .otherwise(MESSAGES[200]))
-    return per_request.select("request_id", status.cast("int").alias("status"),
+    status, message = _answer(F.col("invalid"), processed, rejected)
+    return per_request.select("request_id", status.alias("status"),
                               message.alias("message"), processed.alias("records_processed"),
                               inserted.alias("rows_inserted"), rejected.alias("rows_rejected"),
                               *carry, "invalid")
@@ -163,6 +167,38 @@ def ingest_summary(requests: DataFrame) -> DataFrame:
     return summarize(answer_frame(requests)).select(*ANSWER_COLUMNS)
 
 
+def api_replies(requests: DataFrame) -> DataFrame:
+    """(request_id, status, reply): the JSON reply to each request. Next to the message it echoes the records of entities
+    without a reject, and names the errors of each rejected record; records stand as they were sent.
+
+    Records are turned back into JSON from their VARIANT values, which keep their types. The lists of a reply are no longer
+    than its request's body, and gathering them keeps the partitioning by request_id."""
+    frame = answer_frame(requests)
+    is_record, record = F.col("record").isNotNull(), F.to_json("record")
+    errors = F.to_json("errors", {"ignoreNullFields": "false"})
+    rejected = F.concat(F.lit('{"record":'), record, F.lit(',"errors":'), errors, F.lit("}"))
+    ordered = lambda keep, text: F.sort_array(F.collect_list(F.when(keep, F.struct("pos", text.alias("json")))))
+    entities = {name: rank for rank, (name, _) in enumerate(ENTITY_TABLES)}
+    rank = F.coalesce(*[F.when(F.col("entity") == name, n) for name, n in entities.items()])
+    per_entity = (frame.groupBy("request_id", "entity")
+                  .agg(F.max("invalid").alias("invalid"), ordered(is_record, record).alias("records"),
+                       ordered(is_record & ~F.col("ok"), rejected).alias("rejects"))
+                  .withColumn("rank", rank))
+    entity_records = F.struct("rank", F.when(F.size("rejects") == 0, F.col("records")).otherwise(F.slice("records", 1, 0)).alias("found"))
+    joined = lambda lists: F.flatten(F.transform(F.sort_array(F.collect_list(lists)), lambda x: x["found"]["json"]))
+    per_request = (per_entity.groupBy("request_id")
+                   .agg(F.max("invalid").alias("invalid"), joined(entity_records).alias("successful"),
+                        joined(F.struct("rank", F.col("rejects").alias("found"))).alias("failed")))
+    status, message = _answer(F.col("invalid"), F.size("successful"), F.size("failed"))
+    listed = lambda name: F.concat(F.lit(f',"{name}":['), F.array_join("successful" if name == "successful_records" else "failed", ","), F.lit("]"))
+    details = F.when(F.col("status") == 200, F.concat(F.lit(',"records_processed":'), F.size("successful").cast("string"))) \
+        .otherwise(F.concat(listed("successful_records"), listed("errors")))
+    reply = F.when(F.col("invalid"), F.concat(F.lit('{"error":"'), F.col("message"), F.lit('"}'))) \
+        .otherwise(F.concat(F.lit('{"message":"'), F.col("message"), F.lit('"'), details, F.lit("}")))
+    return (per_request.withColumns({"status": status, "message": message})
+            .select("request_id", "status", reply.alias("reply")))
+
+
 REJECT_COLUMNS = ["request_id", "entity", "table_name", "pos", "record", "errors"]
 
 
@@ -365,6 +401,10 @@ def run_api_ingest(spark, folder: str) -> DataFrame:
     return api_ingest(spark, _requests(spark, folder), database)
 
 
+def run_api_replies(spark, folder: str) -> DataFrame:
+    return api_replies(_requests(spark, folder))
+
+
 def run_ingest_status_daily(spark, folder: str) -> DataFrame:
     return ingest_status_daily(_requests(spark, folder))
 

@@ -12,7 +12,7 @@ import os
 import duckdb
 
 TABLES = ("departments", "jobs", "hired_employees", "insert_requests", "load_requests",
-          "upload_lines", "backup_objects")
+          "upload_lines", "backup_objects", "leavers")
 
 
 def duck(folder: str):

@@ -81,7 +81,10 @@ def test_backup_restore_round_trip(spark, tmp_path):
     out = backup.backup_table(spark, f"{db}.hired_employees", root, dt.date(2024, 5, 1)).first()
     assert out.rows == 200
     backup.backup_table(spark, f"{db}.hired_employees", root, dt.date(2024, 5, 1))
-    assert len(list((tmp_path / "backups" / "hired_employees").iterdir())) == 2
+    listed = backup.list_backup_files(spark, root)
+    assert {(r.table_name, r.shard) for r in backup.list_backups(listed).where("is_shard").collect()} \
+        == {("hired_employees", run * backup.RUN_SHARDS + i) for run in (0, 1) for i in range(4)}
+    assert backup.complete_shards(listed).count() == 4
     table = spark.table(f"{db}.hired_employees")
     original = table.collect()
     backup.restore_table(spark, f"{db}.hired_employees", root, mode="replace")
@@ -129,7 +132,6 @@ def test_flat_bucket_listing_and_restore(spark, tmp_path):
     (bucket / "backups" / "jobs" / "README").write_text("made-up stray object for the test")
     listing = backup.list_backup_files(spark, str(bucket))
     assert {r.path for r in listing.collect()} >= {"backups/jobs/README"}
-    n = backup.restore_from_listing(spark, f"{db}.jobs", str(bucket), listing, mode="replace")
-    assert n == len(parts)
+    assert backup.restore_table(spark, f"{db}.jobs", str(bucket), mode="replace", objects=listing) == 30
     got = sorted(tuple(r) for r in spark.table(f"{db}.jobs").collect())
     assert got == rows

@@ -11,10 +11,8 @@ from tests.conftest import data_dir
 
 # Made-up request bodies for the test, including faulty ones.
 FIXTURE_BODIES = [
-    '{"hired_employees": [{"datetime": "2021-03-19T16:05:00+01:00", "name": "Rosa Lind", "job_id": 14, "department_id": 3, "id": 71}'
-    ', {"datetime": "2020-12-31", "name": "Ivo Marsh", "job_id": 2, "department_id": 8, "id": 72}]'
-    ', "jobs": [{"job": "Surveyor", "id": 41}, {"job": "Baker", "id": 42}]'
-    ', "departments": [{"department": "Archive", "id": 51}, {"department": true, "id": 52}]}',
+    '{"jobs": [{"id": 90, "job": "Glazier"}, {"id": null, "job": "Roofer"}, {"id": 92, "job": "Joiner"}], '
+    '"employees": [{"id": 33, "name": "Noor Adeyemi", "datetime": "2021-06-30", "department_id": 4, "job_id": 90}]}',
     '{"jobs":[{"id":1,"job":""},{"id":"2","job":"Developer","extra":true}]}',
     '{"departments":[{"id":1,"department":"Legal"},{"id":2}]}',
     '{"departments":[{"id":1.5,"department":"X"}],"jobs":[{"id":3.0,"job":"Tester"}]}',
@@ -37,7 +35,7 @@ FIXTURE_BODIES = [
 ]
 
 EXPECTED = {  # request_id: (status, records_processed, rows_inserted, rows_rejected)
-    1: (207, 4, 5, 1), 2: (200, 2, 2, 0), 3: (400, 0, 1, 1), 4: (207, 1, 1, 1),
+    1: (207, 1, 3, 1), 2: (200, 2, 2, 0), 3: (400, 0, 1, 1), 4: (207, 1, 1, 1),
     5: (400, 0, 0, 1), 6: (200, 1, 1, 0), 7: (400, 0, 0, 1), 8: (400, 0, 0, 1),
     9: (200, 0, 0, 0), 10: (200, 0, 0, 0), 11: (400, 0, 0, 0), 12: (400, 0, 0, 0),
     13: (400, 0, 0, 1), 14: (200, 1, 1, 0), 15: (400, 0, 0, 0), 16: (200, 0, 0, 0),
@@ -65,7 +63,7 @@ def test_fixture_outcomes(fixture_requests):
 def test_fixture_error_codes(fixture_requests):
     codes = {(r.request_id, r.pos): [(e.field, e.code) for e in r.errors]
              for r in ingest.validate_rejected(fixture_requests).collect()}
-    assert codes[(1, 1)] == [("department", "string_type")]
+    assert codes[(1, 1)] == [("id", "int_type")]
     assert codes[(3, 1)] == [("department", "missing")]
     assert codes[(4, 0)] == [("id", "int_type")]
     assert codes[(5, 0)] == [("datetime", "iso_8601"), ("job_id", "int_type")]
@@ -119,7 +117,7 @@ def test_api_ingest_writes_tables(spark, fixture_requests, tmp_path):
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{tmp_path}/db'")
     answers = ingest.api_ingest(spark, fixture_requests, db)
     assert answers.count() == len(EXPECTED)
-    assert spark.table(f"{db}.hired_employees").count() == 3
+    assert spark.table(f"{db}.hired_employees").count() == 2
     assert spark.table(f"{db}.jobs").count() == 6
     assert spark.table(f"{db}.departments").count() == 2
     assert spark.table(f"{db}.rejects").count() == sum(rejected for *_, rejected in EXPECTED.values())
@@ -254,3 +252,29 @@ def test_padded_empty_body_is_invalid(spark):
         "request_id bigint, caller string, received_at timestamp, body string")
     got = {r.request_id: r.status for r in ingest.ingest_summary(reqs).collect()}
     assert got == {1: 400, 2: 400, 3: 400, 4: 200}
+
+
+def plain_replies(requests):
+    """The replies as JSON values, by the plain restatement of validation."""
+    entities, replies = {}, {}
+    for request_id, entity, _, _, record, errors, _ in ref.records(requests):
+        entities.setdefault(request_id, {}).setdefault(entity, []).append((record, errors))
+    for request_id, (status, message, processed, _, _) in ref.summaries(requests).items():
+        parts = entities.get(request_id, {}).values()
+        if message == ingest.INVALID_JSON:
+            reply = {"error": message}
+        elif status == 200:
+            reply = {"message": message, "records_processed": processed}
+        else:
+            reply = {"message": message,
+                     "successful_records": [r for rows in parts if not any(e for _, e in rows) for r, _ in rows],
+                     "errors": [{"record": r, "errors": [{"field": f, "code": c} for f, c in e]} for rows in parts for r, e in rows if e]}
+        replies[request_id] = (status, reply)
+    return replies
+
+
+@pytest.mark.parametrize("source", ["fixture", "sf0.001", "odd"])
+def test_replies_equal_the_plain_restatement(spark, fixture_requests, source):
+    requests = fixture_requests if source == "fixture" else spark.read.parquet(f"{data_dir(source)}/insert_requests.parquet")
+    got = {r.request_id: (r.status, json.loads(r.reply, parse_float=Decimal)) for r in ingest.api_replies(requests).collect()}
+    assert got == plain_replies([tuple(r) for r in requests.select("request_id", "caller", "received_at", "body").collect()])

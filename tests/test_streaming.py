@@ -45,6 +45,13 @@ def test_stream_ingest_equals_batch_and_survives_restart(spark, tmp_path):
     want = ingest.accepted_hires(requests).select("id", "name", "datetime", "department_id",
                                                   "job_id")
     assert same_bag(hires, want)
+    spark.sql(f"CREATE DATABASE streamed_tables LOCATION '{tmp_path}/db'")
+    for _ in range(2):
+        ingest_stream.publish_stream_tables(spark, root, "streamed_tables")
+    assert same_bag(spark.table("streamed_tables.hired_employees"), want)
+    records = ingest.accepted_dimension_records(requests)
+    for table in ("departments", "jobs"):
+        assert same_bag(spark.table(f"streamed_tables.{table}"), records.where(f"table_name = '{table}'").select("id", "label"))
 
 
 def test_replayed_batch_adds_nothing(spark, tmp_path):
