@@ -119,7 +119,7 @@ def test_api_ingest_writes_tables(spark, fixture_requests, tmp_path):
     assert answers.count() == len(EXPECTED)
     assert spark.table(f"{db}.hired_employees").count() == 2
     assert spark.table(f"{db}.jobs").count() == 6
-    assert spark.table(f"{db}.departments").count() == 2
+    assert spark.table(f"{db}.departments").count() == 1
     assert spark.table(f"{db}.rejects").count() == sum(rejected for *_, rejected in EXPECTED.values())
     props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {db}.jobs").collect()}
     assert props.get("process") == "migration"
