@@ -2,8 +2,9 @@
 
 Three patterns find assignments, access keys and runs of hexadecimal digits. Beyond
 them, long unbroken strings are scored by two character Markov models, one of random
-strings and one of ordinary words and identifiers. The sum of the log-likelihood ratios
-of a string's character pairs tells which of the two it resembles.
+strings and one of ordinary words, identifiers, paths and numbers. The log-likelihood ratio
+of a string's character pairs tells which of the two it resembles: its sum must be
+high enough to be sure, and its mean high enough for the whole string to look random.
 
 Scanning is done by column expressions on each row, without shuffles.
 """
@@ -29,23 +30,39 @@ TRAINING_DOCUMENTS = 2000
 """Documents whose words and digests train the two models: those with the smallest hashed ids."""
 MIN_SCORE = 12.0
 """Least log-likelihood ratio, in nats, of a string that counts as random."""
+MIN_MEAN_SCORE = 1.5
+"""Least log-likelihood ratio per pair of characters."""
+SCAN_BLOCK = 256
+"""Matches whose places are added up together, so that time grows with the matches of a text, not their square."""
 
 # Characters of candidates lie between "+" and "z".
 _FIRST, _SPAN = ord("+"), ord("z") - ord("+") + 1
 
 
 def training_samples(documents: DataFrame) -> DataFrame:
-    """(sample, secret): random strings made from digests of texts, and the words of the
-    texts, alone and joined to identifiers."""
-    some = documents.where(F.col("text").isNotNull()).select("text").orderBy(F.xxhash64("doc_id"), "text").limit(TRAINING_DOCUMENTS)
+    """(sample, secret): random strings made from digests of texts, and the words of the texts as
+    people join them: identifiers in several styles, constants, paths, and dates and numbers.
+
+    Texts are chosen by their ids alone, so that only chosen ones move. Rows without a doc_id teach nothing."""
+    ids = documents.where("doc_id is not null").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS).distinct()
+    some = documents.where("text is not null").select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left_semi").select("text")
     digest = F.sha2("text", 256)
     random = F.array(F.base64(F.unhex(digest)), F.upper(F.md5("text")), digest)
-    # As a column of its own: each word looks up the next one.
+    # As a column of its own: each word looks up the next ones.
     words = evaluate_once(some.select(F.regexp_extract_all("text", F.lit(r"[A-Za-z]{2,}"), F.lit(0)).alias("words")))
-    joined = F.transform("words", lambda w, i: F.concat(w, F.when(i % 3 == 0, F.lit("_")).when(i % 3 == 1, F.lit("-")).otherwise(F.lit("")),
-                                                      F.coalesce(F.get("words", i + 1), F.lit(""))))
+
+    def joined(word: Column, i: Column) -> Column:
+        following = [F.coalesce(F.get("words", i + k), F.lit("")) for k in (1, 2)]
+        parts, lower = [word, *following], [F.lower(x) for x in (word, *following)]
+        number = F.pmod(F.xxhash64(word, i), F.lit(10_000_000))
+        day = F.date_format(F.date_add(F.lit("1990-01-01").cast("date"), (number % 16_000).cast("int")), "yyyy-MM-dd")
+        styles = [F.concat_ws("_", *lower), F.concat_ws("-", *lower), F.initcap(F.concat_ws(" ", *parts)), F.upper(F.concat_ws("_", *parts)),
+                  F.concat(F.lit("/"), F.concat_ws("/", *lower)), F.concat_ws("-", day, F.lpad(number.cast("string"), 8, "0")), F.concat_ws("_", lower[0], number.cast("string")), word]
+        chosen = F.get(F.array(*styles), F.pmod(i, F.lit(len(styles))))
+        return F.replace(chosen, F.lit(" "), F.lit(""))
+
     return (some.select(F.explode(random).alias("sample"), F.lit(True).alias("secret"))
-            .unionAll(words.select(F.explode(joined).alias("sample"), F.lit(False).alias("secret"))))
+            .unionAll(words.select(F.explode(F.transform("words", joined)).alias("sample"), F.lit(False).alias("secret"))))
 
 
 def _pair_codes(sample: Column) -> Column:
@@ -77,52 +94,70 @@ def randomness(sample: Column, model: list[float]) -> Column:
     return F.aggregate(_pair_codes(sample), F.lit(0.0), lambda total, pair: total + F.get(table, pair))
 
 
-def _matches(text: Column, pattern: str, rank: int, group: int = 0, size: int = 0) -> Column:
-    """(start, rank, end, found) of the matches of a pattern, `found` being the given group."""
-    gaps = F.split(text, pattern)
+def looks_random(sample: Column, model: list[float]) -> Column:
+    """Whether a string resembles random ones, as a whole and beyond doubt."""
+    pairs = F.greatest(F.char_length(sample) - 1, F.lit(1))
+    return randomness(sample, model) >= F.greatest(F.lit(MIN_SCORE), MIN_MEAN_SCORE * pairs)
+
+
+SPANS = "array<struct<start:int,rank:int,end:int,found:string>>"
+
+
+def _pieces(text: Column, pattern: str, group: int) -> Column:
+    """The text before each match, the match and its given group; last, the text after all matches."""
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     inner = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else whole
-    pieces = F.arrays_zip(gaps.alias("gap"), whole.alias("match"), inner.alias("found"))
-    none = F.lit(None).cast("array<struct<start:int,rank:int,end:int,found:string>>")
-    state = F.struct(F.lit(0).alias("at"), F.coalesce(none, F.array().cast("array<struct<start:int,rank:int,end:int,found:string>>")).alias("spans"))
+    return F.arrays_zip(F.split(text, pattern).alias("gap"), whole.alias("match"), inner.alias("found"))
+
 
+def _matches(text: Column, pattern: str, rank: int, group: int = 0, size: int = 0) -> Column:
+    """(start, rank, end, found) of the matches of a pattern, `found` being the given group."""
     def step(acc, piece):
         start = acc["at"] + F.char_length(piece["gap"])
         end = start + F.coalesce(F.char_length(piece["match"]), F.lit(0))
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), piece["found"].alias("found"))
         return F.struct(end.alias("at"), F.when(F.char_length(piece["found"]) >= size, F.concat(acc["spans"], F.array(span))).otherwise(acc["spans"]).alias("spans"))
 
-    return F.when(F.regexp_like(text, F.lit(pattern)), F.aggregate(pieces, state, step, lambda acc: acc["spans"]))
-
+    def add_block(acc, block):
+        start = F.struct(acc["at"].alias("at"), F.array().cast(SPANS).alias("spans"))
+        return F.aggregate(block, start, step, lambda done: F.struct(done["at"].alias("at"), F.concat(acc["blocks"], F.array(done["spans"])).alias("blocks")))
 
-def _uncovered(span: Column, others: Column) -> Column:
-    """The parts of a span, of two characters at least, that none of the sorted others covers."""
-    none = F.filter(F.array(span), lambda _: F.lit(False))
+    def in_blocks(pieces):
+        starts = F.sequence(F.lit(1), F.size(pieces), F.lit(SCAN_BLOCK))
+        blocks = F.transform(starts, lambda i: F.slice(pieces, i, SCAN_BLOCK))
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("blocks"))
+        return F.aggregate(blocks, start, add_block, lambda acc: F.flatten(acc["blocks"]))
 
-    def part(start, end):
-        found = F.substring(span["found"], start - span["start"] + 1, end - start)
-        return F.array(F.struct(start.alias("start"), span["rank"].alias("rank"), end.alias("end"), found.alias("found")))
+    # Within `transform`, the pieces are cut once and then named.
+    spans = F.get(F.transform(F.array(_pieces(text, pattern, group)), in_blocks), F.lit(0))
+    return F.when(F.regexp_like(text, F.lit(pattern)), spans)
 
-    def add(acc, end):
-        return F.when(end - acc["at"] > 1, F.concat(acc["parts"], part(acc["at"], end))).otherwise(acc["parts"])
 
-    def step(acc, other):
-        return F.struct(F.greatest(acc["at"], other["end"]).alias("at"), add(acc, F.least(other["start"], span["end"])).alias("parts"))
+def _blanked(text: Column, pattern: str, group: int = 0, size: int = 0) -> Column:
+    """The text with spaces in place of the matches of a pattern."""
+    def blank(piece):
+        match = F.coalesce(piece["match"], F.lit(""))
+        return F.concat(piece["gap"], F.when(F.char_length(piece["found"]) >= size, F.repeat(F.lit(" "), F.char_length(match))).otherwise(match))
 
-    return F.aggregate(others, F.struct(span["start"].alias("at"), none.alias("parts")), step, lambda acc: add(acc, span["end"]))
+    return F.when(F.regexp_like(text, F.lit(pattern)), F.array_join(F.transform(_pieces(text, pattern, group), blank), "")).otherwise(text)
 
 
 def find_secrets(documents: DataFrame, keep: Column, model: list[float]) -> DataFrame:
     """`keep` with `body`, the text (null: empty), and its `base` and `all_spans`: arrays of
     (start, rank, end) in code points, end exclusive, by start and then by kind."""
-    empty = F.array().cast("array<struct<start:int,rank:int,end:int,found:string>>")
+    empty = F.array().cast(SPANS)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = evaluate_once(documents.select(keep.alias("kept_row"), text.alias("body")))
-    known = [_matches(F.col("body"), p, rank, *more) for rank, (p, *more) in enumerate([(ASSIGNMENT, 2, MIN_ASSIGNED), (ACCESS_KEY,), (HEX_RUN,)])]
-    long = _matches(F.col("body"), CANDIDATE, len(known))
-    rows = evaluate_once(rows.select("kept_row", "body", F.concat(*[F.coalesce(x, empty) for x in known]).alias("base"), F.coalesce(long, empty).alias("long")))
-    rest = F.flatten(F.transform("long", lambda x: _uncovered(x, F.array_sort("base"))))
-    fresh = F.filter(rest, lambda x: randomness(x["found"], model) >= MIN_SCORE)
+    patterns = [(ASSIGNMENT, 2, MIN_ASSIGNED), (ACCESS_KEY,), (HEX_RUN,)]
+    known = [F.coalesce(_matches(F.col("body"), p, rank, *more), empty) for rank, (p, *more) in enumerate(patterns)]
+    rows = evaluate_once(rows.select("kept_row", "body", F.concat(*known).alias("base")))
+    # Only what the known formats leave is scored.
+    rows = rows.withColumn("rest", F.col("body"))
+    for pattern, *more in patterns:
+        rows = evaluate_once(rows.withColumn("rest", F.when(F.size("base") > 0, _blanked(F.col("rest"), pattern, *more)).otherwise(F.col("rest"))))
+    long = F.coalesce(_matches(F.col("rest"), CANDIDATE, len(patterns)), empty)
+    rows = evaluate_once(rows.select("kept_row", "body", "base", long.alias("long")))
+    fresh = F.filter("long", lambda x: looks_random(x["found"], model))
     bare = lambda spans: F.array_sort(F.transform(spans, lambda x: F.struct(x["start"].alias("start"), x["rank"].alias("rank"), x["end"].alias("end"))))
     return evaluate_once(rows.select("kept_row", "body", bare(F.col("base")).alias("base"), bare(F.concat("base", fresh)).alias("all_spans")))
 
