@@ -28,6 +28,8 @@ MIN_LITERAL = 5
 """Least words, placeholders aside, of a window that matches with other fillings."""
 MIN_COVERED = 0.5
 """Least share of an item's windows that a document must repeat."""
+MIN_WHOLE = 0.2
+"""Least share of all of an item's windows, those included that can't match with other values: one phrase is no leak."""
 MAX_INSERTED = 4
 """Most words by which parts of one passage may be moved against each other."""
 FILTER_BITS = 24
@@ -172,7 +174,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     n_open = F.size(F.filter("places", lambda x: x["open"]))
     covered = F.greatest(F.size("places") / F.col("windows"), F.when(F.col("open_windows") > 0, n_open / F.col("open_windows")))
     refilled = (n_open == F.col("open_windows")) & (F.size("places") < F.col("windows"))
-    return (passages.withColumn("covered", covered).where(one_to_one & (F.col("covered") >= MIN_COVERED))
+    return (passages.withColumn("covered", covered).where(one_to_one & (F.col("covered") >= MIN_COVERED) & (F.size("places") >= MIN_WHOLE * F.col("windows")))
             .withColumn("reworded", refilled | F.exists("pairs", lambda x: x["a"] != x["b"]))
             .groupBy("row", "item_row").agg(F.max(F.struct("covered", ~F.col("reworded"), "doc_id", "item_id", "reworded")).alias("best"))
             .select("best.doc_id", "best.item_id", "best.covered", "best.reworded"))
