@@ -147,4 +147,5 @@ def keep_good_documents(documents: DataFrame) -> DataFrame:
 
 def run_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdict for every row of `documents`."""
-    return judge(read_table(spark, folder, "documents"), F.col("doc_id")).withColumnRenamed("kept_row", "doc_id").drop("limit")
+    judged = judge(read_table(spark, folder, "documents"), F.col("doc_id")).withColumnRenamed("kept_row", "doc_id")
+    return judged.select(*[c for c in judged.columns if c not in ("distance", "limit")], "distance")
