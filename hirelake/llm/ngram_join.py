@@ -10,10 +10,12 @@ n - ceil(0.75 n) + 2:
 - sets that can have partners on both sides of the boundary do both. The boundary
   minimises the cost over the corpus's set sizes.
 
-Sets meeting in a short list are compared in pairs. Long lists and very common
-shingles come from families of near copies. Those do not list pairs: their members
-are gathered into clusters, a cluster is cut into blocks, and the overlaps in two
-blocks are counted together, leaving a spanning forest of the links.
+Sets that meet are first compared by sketches: a few bits per shingle that bound from
+below how much two sets differ, so that they never part linked sets, but nearly all
+chance meetings. Sets from short lists are compared in pairs. Long lists and very common
+shingles do not list pairs: their members are gathered into clusters, a cluster is cut
+into blocks, and the sets of two blocks are compared together. What stays connected is a
+family of near copies. Only the shingles of families move, to be counted exactly.
 
 Equal sets are one node throughout. No step drops or caps anything: the frequency
 sketch only decides the order of shingles, on which the result does not depend.
@@ -44,7 +46,6 @@ SCAN_COST = 2
 LONG_LIST = 16
 BLOCK_SETS = 1024
 FILTER_BITS = 24
-KEY_BYTES = 5
 
 _LEVEL_SHIFT = np.uint64(58)
 
@@ -130,6 +131,19 @@ def mark(keys: np.ndarray) -> int:
     return int(mix(keys).sum() & np.uint64(0x7FFFFFFF))
 
 
+def sketch_bits(n: int) -> int:
+    """Length of the sketch of a set of n: a power of two, n to 2n bits."""
+    return max(64, 1 << int(n - 1).bit_length())
+
+
+def sketch(keys: np.ndarray) -> bytes:
+    """For each cell of a row, whether the set has an odd number of shingles there. Two sets differ in
+    at least as many shingles as their sketches differ in cells."""
+    bits = sketch_bits(len(keys))
+    cells = np.bincount((mix(keys) & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits(cells & 1, bitorder="little").tobytes()
+
+
 def list_keys(keys: np.ndarray, boundary: int) -> tuple[np.ndarray, np.ndarray]:
     """The lists a set belongs to, and which of them are made of common shingles only."""
     n, out, common = len(keys), [], []
@@ -164,10 +178,11 @@ def describe_sets(documents: DataFrame, keep: Column, levels, boundary: int) ->
             yield pa.record_batch({
                 "kept_row": batch["kept_row"], "n_shingles": pa.array(map(len, sets), pa.int64()),
                 "digest": pa.array(map(digest, sets), pa.binary()), "mark": pa.array(map(mark, sets), pa.int64()),
+                "sketch": pa.array([sketch(x) if len(x) else None for x in sets], pa.binary()),
                 "lists": _long_lists([k[~c] for k, c in lists]), "hubs": _long_lists([k[c] for k, c in lists])})
 
     kind = rows.schema["kept_row"].dataType.simpleString()
-    return rows.mapInArrow(describe, f"kept_row {kind}, n_shingles bigint, digest binary, mark bigint, lists array<bigint>, hubs array<bigint>")
+    return rows.mapInArrow(describe, f"kept_row {kind}, n_shingles bigint, digest binary, mark bigint, sketch binary, lists array<bigint>, hubs array<bigint>")
 
 
 def _partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -249,12 +264,8 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return total
 
 
-def _block_links(table: pa.Table) -> pa.Table:
-    """A spanning forest of the links among the sets of two blocks."""
-    nodes = table["node"].to_numpy()
-    sets = [unpack_keys(x) for x in table["keys"]]
-    sizes = np.array([len(x) for x in sets])
-    near = linked(overlaps(sets), sizes[:, None], sizes[None, :])
+def _forest(nodes: np.ndarray, near: np.ndarray) -> pa.Table:
+    """A spanning forest of the links among `nodes` that the matrix `near` holds."""
     np.fill_diagonal(near, True)
     label = np.arange(len(nodes))
     while True:
@@ -267,26 +278,46 @@ def _block_links(table: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(nodes[moved]), "b": pa.array(nodes[label[moved]])})
 
 
-def pack_keys(keys: np.ndarray) -> bytes:
-    """Five bytes of each shingle, enough to tell the shingles of a few thousand sets apart."""
-    return mix(keys).view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES].tobytes()
+def _block_links(table: pa.Table) -> pa.Table:
+    """A spanning forest of the links among the sets (`keys`) of two blocks."""
+    sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["keys"]]
+    sizes = np.array([len(x) for x in sets])
+    return _forest(table["node"].to_numpy(), linked(overlaps(sets), sizes[:, None], sizes[None, :]))
+
+
+def fold(cells: int, bits: int, to: int) -> int:
+    """A sketch of `bits` cells as one of `to` cells."""
+    while bits > to:
+        bits //= 2
+        cells = (cells >> bits) ^ (cells & ((1 << bits) - 1))
+    return cells
+
+
+def may_link(differing, size_a, size_b):
+    """Whether sets can be linked whose sketches differ in so many cells."""
+    return 7 * differing <= size_a + size_b
 
 
-def unpack_keys(packed: pa.Scalar) -> np.ndarray:
-    data = np.frombuffer(packed.as_buffer(), np.uint8).reshape(-1, KEY_BYTES)
-    keys = np.zeros((len(data), 8), np.uint8)
-    keys[:, :KEY_BYTES] = data
-    return keys.view(np.uint64).reshape(-1)
+def _possible_links(table: pa.Table) -> pa.Table:
+    """As `_block_links`, but of all links that the sketches (`keys`) of the sets allow."""
+    sizes = table["n"].to_numpy()
+    bits = sketch_bits(int(sizes.min()))
+    folded = [fold(int.from_bytes(x.as_py(), "little"), sketch_bits(n), bits).to_bytes(bits // 8, "little")
+              for x, n in zip(table["keys"], sizes.tolist())]
+    cells = np.unpackbits(np.frombuffer(b"".join(folded), np.uint8).reshape(len(sizes), -1), axis=1).astype(np.float32)
+    ones = cells.sum(axis=1)
+    differing = ones[:, None] + ones[None, :] - 2 * (cells @ cells.T)
+    return _forest(table["node"].to_numpy(), may_link(differing, sizes[:, None], sizes[None, :]))
 
 
-def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _possible_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of (a, b, n, other_n, keys, other_keys), the pairs that their sketches allow."""
     for batch in batches:
         good = np.zeros(batch.num_rows, bool)
-        for i, (x, y) in enumerate(zip(batch["keys"], batch["other_keys"])):
-            x, y = unpack_keys(x), unpack_keys(y)
-            both = np.concatenate([x, y])
-            both.sort(kind="stable")
-            good[i] = linked(int((both[1:] == both[:-1]).sum()), len(x), len(y))
+        for i, (n, m, x, y) in enumerate(zip(*(batch[c].to_pylist() for c in ("n", "other_n", "keys", "other_keys")))):
+            bits = sketch_bits(min(n, m))
+            x, y = (fold(int.from_bytes(v, "little"), sketch_bits(k), bits) for v, k in ((x, n), (y, m)))
+            good[i] = may_link((x ^ y).bit_count(), n, m)
         yield pa.record_batch([batch[c].filter(pa.array(good)) for c in ("a", "b")], ["a", "b"])
 
 
@@ -307,18 +338,18 @@ def _sets_of(documents: DataFrame, nodes: DataFrame, levels) -> DataFrame:
                 keys = shingle_set(windows, levels.value)
                 at = mark(keys) % (1 << FILTER_BITS)
                 if len(keys) and shared.value[at >> 5] >> (at & 31) & 1:
-                    found.setdefault(digest(keys), pack_keys(keys))
+                    found.setdefault(digest(keys), keys.tobytes())
             yield pa.record_batch({"digest": pa.array(list(found), pa.binary()), "keys": pa.array(list(found.values()), pa.binary())})
 
     sets = documents.select(F.col("text").cast("string").alias("text")).mapInArrow(rebuild, "digest binary, keys binary")
     return nodes.join(sets.dropDuplicates(["digest"]), "digest").drop("digest", "mark")
 
 
-def _within_bands(clusters: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links among the `sets` (node, keys) of each label in `clusters` (node, label). Partners'
-    sizes differ by a third at most, so a set meets only its own and the neighbouring band of
+def _within_bands(clusters: DataFrame, sets: DataFrame, compare) -> DataFrame:
+    """Links that `compare` finds among the `sets` (node, n, keys) of each label in `clusters` (node, label).
+    Partners' sizes differ by a third at most, so a set meets only its own and the neighbouring band of
     sizes, in blocks of which two are compared at a time. Places are dealt before keys move."""
-    band = F.floor(F.log(F.octet_length("keys") / KEY_BYTES) / math.log(4 / 3)).cast("int")
+    band = F.floor(F.log("n") / math.log(4 / 3)).cast("int")
     banded = (clusters.join(sets.select("node", band.alias("band")), "node")
               .select("label", F.explode(F.array(F.col("band") - 1, "band")).alias("band"), "node"))
     sizes = banded.groupBy("label", "band").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).cast("int").alias("blocks"))
@@ -326,7 +357,7 @@ def _within_bands(clusters: DataFrame, sets: DataFrame) -> DataFrame:
     places = (banded.join(sizes, ["label", "band"])
               .select("label", "band", block.alias("i"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("j"), "node")
               .withColumns({"i": F.least("i", "j"), "j": F.greatest("i", "j")}))
-    return places.join(sets, "node").groupBy("label", "band", "i", "j").applyInArrow(_block_links, "a bigint, b bigint")
+    return places.join(sets, "node").groupBy("label", "band", "i", "j").applyInArrow(compare, "a bigint, b bigint")
 
 
 def _with_members(groups: DataFrame) -> DataFrame:
@@ -344,27 +375,23 @@ def _links(documents: DataFrame, lists: DataFrame, nodes: DataFrame, levels) ->
     # links to the first of its own; near copies then repeat the links from there to the others.
     hub = lambda key: key.bitwiseOR(F.lit(-(1 << 63)))
     common = lists.where(F.size("hubs") > 0).select("row_id", F.transform("hubs", hub).alias("hubs"))
-    hubs = written(common.select(F.col("row_id").alias("a"), F.array_min("hubs").alias("b"))
-                   .unionAll(common.select(F.array_min("hubs").alias("a"), F.explode("hubs").alias("b")).distinct()), "hubs")
-    families = _with_members(linked_groups(met.select("a", "b").unionAll(hubs)).where("node >= 0"))
-    needed = written(nodes.join(families, "node"), "needed-sets")
+    hubs = (common.select(F.col("row_id").alias("a"), F.array_min("hubs").alias("b"))
+            .unionAll(common.select(F.array_min("hubs").alias("a"), F.explode("hubs").alias("b")).distinct()))
+    clusters = linked_groups(met.where("far").select("a", "b").unionAll(hubs)).where("node >= 0")
+
+    sketches = nodes.select("node", "n", F.col("sketch").alias("keys"))
+    others = sketches.toDF("b", "other_n", "other_keys")
+    pairs = (met.where("not far").join(sketches.withColumnRenamed("node", "a"), "a").join(others, "b")
+             .select("a", "b", "n", "other_n", "keys", "other_keys").mapInArrow(_possible_pairs, "a bigint, b bigint"))
+    possible = pairs.unionAll(_within_bands(clusters, sketches, _possible_links))
+    families = _with_members(linked_groups(possible))
+    needed = written(nodes.drop("sketch").join(families, "node"), "needed-sets")
     sets = written(_sets_of(documents, needed, levels), "shingle-sets")
 
     # A family that fits one block is compared there, each set read once.
     links = sets.where(F.col("members") <= BLOCK_SETS).select("label", "node", "keys").groupBy("label").applyInArrow(_block_links, "a bigint, b bigint")
-    large = needed.where(F.col("members") > BLOCK_SETS).select(F.col("node").alias("a"))
-    if large.isEmpty():
-        return links
-    # Larger ones may be long chains of chance meetings: only their dense parts are
-    # compared in blocks, the rest pair by pair.
-    far = met.where("far").select("a", "b").unionAll(hubs.where("a >= 0")).join(large, "a", "left_semi").unionAll(hubs.where("a < 0"))
-    clusters = linked_groups(far).where("node >= 0")
-    keys = sets.where(F.col("members") > BLOCK_SETS).select("node", "keys")
-    close = (met.where("not far").select("a", "b").join(large, "a", "left_semi")
-             .join(keys.withColumnRenamed("node", "a"), "a")
-             .join(keys.select(F.col("node").alias("b"), F.col("keys").alias("other_keys")), "b")
-             .mapInArrow(_verified, "a bigint, b bigint"))
-    return links.unionAll(close).unionAll(_within_bands(clusters, keys))
+    large = needed.where(F.col("members") > BLOCK_SETS).select("node", "label")
+    return links if large.isEmpty() else links.unionAll(_within_bands(large, sets.select("node", "n", "keys"), _block_links))
 
 
 def _grouped(documents: DataFrame, keep: Column) -> tuple[DataFrame, DataFrame]:
@@ -374,10 +401,11 @@ def _grouped(documents: DataFrame, keep: Column) -> tuple[DataFrame, DataFrame]:
     levels, boundary = frequency_levels(documents)
     levels = spark.sparkContext.broadcast(levels)
     rows = written(describe_sets(documents, keep, levels, boundary).withColumn("row_id", F.monotonically_increasing_id()), "described-sets")
-    nodes = written(rows.where("n_shingles > 0").groupBy("digest", "mark").agg(F.min("row_id").alias("node"), F.min("kept_row").alias("first")), "distinct-sets")
+    nodes = written(rows.where("n_shingles > 0").groupBy("digest", "mark", F.col("n_shingles").alias("n"))
+                    .agg(F.min("row_id").alias("node"), F.min("kept_row").alias("first"), F.first("sketch").alias("sketch")), "distinct-sets")
     lists = rows.select("row_id", "n_shingles", "lists", "hubs").join(nodes.select(F.col("node").alias("row_id")), "row_id", "left_semi")
-    labels = linked_groups(_links(documents, lists, nodes.select("node", "digest", "mark"), levels))
-    return rows, nodes.drop("mark").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    labels = linked_groups(_links(documents, lists, nodes.select("node", "digest", "mark", "n", "sketch"), levels))
+    return rows, nodes.drop("mark", "n", "sketch").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
 
 
 def document_groups(documents: DataFrame) -> DataFrame:
