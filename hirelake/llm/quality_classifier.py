@@ -6,7 +6,7 @@ the logarithm of how much more often texts of one class have it than those of th
 scaled that way a linear model with hinge loss is fitted by dual coordinate descent, and a logistic
 curve turns its margins into probabilities.
 
-The class counts cover all labelled texts. Only the fit uses a sample of them of bounded size.
+The model learns from a sample of the labelled texts of bounded size, so that no other text moves.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ from hirelake.llm.shingles import batched_bytes, hash_windows, hash_words
 from hirelake.sources.tables import read_table
 
 FEATURE_BITS = 18
-TRAINING_DOCUMENTS = 4000
-"""Labelled texts that the linear model is fitted on at most, chosen by a hash of their doc_id."""
+TRAINING_DOCUMENTS = 10_000
+"""Labelled texts that a model learns from at most, chosen by a hash of their doc_id."""
 PENALTY = 1.0
 """Upper bound of each text's weight in the fit."""
 EPOCHS = 30
@@ -76,16 +76,6 @@ class QualityModel:
         return float(1 / (1 + np.exp(-np.clip(self.slope * self.margin(grams) + self.offset, -500, 500))))
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many texts of either class have each n-gram: (gram, good, bad)."""
-    counts = np.zeros((2, 1 << FEATURE_BITS), np.int64)
-    for batch in batches:
-        for quality, grams in zip(batch["quality"].to_pylist(), features(batch["text"])):
-            counts[quality][grams] += 1
-    used = np.flatnonzero(counts.any(axis=0))
-    yield pa.record_batch({"gram": pa.array(used), "good": pa.array(counts[1][used]), "bad": pa.array(counts[0][used])})
-
-
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield pa.record_batch({"quality": batch["quality"], "grams": pa.array(features(batch["text"]), pa.list_(pa.int32()))})
@@ -131,20 +121,26 @@ def fit_curve(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     return float(curve[0]), float(curve[1])
 
 
-def train(labelled: DataFrame) -> QualityModel:
-    """A model from `labelled` (doc_id, text, quality: 1 for good, 0 for bad). Rows with another or no quality
-    teach nothing. Without any, every text scores one half."""
-    known = labelled.where("quality in (0, 1)").select("doc_id", F.col("text").cast("string").alias("text"), F.col("quality").cast("int").alias("quality"))
-    counted = known.select("text", "quality").mapInArrow(_count, "gram bigint, good bigint, bad bigint")
-    counted = counted.groupBy("gram").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")).toArrow()  # 2**FEATURE_BITS rows at most
+def log_count_ratios(texts: list[np.ndarray], good: np.ndarray) -> np.ndarray:
+    """For each n-gram, how much more often good texts have it than bad ones, as a logarithm."""
     counts = np.ones((2, 1 << FEATURE_BITS))
-    counts[:, counted["gram"].to_numpy()] += np.stack([counted["bad"].to_numpy(), counted["good"].to_numpy()])
-    ratios = np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum())
+    for kind in (False, True):
+        chosen = [grams for grams, is_good in zip(texts, good) if is_good == kind]
+        if chosen:
+            counts[int(kind)] += np.bincount(np.concatenate(chosen), minlength=1 << FEATURE_BITS)
+    return np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum())
+
+
+def train(documents: DataFrame, labels: DataFrame) -> QualityModel:
+    """A model from `documents` (doc_id, text) and their `labels` (doc_id, quality: 1 for good, 0 for bad).
 
-    sample = (known.orderBy(F.xxhash64("doc_id"), "doc_id").select("doc_id", "quality").limit(TRAINING_DOCUMENTS))
-    chosen = known.join(F.broadcast(sample.select("doc_id").distinct()), "doc_id", "left_semi").select("text", "quality")
-    rows = chosen.mapInArrow(_describe, "quality int, grams array<int>").toArrow()
+    Rows with another or no quality or doc_id teach nothing. Without any, every text scores one half."""
+    known = labels.where("quality in (0, 1) and doc_id is not null").select("doc_id", F.col("quality").cast("int").alias("quality"))
+    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(TRAINING_DOCUMENTS)
+    chosen = documents.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(sample), "doc_id").select("text", "quality")
+    rows = chosen.mapInArrow(_describe, "quality int, grams array<int>").limit(TRAINING_DOCUMENTS).toArrow()
     texts, good = [x.values.to_numpy() for x in rows["grams"]], rows["quality"].to_numpy() == 1
+    ratios = log_count_ratios(texts, good)
     # The curve needs margins of texts that the model was not fitted on.
     fold = np.arange(len(texts)) % 5 == 0
     weights, bias = fit_hinge([t for t, out in zip(texts, fold) if not out], good[~fold], ratios)
@@ -172,5 +168,4 @@ def run_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Scores of all `documents` by a model that learns from three quarters of the labelled ones: (doc_id, held_out, score, predicted)."""
     documents, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    labelled = documents.select("doc_id", "text").join(labels.where(~held_out).select("doc_id", "quality"), "doc_id")
-    return quality_scores(documents, train(labelled)).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+    return quality_scores(documents, train(documents, labels.where(~held_out))).select("doc_id", held_out.alias("held_out"), "score", "predicted")
