@@ -8,6 +8,7 @@ does, the share of the template's shingles that the text contains decides.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -59,6 +60,9 @@ TEMPLATES = {
     "Unlicense": ["This is free and unencumbered software released into the public domain"],
 }
 
+# Words by which licenses of one family differ.
+VARIANTS = "lesser library affero noncommercial sharealike noderivatives"
+
 _SEEDS = mix(np.arange(1, BANDS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -72,12 +76,15 @@ class Templates:
     """The notices' shingles, their minima in each band, and the notices with each of these."""
 
     def __init__(self, notices: dict[str, list[str]]):
-        self.licenses, self.shingles, self.words = [], [], []
+        self.licenses, self.shingles, self.words, self.versions, self.siblings = [], [], [], [], []
+        variants = hash_words(np.frombuffer(VARIANTS.encode(), np.uint8))[0]
         for license, texts in notices.items():
             for text in texts:
                 words = hash_words(plain_bytes(np.frombuffer(text.encode(), np.uint8)))[0]
                 self.licenses.append(license)
                 self.words.append(len(words))
+                self.siblings.append(np.setdiff1d(variants, words))
+                self.versions.append(hash_words(np.frombuffer(" ".join(re.findall("[0-9]+", text)).encode(), np.uint8))[0])
                 self.shingles.append(np.unique(hash_windows(words, SHINGLE_WORDS)))
         self.buckets: list[dict[int, list[int]]] = [{} for _ in _SEEDS]
         for number, shingles in enumerate(self.shingles):
@@ -128,7 +135,8 @@ def _matches(templates: Templates, data: np.ndarray, cuts: np.ndarray) -> Iterat
             while len(inside):
                 near = inside[inside < inside[0] + size + SHINGLE_WORDS]
                 share = len(np.unique(shingles[near])) / len(own)
-                if share >= MIN_CONTAINED:
+                found = words[near[0] : near[-1] + SHINGLE_WORDS]
+                if share >= MIN_CONTAINED and np.isin(templates.versions[number], found).all() and not np.isin(templates.siblings[number], found).any():
                     place = (text, templates.licenses[number], int(starts[near[0]]), int(ends[near[-1] + SHINGLE_WORDS - 1]))
                     if place not in seen:
                         seen.add(place)
