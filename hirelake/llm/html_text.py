@@ -24,15 +24,15 @@ from hirelake.sources.tables import read_table
 # A comment, a declaration, or a tag with its attributes; a quoted value may hold ">".
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+|[^>]*)>""", re.S)
 
-RAW = frozenset("script style textarea title noscript template iframe svg math object canvas".split())
+RAW = frozenset("script style textarea title noscript template iframe svg object canvas".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 LEFT_OUT = RAW | frozenset("head nav header footer aside form button select dialog menu".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong "
-                   "sub sup time tt u var wbr".split())
+                   "sub sup time tt u var wbr math mi mn mo ms mtext mrow mfrac msqrt mroot msub msup msubsup".split())
 # Class names and ids of parts that are not the text, alone or before "-" or "_".
 NOISE = re.compile(r"""(?:^|\s)(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|header|login|masthead|menu|modal|"""
                    r"""nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|share|sharing|sidebar|social|sponsored|subscribe|widget)(?:[-_][\w-]*)?(?=\s|$)""", re.I)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 # An element that ends when one of these starts.
 ENDED_BY = {"li": frozenset(["li"]), "dt": frozenset(["dt", "dd"]), "dd": frozenset(["dt", "dd"]), "tr": frozenset(["tr"]),
