@@ -17,8 +17,8 @@ shingles do not list pairs: their members are gathered into clusters, a cluster
 into blocks, and the sets of two blocks are compared together. What stays connected is a
 family of near copies. Only the shingles of families move, to be counted exactly.
 
-Equal sets are one node throughout. No step drops or caps anything: the frequency
-sketch only decides the order of shingles, on which the result does not depend.
+Equal sets are one node throughout. No step drops or caps anything: the frequencies
+only decide the order of shingles, on which the result does not depend.
 """
 
 from __future__ import annotations
@@ -37,9 +37,12 @@ from hirelake.operators.components import linked_groups
 from hirelake.sources.tables import read_table
 
 SHINGLE_WORDS = 5
-CELL_BITS = 20
-COMMON_SHARE = 1 / 1000
-"""A shingle in more than this share of documents counts as common."""
+PART_BITS = 12
+"""Shingles are counted in 2**32 cells, in this many parts (as a power of two)."""
+HELD_CELLS = 1 << 23
+TABLE_BITS = 24
+COMMON_PLACES = 1 / 4
+"""Largest share of the table of frequencies that may be common."""
 SMALL_SIZES = 64
 SCAN_COST = 2
 """Cost of meeting others in an inverted list, relative to writing one entry."""
@@ -62,32 +65,69 @@ def prefix_size(n, shared=1):
 
 # ---------------------------------------------------------------- frequencies
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (cell, n) of the often used cells of a count sketch, and rows (-size, n) of the
-    number of small sets; (-SMALL_SIZES - 1, n) counts documents."""
-    cells, sizes, rows = np.zeros(1 << CELL_BITS, np.int64), np.zeros(SMALL_SIZES + 1, np.int64), 0
-    held: list[np.ndarray] = []
+def _packed(cells: np.ndarray) -> Iterator[tuple[int, bytes]]:
+    """The cells of each part, sorted, as steps from one to the next. All first bytes of the steps
+    stand together, then all second ones and so on: mostly zeros, which compress well."""
+    cells.sort()
+    starts = np.arange(1 << PART_BITS, dtype=np.uint32) << np.uint32(32 - PART_BITS)
+    cuts = np.append(np.searchsorted(cells, starts), len(cells)).tolist()
+    for part, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
+        if b > a:
+            steps = np.diff(cells[a:b], prepend=starts[part : part + 1])
+            yield part, steps.view(np.uint8).reshape(-1, 4).T.tobytes()
 
-    def add() -> None:
-        if held:
-            cells[:] += np.bincount((np.concatenate(held) >> np.uint64(64 - CELL_BITS)).astype(np.int64), minlength=len(cells))
-            held.clear()
 
-    waiting = 0
+def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (part, data): the cells of all shingles in parts of the range of cells. Part -1
+    holds the number of small sets by size."""
+    sizes, held, waiting = np.zeros(SMALL_SIZES + 1, np.int64), [], 0
+
+    def emit(rows) -> pa.RecordBatch:
+        parts, data = zip(*rows)
+        return pa.record_batch({"part": pa.array(parts, pa.int32()), "data": pa.array(data, pa.binary())})
+
     for batch in batches:
-        rows += batch.num_rows
         for windows in batched_shingles(batch["text"], SHINGLE_WORDS):
+            if not len(windows):
+                continue
             if len(windows) <= SMALL_SIZES:
                 sizes[len(windows)] += 1
-            held.append(windows)
+            held.append((windows >> np.uint64(32)).astype(np.uint32))
             waiting += len(windows)
-            if waiting > len(cells):
-                add()
-                waiting = 0
-    add()
-    often = np.flatnonzero(cells >= max(2, 2 * COMMON_SHARE * rows, 3 * cells.mean()))
-    keys = np.concatenate([often, -np.arange(SMALL_SIZES + 2)[1:]])
-    yield pa.record_batch({"cell": pa.array(keys), "n": pa.array(np.concatenate([cells[often], sizes[1:], [rows]]))})
+            if waiting > HELD_CELLS:
+                yield emit(_packed(np.concatenate(held)))
+                held, waiting = [], 0
+    if held:
+        yield emit(_packed(np.concatenate(held)))
+    yield emit([(-1, sizes.tobytes())])
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From rows of `_gather` sorted by part, one row per part: the levels of its places in the
+    table, each that of the most frequent of its cells."""
+    part, counts = None, None
+
+    def settled() -> pa.RecordBatch:
+        data = counts
+        if part >= 0:
+            most = counts.reshape(1 << (TABLE_BITS - PART_BITS), -1).max(axis=1)
+            data = np.where(most > LONG_LIST, np.frexp(most)[1], 0).astype(np.uint8)
+        return pa.record_batch({"part": pa.array([part], pa.int32()), "data": pa.array([data.tobytes()], pa.binary())})
+
+    for batch in batches:
+        for own, data in zip(batch["part"].to_pylist(), batch["data"].to_pylist()):
+            if own != part:
+                if part is not None:
+                    yield settled()
+                part = own
+                counts = np.zeros(1 << (32 - PART_BITS), np.int32) if part >= 0 else np.zeros(SMALL_SIZES + 1, np.int64)
+            if part < 0:
+                counts += np.frombuffer(data, np.int64)
+            else:
+                steps = np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
+                np.add.at(counts, np.cumsum(steps, dtype=np.int64), 1)
+    if part is not None:
+        yield settled()
 
 
 def best_boundary(sizes: np.ndarray) -> int:
@@ -100,23 +140,28 @@ def best_boundary(sizes: np.ndarray) -> int:
 
 
 def frequency_levels(documents: DataFrame) -> tuple[np.ndarray, int]:
-    """How common each cell of shingles is (0: not common), and the size boundary."""
-    counted = documents.select("text").mapInArrow(_sketch, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = dict(zip(counted["cell"].to_pylist(), counted["n"].to_pylist()))  # 2**CELL_BITS entries at most
-    rows = counts.pop(-SMALL_SIZES - 1, 0)
-    sizes = np.array([0] + [counts.pop(-n, 0) for n in range(1, SMALL_SIZES + 1)])
-    levels = np.zeros(1 << CELL_BITS, np.uint8)
-    for cell, n in counts.items():
-        if n > max(8, COMMON_SHARE * rows):
-            levels[cell] = min(63, n.bit_length())
-    return levels, best_boundary(sizes)
+    """How common shingles are, by the first TABLE_BITS bits of their hash (0: not common), and the
+    size boundary. The table has one size for any corpus; where too many places would be common,
+    the least common ones count as rare."""
+    shape = "part int, data binary"
+    counted = (documents.select(F.col("text").cast("string").alias("text")).mapInArrow(_gather, shape)
+               .repartition("part").sortWithinPartitions("part").mapInArrow(_count, shape)).toArrow()
+    parts = dict(zip(counted["part"].to_pylist(), counted["data"].to_pylist()))
+    sizes = np.frombuffer(parts.pop(-1, bytes(8 * (SMALL_SIZES + 1))), np.int64)
+    levels = np.zeros((1 << PART_BITS, 1 << (TABLE_BITS - PART_BITS)), np.uint8)
+    for part, data in parts.items():
+        levels[part] = np.frombuffer(data, np.uint8)
+    places = np.bincount(levels.ravel(), minlength=64)
+    common = np.cumsum(places[::-1])[::-1]
+    levels[levels < np.argmax(common <= levels.size * COMMON_PLACES)] = 0
+    return levels.ravel(), best_boundary(sizes)
 
 
 # --------------------------------------------------------------------- sets
 
 def shingle_set(windows: np.ndarray, levels: np.ndarray) -> np.ndarray:
     """Distinct shingles, rarest first: the level, then 58 bits of the hash."""
-    level = levels[(windows >> np.uint64(64 - CELL_BITS)).astype(np.int64)].astype(np.uint64)
+    level = levels[(windows >> np.uint64(64 - TABLE_BITS)).astype(np.int64)].astype(np.uint64)
     keys = level << _LEVEL_SHIFT | windows & np.uint64((1 << 58) - 1)
     keys.sort()
     return keys[np.diff(keys, prepend=~keys[:1]) != 0]
