@@ -140,6 +140,20 @@ def backup_storage_by_month(objects: DataFrame) -> DataFrame:
 
 # --- Writing and restoring backups -----------------------------------------
 
+def claim_run(spark: SparkSession, root: str, name: str, as_of: dt.date) -> int:
+    """A number that no other backup of table ``name`` and this date has."""
+    files = Files(spark, root)
+    return next(i for i in range(RUN_SHARDS) if files.create_new(f"{root}/backups/{name}/{name}_{as_of:%Y%m%d}_{i:04d}.started"))
+
+
+def publish_shards(files: Files, staging: str, root: str, name: str, as_of: dt.date, run: int, rows: int) -> None:
+    """Move the Avro files in ``staging`` to their names as shards of backup number ``run``, then mark it complete."""
+    stem = f"{root}/backups/{name}/{name}_{as_of:%Y%m%d}"
+    for i, shard in enumerate(files.names(staging, ".avro")):
+        files.move(f"{staging}/{shard}", f"{stem}_{run * RUN_SHARDS + i:012d}.avro")
+    files.write_text(f"{stem}_{run:04d}.{rows}-rows.complete", "complete\n")
+
+
 def backup_table(spark: SparkSession, table: str, root: str, as_of: dt.date,
                  name: str | None = None) -> DataFrame:
     """Back up every row of catalog table ``table`` to a new dated backup below ``root``.
@@ -150,15 +164,12 @@ def backup_table(spark: SparkSession, table: str, root: str, as_of: dt.date,
     from pyspark.sql import Observation
     name = name or table.split(".")[-1]
     root = root.rstrip("/")
-    files, stem = Files(spark, root), f"{root}/backups/{name}/{name}_{as_of:%Y%m%d}"
-    run = next(i for i in range(RUN_SHARDS) if files.create_new(f"{stem}_{i:04d}.started"))
+    files, run = Files(spark, root), claim_run(spark, root, name, as_of)
     staging = f"{root}/staging/{name}-{uuid.uuid4().hex}"
     observed = Observation(f"backup-{uuid.uuid4().hex}")
     write_avro(spark.table(table).observe(observed, F.count(F.lit(1)).alias("rows")), staging)
     rows = int(observed.get["rows"])
-    for i, shard in enumerate(files.names(staging, ".avro")):
-        files.move(f"{staging}/{shard}", f"{stem}_{run * RUN_SHARDS + i:012d}.avro")
-    files.write_text(f"{stem}_{run:04d}.{rows}-rows.complete", "complete\n")
+    publish_shards(files, staging, root, name, as_of, run, rows)
     files.remove_folder(staging)
     return spark.createDataFrame([(name, as_of, rows)],
                                  "table_name string, as_of date, rows bigint")

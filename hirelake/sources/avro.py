@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
 
-def write_avro(df: DataFrame, path: str) -> None:
+def write_avro(df: DataFrame, path: str, *folder_columns: str) -> None:
     """Write ``df`` as Avro files under a new folder ``path`` (never
-    overwriting): one file per task, so large tables give many shards."""
-    df.write.format(AVRO_FORMAT).mode("errorifexists").save(path)
+    overwriting): one file per task, so large tables give many shards.
+    ``folder_columns`` give each of their values a folder of its own."""
+    df.write.format(AVRO_FORMAT).mode("errorifexists").partitionBy(*folder_columns).save(path)
 
 
 def read_avro(spark: SparkSession, paths: list[str] | str) -> DataFrame:

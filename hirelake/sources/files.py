@@ -12,6 +12,9 @@ class Files:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self, path: str) -> bool:
+        return bool(self._system.exists(self._path(path)))
+
     def create_new(self, path: str) -> bool:
         """Create an empty file; False if there is one already. Of several writers only one succeeds."""
         if self._system.exists(self._path(path)):
