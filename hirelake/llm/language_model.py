@@ -1,13 +1,14 @@
 """Text scores from n-gram counts in a log-frequency Bloom filter.
 
-Counts of word pairs are quantised to steps of a third of a doubling. A pair q steps above the
-least count kept is in the filter q times, as (pair, 1) to (pair, q), so membership probes find
-its step again. From these counts each word gets a probability given the one before it, with
-Dirichlet smoothing towards its overall frequency.
+Counts of word pairs are quantised to steps of about a third of a doubling. A pair q steps up is in
+the filter q times, as (pair, 1) to (pair, q), so membership probes find its step again. From these
+counts each word gets a probability given the one before it, with Dirichlet smoothing towards its
+overall frequency.
 
-The filter holds every word pair seen PAIR_CUTOFF times or more. It lies in storage in segments,
-whose number grows with the texts. Groups of segments of MAX_FILTER_BYTES at most are broadcast
-one after the other; each adds to a text's score the part of the word pairs that it holds.
+The filter holds every word pair of the training texts. It is made of segments, whose number grows
+with the texts; a task holds a run of them, of MAX_FILTER_BYTES at most. Texts are dealt into blocks.
+Each block sends its distinct word pairs to the filter once and gets their steps back, so however
+large the filter is, the texts are read equally often.
 
 Counts of single words are exact. The most frequent words are looked up in a broadcast table of
 TABLE_WORDS entries at most, the others by a join. They also give each text its log-probability
@@ -18,7 +19,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,25 +33,28 @@ ALPHA = 0.1
 """Added to each count of the single-word model."""
 SMOOTHING = 200.0
 """Weight of a word's overall frequency, in occurrences of the word before it."""
-PAIR_CUTOFF = 2
 STEPS = 3
+"""Steps for each doubling of a count."""
 PROBES = 4
 BITS_PER_ENTRY = 16
-MAX_FILTER_BYTES = 1 << 26
-"""Most of the filter that is broadcast at a time."""
+MAX_FILTER_BYTES = 1 << 21
+"""Most of the filter that a task holds."""
 EMPTY_BYTES = 64
 TABLE_WORDS = 1 << 20
 FLUSH_TOKENS = 1 << 22
-SEGMENT_TOKENS = 1 << 22
-"""Most words of training text for each segment of the filter."""
+SEGMENT_TOKENS = 1 << 16
+"""Words of training text for each segment of the filter, which so fits the CPU cache."""
+BLOCK_TEXT_BYTES = 1 << 23
+"""Bytes of text in a block, about."""
 
 END = np.uint64(0x454E44)
 """Stands for the end of a text, and so for what is before the first word."""
 _PAIR = np.uint64(0xD6E8FEB86659FD93)
 
 
-def _pairs(before: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return mix(before * _PAIR + words)
+def _pairs(tokens: np.ndarray) -> np.ndarray:
+    """Hash of each token with the one before it."""
+    return mix(np.concatenate([[END], tokens[:-1]]) * _PAIR + tokens)
 
 
 def token_batches(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -63,46 +66,40 @@ def token_batches(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarra
         yield row, np.insert(words, cuts[1:], END), cuts + np.arange(len(cuts))
 
 
-def step_of(counts: np.ndarray) -> np.ndarray:
-    """1 for a count of 1, then STEPS more for each doubling."""
-    return 1 + np.floor(STEPS * np.log2(np.maximum(counts, 1)) + 1e-9).astype(np.int64)
+def block_tokens(texts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The words' hashes of all texts of a block, with END after each text, and each text's number of them."""
+    parts = [(tokens, np.diff(cuts)) for batch in texts.to_batches() for _, tokens, cuts in token_batches(batch["text"])]
+    return tuple(np.concatenate(x) for x in zip(*parts))
 
 
-def count_of(steps: np.ndarray) -> np.ndarray:
-    """Least count at a step; 0 for step 0."""
-    return np.where(steps > 0, np.ceil(np.exp2((steps - 1) / STEPS) - 1e-9), 0.0)
+COUNTS = np.unique([0, *np.ceil(np.exp2(np.arange(STEPS * 50) / STEPS) - 1e-9).astype(np.int64)])
+"""Least count at each step; step 0 stands for none."""
 
 
-MAX_STEP = 1 + STEPS * 50
-_BELOW = int(step_of(np.array([PAIR_CUTOFF]))[0]) - 1
-"""Steps below the least count kept, which the filter leaves out."""
+def step_of(counts: np.ndarray) -> np.ndarray:
+    return np.searchsorted(COUNTS, counts, side="right") - 1
 
 
 class CountFilter:
-    """Some segments of a Bloom filter, from number `first` of `segments` on. A word pair's hash
-    picks the segment."""
+    """A run of segments of a Bloom filter, from number `first` of `segments` on, with the bytes of
+    each. A word pair's hash picks the segment."""
 
-    def __init__(self, parts: list[np.ndarray], first: int, segments: int):
-        self.bits, self.first, self.segments = np.concatenate(parts), first, segments
-        self.sizes = np.array([len(part) * 8 for part in parts], np.uint64)
-        self.starts = np.cumsum(self.sizes).astype(np.int64) - self.sizes.astype(np.int64)
+    def __init__(self, bits: np.ndarray, sizes: np.ndarray, first: int, segments: int):
+        self.bits, self.first, self.segments = bits, first, segments
+        self.sizes = sizes.astype(np.uint64) * np.uint64(8)
+        self.starts = np.cumsum(self.sizes) - self.sizes
 
     def place(self, keys: np.ndarray, steps: np.ndarray, probe: int) -> np.ndarray:
         part = segment_of(keys, self.segments) - self.first
         x = mix(keys + steps.astype(np.uint64) * _PAIR)
         start, stride = x & np.uint64(0xFFFFFFFF), x >> np.uint64(32) | np.uint64(1)
-        return ((start + np.uint64(probe) * stride) % self.sizes[part]).astype(np.int64) + self.starts[part]
+        return ((start + np.uint64(probe) * stride) % self.sizes[part] + self.starts[part]).astype(np.int64)
 
     def add(self, keys: np.ndarray, steps: np.ndarray) -> None:
         for probe in range(PROBES):
             at = self.place(keys, steps, probe)
             np.bitwise_or.at(self.bits, at >> 3, (1 << (at & 7)).astype(np.uint8))
 
-    def holds(self, keys: np.ndarray) -> np.ndarray:
-        """Whether each word pair's segment is one of these."""
-        part = segment_of(keys, self.segments) - self.first
-        return (part >= 0) & (part < len(self.sizes))
-
     def has(self, keys: np.ndarray, steps: np.ndarray) -> np.ndarray:
         found = np.arange(len(keys))
         for probe in range(PROBES):
@@ -112,15 +109,15 @@ class CountFilter:
         out[found] = True
         return out
 
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """Quantised count of each word pair. As all lower steps are in the filter, halving the
-        range finds the highest."""
-        low, missed, out = np.zeros(len(keys), np.int64), np.zeros(len(keys), np.int64), np.zeros(len(keys))
+    def steps(self, keys: np.ndarray) -> np.ndarray:
+        """Step of each word pair. As all lower steps are in the filter, halving the range finds
+        the highest."""
+        low, missed = np.zeros(len(keys), np.int64), np.zeros(len(keys), np.int64)
         active = np.flatnonzero(self.has(keys, np.ones(len(keys), np.int64)))
         low[active] = 1
         jump = 1
         frontier = active
-        while len(frontier) and jump < MAX_STEP:  # double the step while it is there
+        while len(frontier) and jump < len(COUNTS):  # double the step while it is there
             there = self.has(keys[frontier], low[frontier] + jump)
             missed[frontier[~there]] = jump
             frontier = frontier[there]
@@ -128,15 +125,15 @@ class CountFilter:
             jump *= 2
         while jump > 1:
             jump //= 2
-            between = active[missed[active] > jump]  # a pair's count doesn't depend on the others asked for
+            between = active[missed[active] > jump]  # a pair's step doesn't depend on the others asked for
             up = between[self.has(keys[between], low[between] + jump)]
             low[up] += jump
-        out[active] = count_of(low[active] + _BELOW)
-        return out
+        return np.minimum(low, len(COUNTS) - 1)
 
 
 def segment_of(keys: np.ndarray, segments: int) -> np.ndarray:
-    return (keys >> np.uint64(64 - max(1, segments.bit_length() - 1))).astype(np.int64) if segments > 1 else np.zeros(len(keys), np.int64)
+    """Number of the segment, or of the run of segments, for a power of two of them."""
+    return (keys >> np.uint64(65 - segments.bit_length())).astype(np.int64) if segments > 1 else np.zeros(len(keys), np.int64)
 
 
 # -------------------------------------------------------------------- training
@@ -159,27 +156,19 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield flush()
 
 
-def _pair_counter(segments: int):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-
-        def flush() -> pa.RecordBatch:
-            keys, n = np.unique(np.concatenate(held), return_counts=True)
-            cuts = np.searchsorted(segment_of(keys, segments), np.arange(segments + 1))
-            parts = [(i, a, b) for i, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())) if b > a]
-            return pa.record_batch({"segment": pa.array([i for i, _, _ in parts], pa.int32()),
-                                    "keys": pa.array([keys[a:b].tobytes() for _, a, b in parts], pa.binary()),
-                                    "n": pa.array([n[a:b].astype(np.uint32).tobytes() for _, a, b in parts], pa.binary())})
-
-        for batch in batches:
-            for _, tokens, _ in token_batches(batch["text"]):
-                held.append(_pairs(np.concatenate([[END], tokens[:-1]]), tokens))
-                size += len(tokens)
-                if size >= FLUSH_TOKENS:
-                    yield flush()
-                    held, size = [], 0
-        if held:
-            yield flush()
+def _pair_counter(runs: int):
+    def count(texts: pa.Table) -> pa.Table:
+        """The distinct word pairs of a block, in order, by run of segments, and how often each is in training texts."""
+        tokens, sizes = block_tokens(texts)
+        keys, place = np.unique(_pairs(tokens), return_inverse=True)
+        training = np.repeat(~texts["held_out"].fill_null(True).to_numpy(), sizes)
+        n = np.bincount(place[training], minlength=len(keys)).astype(np.uint32)
+        cuts = np.searchsorted(segment_of(keys, runs), np.arange(runs + 1))
+        parts = [(i, a, b) for i, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())) if b > a]
+        return pa.table({"run": pa.array([i for i, _, _ in parts], pa.int32()),
+                         "block": pa.array([texts["block"][0].as_py()] * len(parts), pa.int32()),
+                         "keys": pa.array([keys[a:b].tobytes() for _, a, b in parts], pa.binary()),
+                         "n": pa.array([n[a:b].tobytes() for _, a, b in parts], pa.binary())})
 
     return count
 
@@ -188,52 +177,47 @@ def _blobs(table: pa.Table, name: str, kind) -> np.ndarray:
     return np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table[name]])
 
 
-def _filter_maker(segments: int):
-    def fill(table: pa.Table) -> pa.Table:
-        """The filter segment of all word pairs of one segment."""
-        keys, n = _blobs(table, "keys", np.uint64), _blobs(table, "n", np.uint32).astype(np.int64)
+def _filter_maker(runs: int, segments: int):
+    def fill(pairs: pa.Table) -> pa.Table:
+        """A run of filter segments with all its word pairs that are in training texts."""
+        run = pairs["run"][0].as_py()
+        keys, n = _blobs(pairs, "keys", np.uint64), _blobs(pairs, "n", np.uint32).astype(np.int64)
         order = np.argsort(keys)
         keys, n = keys[order], n[order]
         starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
-        total = np.add.reduceat(n, starts)
-        often = total >= PAIR_CUTOFF
-        keys, steps = keys[starts][often], step_of(total[often]) - _BELOW
-        size = max(EMPTY_BYTES, int(steps.sum()) * BITS_PER_ENTRY // 8)
-        own = CountFilter([np.zeros(size, np.uint8)], table["segment"][0].as_py(), segments)
-        for step in range(1, int(steps.max(initial=0)) + 1):
-            here = steps >= step
-            own.add(keys[here], np.full(int(here.sum()), step))
-        return pa.table({"segment": table["segment"][:1], "bits": pa.array([own.bits.tobytes()], pa.binary())})
+        keys, steps = keys[starts], step_of(np.add.reduceat(n, starts))
+        width = segments // runs
+        entries = np.bincount(segment_of(keys, segments) - run * width, steps, width).astype(np.int64)
+        sizes = np.maximum(EMPTY_BYTES, entries * BITS_PER_ENTRY // 8)
+        own = CountFilter(np.zeros(sizes.sum(), np.uint8), sizes, run * width, segments)
+        for step in range(1, int(steps.max()) + 1):
+            keys, steps = keys[steps >= step], steps[steps >= step]
+            own.add(keys, np.full(len(keys), step))
+        return pa.table({"run": pairs["run"][:1], "sizes": pa.array([sizes.tobytes()], pa.binary()), "bits": pa.array([own.bits.tobytes()], pa.binary())})
 
     return fill
 
 
-def build_filter(training: DataFrame, tokens: int) -> tuple[DataFrame, int]:
-    """(segment, bits) of the word pairs of the `training` texts, which have `tokens` words in
-    all, and the number of segments."""
-    width = max(int(training.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-tokens // SEGMENT_TOKENS))
-    segments = 1 << max(4, (width - 1).bit_length())
-    pairs = training.select("text").mapInArrow(_pair_counter(segments), "segment int, keys binary, n binary")
-    return written(pairs.groupBy("segment").applyInArrow(_filter_maker(segments), "segment int, bits binary"), "pair-filter"), segments
-
+def _finder(runs: int, segments: int):
+    def find(pairs: pa.Table, stored: pa.Table) -> pa.Table:
+        """The steps of each block's word pairs in a run of filter segments."""
+        model = CountFilter(_blobs(stored, "bits", np.uint8), _blobs(stored, "sizes", np.int64), stored["run"][0].as_py() * (segments // runs), segments)
+        steps = model.steps(_blobs(pairs, "keys", np.uint64)).astype(np.uint8)
+        ends = np.cumsum([len(x.as_buffer()) // 8 for x in pairs["keys"]])
+        return pa.table({"block": pairs["block"], "run": pairs["run"], "steps": pa.array([x.tobytes() for x in np.split(steps, ends[:-1])], pa.binary())})
 
-def filter_groups(stored: DataFrame, segments: int) -> list[tuple[int, int]]:
-    """First segment and end of groups that hold MAX_FILTER_BYTES at most, or one segment."""
-    sizes = {r.segment: r.size for r in stored.select("segment", F.length("bits").alias("size")).collect()}
-    firsts, held = [0], 0
-    for segment in range(segments):
-        size = sizes.get(segment, EMPTY_BYTES)
-        if held and held + size > MAX_FILTER_BYTES:
-            firsts.append(segment)
-            held = 0
-        held += size
-    return list(zip(firsts, [*firsts[1:], segments]))
+    return find
 
 
-def load_group(stored: DataFrame, first: int, end: int, segments: int) -> CountFilter:
-    found = stored.where(F.col("segment").between(first, end - 1)).toArrow()
-    parts = {i: np.frombuffer(x.as_buffer(), np.uint8) for i, x in zip(found["segment"].to_pylist(), found["bits"])}
-    return CountFilter([parts.get(i, np.zeros(EMPTY_BYTES, np.uint8)) for i in range(first, end)], first, segments)
+def pair_steps(texts: DataFrame, tokens: int) -> DataFrame:
+    """(block, run, steps) of the distinct word pairs of each block of `texts`, in the order of their
+    hashes, from a filter of the texts not held out, which have `tokens` words in all."""
+    segments = 1 << max(4, (tokens // SEGMENT_TOKENS).bit_length())
+    # A pair has no more steps than occurrences.
+    runs = min(segments, 1 << (tokens * BITS_PER_ENTRY // 8 // MAX_FILTER_BYTES).bit_length())
+    pairs = texts.groupBy("block").applyInArrow(_pair_counter(runs), "run int, block int, keys binary, n binary")
+    stored = pairs.groupBy("run").applyInArrow(_filter_maker(runs, segments), "run int, sizes binary, bits binary")
+    return pairs.groupBy("run").cogroup(stored.groupBy("run")).applyInArrow(_finder(runs, segments), "block int, run int, steps binary")
 
 
 def frequent_words(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -250,38 +234,30 @@ def frequent_words(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return keys[order], n[order]
 
 
-def _scorer(frequent, group, norm: float):
-    """Adds up, for each text, what the word pairs in a group of filter segments contribute."""
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (known, known_n), model = frequent.value, group.value
-        for batch in batches:
-            sums, sizes, rare, rare_pairs = [], [], [], []
-            for _, tokens, cuts in token_batches(batch["text"]):
-                keys = _pairs(np.concatenate([[END], tokens[:-1]]), tokens)
-                mine = np.flatnonzero(model.holds(keys))
-                text = np.repeat(np.arange(len(cuts) - 1), np.diff(cuts))[mine]
-                pair, place = np.unique(keys[mine], return_inverse=True)
-                both = model.counts(pair)[place]
-                own, place = np.unique(tokens[mine], return_inverse=True)
-                n, found = np.zeros(len(own)), np.zeros(len(own), bool)
-                if len(known):
-                    at = np.minimum(np.searchsorted(known, own), len(known) - 1)
-                    found = known[at] == own
-                    n[found] = known_n[at[found]]
-                exact = np.where(found, np.log10(n + ALPHA), 0.0)[place]
-                n, found = n[place], found[place]
-                # Each word of a text, its end included, comes before another one once: its count divides there.
-                chance = np.where(found, np.log10((np.minimum(both, n) + SMOOTHING * (n + ALPHA) / norm) / (n + SMOOTHING)), 0.0)
-                sums.append(np.stack([np.bincount(text, x, len(cuts) - 1) for x in (np.ones(len(text)), found, exact, chance)]).astype(float))
-                sizes.append(np.bincount(text[~found], minlength=len(cuts) - 1))
-                rare.append(tokens[mine][~found].view(np.int64))
-                rare_pairs.append(both[~found].astype(np.int64))
-            n, n_frequent, exact, chance = np.concatenate(sums, axis=1) if sums else np.empty((4, 0))
-            offsets = pa.array(np.cumsum(np.concatenate([[0], *sizes])).astype(np.int32))
-            lists = [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.empty(0, np.int64), *x]))) for x in (rare, rare_pairs)]
-            yield pa.record_batch([batch["row"], batch["doc_id"], batch["held_out"], pa.array(n.astype(np.int64)), pa.array(n_frequent.astype(np.int64)),
-                                   pa.array(exact), pa.array(chance), *lists],
-                                  ["row", "doc_id", "held_out", "n_tokens", "n_frequent", "exact", "chance", "word", "both"])
+def _scorer(frequent, norm: float):
+    def score(texts: pa.Table, found: pa.Table) -> pa.Table:
+        """Adds up, for each text of a block, what its frequent words contribute, and lists the others."""
+        known, known_n = frequent.value
+        tokens, sizes = block_tokens(texts)
+        text = np.repeat(np.arange(len(sizes)), sizes)
+        _, place = np.unique(_pairs(tokens), return_inverse=True)
+        both = COUNTS[_blobs(found.sort_by("run"), "steps", np.uint8)][place]
+        own, place = np.unique(tokens, return_inverse=True)
+        n, is_known = np.zeros(len(own)), np.zeros(len(own), bool)
+        if len(known):
+            at = np.minimum(np.searchsorted(known, own), len(known) - 1)
+            is_known = known[at] == own
+            n[is_known] = known_n[at[is_known]]
+        exact = np.where(is_known, np.log10(n + ALPHA), 0.0)[place]
+        n, is_known = n[place], is_known[place]
+        # Each word of a text, its end included, comes before another one once: its count divides there.
+        chance = np.where(is_known, np.log10((np.minimum(both, n) + SMOOTHING * (n + ALPHA) / norm) / (n + SMOOTHING)), 0.0)
+        n_frequent, exact, chance = (np.bincount(text, x, len(sizes)) for x in (is_known, exact, chance))
+        offsets = pa.array(np.cumsum([0, *np.bincount(text[~is_known], minlength=len(sizes))]).astype(np.int32))
+        word, rare_both = (pa.ListArray.from_arrays(offsets, pa.array(x[~is_known])) for x in (tokens.view(np.int64), both))
+        row = (texts["block"][0].as_py() << 32) + np.arange(len(sizes))
+        return pa.table({"row": row, "doc_id": texts["doc_id"], "held_out": texts["held_out"], "n_tokens": sizes, "n_frequent": n_frequent.astype(np.int64),
+                         "exact": exact, "chance": chance, "word": word, "both": rare_both})
 
     return score
 
@@ -295,32 +271,22 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
     words = written(training.mapInArrow(_count_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     norm = total + ALPHA * (distinct + 1)
-    stored, segments = build_filter(training, total)
-    groups = filter_groups(stored, segments)
     frequent = spark.sparkContext.broadcast(frequent_words(words))
 
-    rows = rows.withColumn("row", F.monotonically_increasing_id())
-    if len(groups) > 1:
-        rows = written(rows, "texts")  # a row keeps its number for all groups
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // BLOCK_TEXT_BYTES))
+    texts = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    parts = []
-    for first, end in groups:
-        group = spark.sparkContext.broadcast(load_group(stored, first, end, segments))
-        parts.append(written(rows.mapInArrow(_scorer(frequent, group, norm), f"row bigint, doc_id {kind}, held_out boolean, n_tokens bigint, n_frequent bigint, "
-                                             "exact double, chance double, word array<bigint>, both array<bigint>"), "text-scores"))
-        group.unpersist()
-    scored = reduce(DataFrame.unionAll, parts)
+    scored = written(texts.groupBy("block").cogroup(pair_steps(texts, total).groupBy("block")).applyInArrow(
+        _scorer(frequent, norm), f"row bigint, doc_id {kind}, held_out boolean, n_tokens bigint, n_frequent bigint, "
+                                 "exact double, chance double, word array<bigint>, both array<bigint>"), "text-scores")
 
     n = F.coalesce("n", F.lit(0))
     chance = F.log10((F.least("both", n) + SMOOTHING * (n + ALPHA) / norm) / (n + SMOOTHING))
     rare = (scored.select("row", F.inline(F.arrays_zip("word", "both"))).join(words, "word", "left").groupBy("row")
             .agg(F.count("n").alias("n_rare"), F.sum(F.log10(n + ALPHA)).alias("rest"), F.sum(chance).alias("rare_chance")))
-    texts = scored.drop("word", "both")
-    if len(groups) > 1:
-        texts = texts.groupBy("row").agg(*[F.first(c).alias(c) for c in ("doc_id", "held_out")],
-                                         *[F.sum(c).alias(c) for c in ("n_tokens", "n_frequent", "exact", "chance")])
     zero = F.lit(0)
-    return texts.join(rare, "row", "left").select(
+    return scored.join(rare, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_frequent") + F.coalesce("n_rare", zero)).alias("n_known"), F.lit(total).cast("bigint").alias("train_tokens"),
         (F.col("exact") + F.coalesce("rest", zero) - F.col("n_tokens") * math.log10(norm)).alias("base_score"),
         (F.col("chance") + F.coalesce("rare_chance", zero)).alias("score"))
